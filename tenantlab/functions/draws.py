@@ -117,3 +117,10 @@ def lognormal(seed: int, tag: str, key, mu: float, sigma: float, method: str = "
 def lognormal_cents(seed: int, tag: str, key, mu: float, sigma: float, method: str = "md5") -> Column:
     """Lognormal amount rounded half away from zero to two decimals."""
     return F.round(lognormal(seed, tag, key, mu, sigma, method), 2)
+
+
+def random_timestamp(seed: int, tag: str, key, start_epoch: int, end_epoch: int, method: str = "md5") -> Column:
+    """Uniform whole second in [start_epoch, end_epoch) as UTC ISO text."""
+    from tenantlab.functions.isotime import format_iso
+
+    return format_iso(uniform_int(seed, tag, key, start_epoch, end_epoch, method))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from tenantlab.plans import billing, subscriptions, usage
+from tenantlab.plans import billing, quality, subscriptions, usage
 
 CASES = {
     "revenue_by_month": (billing.revenue_by_month_job, billing.REVENUE_BY_MONTH_SQL),
@@ -35,6 +35,16 @@ CASES = {
     "account_usage_summary": (usage.account_usage_summary_job, usage.ACCOUNT_USAGE_SUMMARY_SQL),
     "account_cohort_retention": (usage.account_cohort_retention_job, usage.ACCOUNT_COHORT_RETENTION_SQL),
     "account_360": (usage.account_360_job, usage.ACCOUNT_360_SQL),
+    "check_referential_integrity": (quality.check_referential_integrity_job,
+                                    quality.CHECK_REFERENTIAL_INTEGRITY_SQL),
+    "check_invariants": (quality.check_invariants_job, quality.CHECK_INVARIANTS_SQL),
+    "profile_defects": (quality.profile_defects_job, quality.PROFILE_DEFECTS_SQL),
+    "check_skew_cv": (quality.check_skew_cv_job, quality.CHECK_SKEW_CV_SQL),
+    "duplicate_events_report": (quality.duplicate_events_report_job, quality.DUPLICATE_EVENTS_REPORT_SQL),
+    "duplicate_emails": (quality.duplicate_emails_job, quality.DUPLICATE_EMAILS_SQL),
+    "users_before_account": (quality.users_before_account_job, quality.USERS_BEFORE_ACCOUNT_SQL),
+    "events_before_user_signup": (quality.events_before_user_signup_job, quality.EVENTS_BEFORE_USER_SIGNUP_SQL),
+    "device_os_conflicts": (quality.device_os_conflicts_job, quality.DEVICE_OS_CONFLICTS_SQL),
 }
 
 
