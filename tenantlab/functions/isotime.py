@@ -39,16 +39,16 @@ def epoch_to_ts(epoch) -> Column:
 
 
 def format_iso(epoch) -> Column:
-    """Epoch seconds as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session zone."""
-    e = _col(epoch).cast("bigint")
-    sod = F.pmod(e, F.lit(SECONDS_PER_DAY))
-    return F.format_string(
-        "%sT%02d:%02d:%02dZ",
-        utc_date(e).cast("string"),
-        F.floor(sod / 3600).cast("int"),
-        F.floor(F.pmod(sod, F.lit(3600)) / 60).cast("int"),
-        F.pmod(sod, F.lit(60)).cast("int"),
+    """Epoch seconds as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC, whatever the session zone.
+
+    The epoch is added to a TIMESTAMP_NTZ origin, whose text form carries no
+    zone, so neither the session zone nor daylight-saving gaps apply; the
+    input expression is referenced once.
+    """
+    ntz = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), _col(epoch).cast("decimal(18,6)")
     )
+    return F.concat(F.translate(ntz.cast("string"), " ", "T"), F.lit("Z"))
 
 
 def add_days_epoch(epoch, days) -> Column:

@@ -36,22 +36,23 @@ EMAIL_DOMAINS = ["example.com", "example.org", "example.net", "mail.example", "i
 EMAIL_VALID_REGEX = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
-def _pick(seed: int, tag: str, key, words: list[str]) -> Column:
-    idx = draws.uniform_int(seed, tag, key, 0, len(words))
+def _pick(seed: int, tag: str, key, words: list[str], method: str = "md5") -> Column:
+    idx = draws.uniform_int(seed, tag, key, 0, len(words), method)
     return F.element_at(F.array(*[F.lit(w) for w in words]), (idx + 1).cast("int"))
 
 
-def _root(seed: int, tag: str, key) -> Column:
-    return F.concat(_pick(seed, f"{tag}.head", key, NAME_HEADS), _pick(seed, f"{tag}.tail", key, NAME_TAILS))
+def _root(seed: int, tag: str, key, method: str = "md5") -> Column:
+    return F.concat(_pick(seed, f"{tag}.head", key, NAME_HEADS, method),
+                    _pick(seed, f"{tag}.tail", key, NAME_TAILS, method))
 
 
-def company_name(seed: int, tag: str, key) -> Column:
+def company_name(seed: int, tag: str, key, method: str = "md5") -> Column:
     """Plausible invented company name (2 to 80 characters, not unique)."""
-    r1 = _root(seed, f"{tag}.r1", key)
-    r2 = _root(seed, f"{tag}.r2", key)
-    r3 = _root(seed, f"{tag}.r3", key)
-    suffix = _pick(seed, f"{tag}.suffix", key, COMPANY_SUFFIXES)
-    shape = draws.weighted_choice(seed, f"{tag}.shape", key, COMPANY_TEMPLATES, COMPANY_TEMPLATE_WEIGHTS)
+    r1 = _root(seed, f"{tag}.r1", key, method)
+    r2 = _root(seed, f"{tag}.r2", key, method)
+    r3 = _root(seed, f"{tag}.r3", key, method)
+    suffix = _pick(seed, f"{tag}.suffix", key, COMPANY_SUFFIXES, method)
+    shape = draws.weighted_choice(seed, f"{tag}.shape", key, COMPANY_TEMPLATES, COMPANY_TEMPLATE_WEIGHTS, method)
     return (
         F.when(shape == "root_suffix", F.concat_ws(" ", r1, suffix))
         .when(shape == "pair_suffix", F.concat(r1, F.lit("-"), r2, F.lit(" "), suffix))
@@ -61,17 +62,17 @@ def company_name(seed: int, tag: str, key) -> Column:
     )
 
 
-def email_address(seed: int, tag: str, key) -> Column:
+def email_address(seed: int, tag: str, key, method: str = "md5") -> Column:
     """Well-formed invented lower-case address on a reserved example domain."""
-    given = _pick(seed, f"{tag}.given", key, GIVEN_NAMES)
-    family = F.lower(_root(seed, f"{tag}.family", key))
-    sep = _pick(seed, f"{tag}.sep", key, [".", "_", ""])
-    number = draws.uniform_int(seed, f"{tag}.num", key, 0, 100)
-    with_number = draws.bernoulli(seed, f"{tag}.hasnum", key, 0.3)
+    given = _pick(seed, f"{tag}.given", key, GIVEN_NAMES, method)
+    family = F.lower(_root(seed, f"{tag}.family", key, method))
+    sep = _pick(seed, f"{tag}.sep", key, [".", "_", ""], method)
+    number = draws.uniform_int(seed, f"{tag}.num", key, 0, 100, method)
+    with_number = draws.bernoulli(seed, f"{tag}.hasnum", key, 0.3, method)
     local = F.concat(given, sep, family, F.when(with_number, number.cast("string")).otherwise(F.lit("")))
-    own_domain = F.concat(F.lower(_root(seed, f"{tag}.org", key)), F.lit(".example"))
-    domain = F.when(draws.bernoulli(seed, f"{tag}.owndomain", key, 0.25), own_domain).otherwise(
-        _pick(seed, f"{tag}.domain", key, EMAIL_DOMAINS)
+    own_domain = F.concat(F.lower(_root(seed, f"{tag}.org", key, method)), F.lit(".example"))
+    domain = F.when(draws.bernoulli(seed, f"{tag}.owndomain", key, 0.25, method), own_domain).otherwise(
+        _pick(seed, f"{tag}.domain", key, EMAIL_DOMAINS, method)
     )
     return F.concat(local, F.lit("@"), domain)
 

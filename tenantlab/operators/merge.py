@@ -35,6 +35,8 @@ def insert_new_rows(spark: SparkSession, target: str, batch: DataFrame, key: str
     if existing is not None:
         on = [*partition_cols, key]
         fresh = fresh.join(existing.select(*on), on, "left_anti")
+    if partition_cols:
+        fresh = fresh.repartitionByRange(*partition_cols, key)
     writer = fresh.write.mode("append").option("compression", "zstd")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

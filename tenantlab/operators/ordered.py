@@ -66,10 +66,13 @@ def ordered_prefix(df: DataFrame, key: str, value, out: str, how: str = "sum",
     v = "_pv"
     blocked = with_key_block(df.withColumn(v, _col(value)), key, target_block_rows=target_block_rows)
     end = Window.currentRow if inclusive else -1
-    in_block = agg(v).over(
-        Window.partitionBy(*groups, _BLK).orderBy(key).rowsBetween(Window.unboundedPreceding, end)
-    )
-    totals = blocked.groupBy(*groups, _BLK).agg(agg(v).alias("_bt"))
+    per_block = Window.partitionBy(*groups, _BLK)
+    # One shuffle by (group, block) serves the in-block running value and the
+    # block totals; only the small table of block totals is ordered per group.
+    windowed = blocked.withColumn("_pin", agg(v).over(
+        per_block.orderBy(key).rowsBetween(Window.unboundedPreceding, end)
+    )).withColumn("_bt", agg(v).over(per_block))
+    totals = windowed.select(*groups, _BLK, "_bt").dropDuplicates([*groups, _BLK])
     offsets = totals.select(
         *groups,
         _BLK,
@@ -77,7 +80,7 @@ def ordered_prefix(df: DataFrame, key: str, value, out: str, how: str = "sum",
             Window.partitionBy(*groups).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
         ).alias("_boff"),
     )
-    joined = blocked.withColumn("_pin", in_block).join(offsets, [*groups, _BLK], "left")
+    joined = windowed.join(offsets, [*groups, _BLK], "left")
     if how == "sum":
         combined = F.coalesce(F.col("_boff"), F.lit(0)) + F.coalesce(F.col("_pin"), F.lit(0))
     else:

@@ -45,10 +45,10 @@ def assign_epoch(df: DataFrame, key: str, epoch_rows: int, out: str = "epoch") -
 
 
 def lognormal_weights(parents: DataFrame, parent_key: str, sigma: float, seed: int, tag: str,
-                      epoch_col: str | None = None) -> DataFrame:
+                      epoch_col: str | None = None, method: str = "md5") -> DataFrame:
     """Integer weight ceil(WEIGHT_SCALE * exp(sigma * Z)) per parent (and epoch)."""
     keys = [parent_key] if epoch_col is None else [parent_key, epoch_col]
-    w = F.ceil(F.lit(float(WEIGHT_SCALE)) * draws.lognormal(seed, tag, keys, 0.0, sigma)).cast("bigint")
+    w = F.ceil(F.lit(float(WEIGHT_SCALE)) * draws.lognormal(seed, tag, keys, 0.0, sigma, method)).cast("bigint")
     return parents.withColumn("weight", w)
 
 
@@ -104,7 +104,7 @@ def _interval_buckets(intervals: DataFrame, groups: list[str]) -> tuple[DataFram
 
 
 def _draw_from_intervals(children: DataFrame, child_key: str, intervals: DataFrame, parent_key: str,
-                         out: str, seed: int, tag: str, groups: list[str]) -> DataFrame:
+                         out: str, seed: int, tag: str, groups: list[str], method: str = "md5") -> DataFrame:
     exploded, totals = _interval_buckets(intervals, groups)
     message = "children exist but there are no parents with positive weight"
     if groups:
@@ -112,7 +112,7 @@ def _draw_from_intervals(children: DataFrame, child_key: str, intervals: DataFra
     else:
         t = totals.select(F.struct("_total", "_width")).scalar()
         kids = children.withColumn("_total", t.getField("_total")).withColumn("_width", t.getField("_width"))
-    r = F.floor(draws.uniform(seed, tag, child_key) * F.col("_total").cast("double")).cast("bigint")
+    r = F.floor(draws.uniform(seed, tag, child_key, method) * F.col("_total").cast("double")).cast("bigint")
     kids = kids.withColumn("_r", _raise_if(F.col("_total").isNull(), message, r))
     kids = kids.withColumn("_bucket", F.floor(F.col("_r") / F.col("_width")).cast("bigint")).drop("_total", "_width")
     parent_side = exploded.select(*groups, "_bucket", F.col(parent_key).alias("_pk"), "lo", "hi")
@@ -124,7 +124,7 @@ def _draw_from_intervals(children: DataFrame, child_key: str, intervals: DataFra
 
 def sample_fk_weighted(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str,
                        seed: int, tag: str, out: str | None = None, sigma: float = 1.0,
-                       weight_col: str | None = None) -> DataFrame:
+                       weight_col: str | None = None, method: str = "md5") -> DataFrame:
     """Give each child a parent drawn in proportion to its weight.
 
     Weights are ``weight_col`` of ``parents`` when given (integers; zero is never
@@ -136,16 +136,17 @@ def sample_fk_weighted(children: DataFrame, child_key: str, parents: DataFrame,
         F.col(parent_key).isNotNull()
     )
     if weight_col is None:
-        weighted = lognormal_weights(distinct_parents.distinct(), parent_key, sigma, seed, f"{tag}.weight")
+        weighted = lognormal_weights(distinct_parents.distinct(), parent_key, sigma, seed, f"{tag}.weight",
+                                     method=method)
     else:
         weighted = distinct_parents.withColumnRenamed(weight_col, "weight")
     intervals = normalize_weights(weighted, parent_key, "weight")
-    return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [])
+    return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [], method)
 
 
 def sample_fk_by_epoch(children: DataFrame, child_key: str, epoch_col: str, parents: DataFrame,
                        parent_key: str, seed: int, tag: str, out: str | None = None,
-                       sigma: float = 1.2) -> DataFrame:
+                       sigma: float = 1.2, method: str = "md5") -> DataFrame:
     """Weighted parent per child with lognormal weights redrawn for every epoch.
 
     The weight table has one row per (epoch, parent): keep the number of
@@ -157,19 +158,20 @@ def sample_fk_by_epoch(children: DataFrame, child_key: str, epoch_col: str, pare
         parents.select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
         .withColumn(epoch_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(n_epochs, F.lit(-1)).cast("bigint"))))
     )
-    weighted = lognormal_weights(grid, parent_key, sigma, seed, f"{tag}.weight", epoch_col)
+    weighted = lognormal_weights(grid, parent_key, sigma, seed, f"{tag}.weight", epoch_col, method)
     intervals = normalize_weights(weighted, parent_key, "weight", [epoch_col])
-    return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [epoch_col])
+    return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [epoch_col],
+                                method)
 
 
 def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str,
-                      seed: int, tag: str, out: str | None = None) -> DataFrame:
+                      seed: int, tag: str, out: str | None = None, method: str = "md5") -> DataFrame:
     """Give each child a parent key drawn uniformly with replacement from the
     distinct non-null keys of ``parents`` (need not be dense)."""
     out = out or parent_key
     ordinals = dense_ordinal(parents, parent_key, "_ord")
     n_parents = ordinals.agg(F.count(F.lit(1))).scalar()
-    idx = F.floor(draws.uniform(seed, tag, child_key) * n_parents.cast("double")).cast("bigint")
+    idx = F.floor(draws.uniform(seed, tag, child_key, method) * n_parents.cast("double")).cast("bigint")
     kids = children.withColumn(
         "_ord", _raise_if(n_parents == 0, "children exist but the parent table has no keys", idx)
     )

@@ -205,7 +205,13 @@ UNION SELECT 'usage_events', event_id, 'unknown_user' FROM e
 """
 
 
-def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    key: str | None = None) -> DataFrame:
+    if partition_by:
+        # Range-partition on (partition columns, key): each task writes a few
+        # contiguous partition values instead of one small file per value, and
+        # a large partition value is still split over several tasks.
+        df = df.repartitionByRange(*partition_by, *([key] if key else []))
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -252,7 +258,7 @@ def stage_events_job(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stage_events")
     staged, quarantine = stage_events(raw.usage_events, raw.app_users)
     _write_and_read(quarantine, f"{out}/quarantine")
-    return _write_and_read(staged, f"{out}/events", ["event_date"])
+    return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id")
 
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:

@@ -21,6 +21,9 @@ from tenantlab.functions import draws, isotime, text
 from tenantlab.operators import defects, relations
 
 DEFAULT_SEED = 42
+# Bulk generation hashes with xxhash64, about five times cheaper per draw than
+# md5; the operator jobs that are checked against SQL keep md5.
+DEFAULT_HASH = "xxhash64"
 DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2025-12-31"
 DEFAULT_EPOCH_ROWS = 250_000
@@ -100,78 +103,81 @@ def id_range(spark: SparkSession, n: int, name: str, rows_per_partition: int = R
     return spark.range(1, n + 1, 1, parts).withColumnRenamed("id", name)
 
 
-def gen_accounts(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def gen_accounts(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
+                 method: str = DEFAULT_HASH) -> DataFrame:
     """Companies with invented names, industry (3% missing), region, tier and creation time."""
     lo, hi = _window(start, end)
     k = "account_id"
     df = id_range(spark, n, k).select(
         k,
-        text.company_name(seed, "accounts.name", k).alias("account_name"),
-        draws.weighted_choice(seed, "accounts.industry", k, *INDUSTRIES).alias("industry"),
-        draws.weighted_choice(seed, "accounts.region", k, *REGIONS).alias("region"),
-        draws.weighted_choice(seed, "accounts.tier", k, *TIERS).alias("tier"),
-        draws.random_timestamp(seed, "accounts.created_at", k, lo, hi).alias("created_at"),
+        text.company_name(seed, "accounts.name", k, method=method).alias("account_name"),
+        draws.weighted_choice(seed, "accounts.industry", k, *INDUSTRIES, method=method).alias("industry"),
+        draws.weighted_choice(seed, "accounts.region", k, *REGIONS, method=method).alias("region"),
+        draws.weighted_choice(seed, "accounts.tier", k, *TIERS, method=method).alias("tier"),
+        draws.random_timestamp(seed, "accounts.created_at", k, lo, hi, method=method).alias("created_at"),
     )
-    return defects.inject_nulls(df, "industry", INDUSTRY_NULL_RATE, seed, "accounts.industry.null", k)
+    return defects.inject_nulls(df, "industry", INDUSTRY_NULL_RATE, seed, "accounts.industry.null", k, method)
 
 
-def gen_users(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def gen_users(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
+              method: str = DEFAULT_HASH) -> DataFrame:
     """Users spread over accounts with lognormal(0, 1) account weights; 1% of
     emails become the literal 'bad_email'."""
     lo, hi = _window(start, end)
     k = "user_id"
     ids = id_range(accounts.sparkSession, n, k)
     picked = relations.sample_fk_weighted(ids, k, accounts, "account_id", seed, "users.account",
-                                          sigma=USER_WEIGHT_SIGMA)
+                                          sigma=USER_WEIGHT_SIGMA, method=method)
     df = picked.select(
         k,
         F.col("account_id").cast("bigint").alias("account_id"),
-        text.email_address(seed, "users.email", k).alias("email"),
-        draws.weighted_choice(seed, "users.role", k, *ROLES).alias("role"),
-        draws.random_timestamp(seed, "users.created_at", k, lo, hi).alias("created_at"),
+        text.email_address(seed, "users.email", k, method=method).alias("email"),
+        draws.weighted_choice(seed, "users.role", k, *ROLES, method=method).alias("role"),
+        draws.random_timestamp(seed, "users.created_at", k, lo, hi, method=method).alias("created_at"),
     )
-    return defects.inject_sentinel(df, "email", "bad_email", BAD_EMAIL_RATE, seed, "users.email.bad", k)
+    return defects.inject_sentinel(df, "email", "bad_email", BAD_EMAIL_RATE, seed, "users.email.bad", k, method)
 
 
 def gen_subscriptions(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START,
-                      end=DEFAULT_END) -> DataFrame:
+                      end=DEFAULT_END, method: str = DEFAULT_HASH) -> DataFrame:
     """Subscriptions on uniformly drawn accounts with a weighted plan and 30%
     churn that sets end time and status together."""
     lo, hi = _window(start, end)
     k = "subscription_id"
     ids = id_range(accounts.sparkSession, n, k)
-    picked = relations.sample_fk_uniform(ids, k, accounts, "account_id", seed, "subscriptions.account")
+    picked = relations.sample_fk_uniform(ids, k, accounts, "account_id", seed, "subscriptions.account", method=method)
     df = picked.select(
         k,
         F.col("account_id").cast("bigint").alias("account_id"),
-        draws.weighted_choice(seed, "subscriptions.plan", k, *PLANS).alias("plan"),
-        draws.random_timestamp(seed, "subscriptions.start_at", k, lo, hi).alias("start_at"),
+        draws.weighted_choice(seed, "subscriptions.plan", k, *PLANS, method=method).alias("plan"),
+        draws.random_timestamp(seed, "subscriptions.start_at", k, lo, hi, method=method).alias("start_at"),
     )
-    df = defects.assign_churn(df, k, "start_at", seed, "subscriptions", CHURN_RATE, *CHURN_DAYS)
+    df = defects.assign_churn(df, k, "start_at", seed, "subscriptions", CHURN_RATE, *CHURN_DAYS, method=method)
     return df.select(k, "account_id", "plan", "start_at", "end_at", "status")
 
 
 def gen_payments(subscriptions: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START,
-                 end=DEFAULT_END) -> DataFrame:
+                 end=DEFAULT_END, method: str = DEFAULT_HASH) -> DataFrame:
     """Payments on uniformly drawn subscriptions with lognormal amounts
     (0.3% missing), currency and outcome."""
     lo, hi = _window(start, end)
     k = "payment_id"
     ids = id_range(subscriptions.sparkSession, n, k)
-    picked = relations.sample_fk_uniform(ids, k, subscriptions, "subscription_id", seed, "payments.subscription")
+    picked = relations.sample_fk_uniform(ids, k, subscriptions, "subscription_id", seed, "payments.subscription",
+                                         method=method)
     df = picked.select(
         k,
         F.col("subscription_id").cast("bigint").alias("subscription_id"),
-        draws.random_timestamp(seed, "payments.paid_at", k, lo, hi).alias("paid_at"),
-        draws.lognormal_cents(seed, "payments.amount", k, AMOUNT_MU, AMOUNT_SIGMA).alias("amount"),
-        draws.weighted_choice(seed, "payments.currency", k, *CURRENCIES).alias("currency"),
-        draws.weighted_choice(seed, "payments.status", k, *PAYMENT_STATUSES).alias("status"),
+        draws.random_timestamp(seed, "payments.paid_at", k, lo, hi, method=method).alias("paid_at"),
+        draws.lognormal_cents(seed, "payments.amount", k, AMOUNT_MU, AMOUNT_SIGMA, method=method).alias("amount"),
+        draws.weighted_choice(seed, "payments.currency", k, *CURRENCIES, method=method).alias("currency"),
+        draws.weighted_choice(seed, "payments.status", k, *PAYMENT_STATUSES, method=method).alias("status"),
     )
-    return defects.inject_nulls(df, "amount", AMOUNT_NULL_RATE, seed, "payments.amount.null", k)
+    return defects.inject_nulls(df, "amount", AMOUNT_NULL_RATE, seed, "payments.amount.null", k, method)
 
 
 def gen_events(users: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
-               epoch_rows: int = DEFAULT_EPOCH_ROWS) -> DataFrame:
+               epoch_rows: int = DEFAULT_EPOCH_ROWS, method: str = DEFAULT_HASH) -> DataFrame:
     """Usage events whose acting user is drawn with lognormal(0, 1.2) weights
     redrawn for every block of ``epoch_rows`` event ids; the user's account is
     copied in (a user without one fails the job); 0.2% of times are null and
@@ -185,39 +191,40 @@ def gen_events(users: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT
     )
     parents = users.select("user_id", "account_id")
     picked = relations.sample_fk_by_epoch(ids, k, "epoch", parents, "user_id", seed, "events.user",
-                                          sigma=EVENT_WEIGHT_SIGMA)
+                                          sigma=EVENT_WEIGHT_SIGMA, method=method)
     with_account = relations.lookup_parent(picked, parents, "user_id", "user_id", ["account_id"], strict=True)
     df = with_account.select(
         k,
         F.col("account_id").cast("bigint").alias("account_id"),
         F.col("user_id").cast("bigint").alias("user_id"),
-        draws.weighted_choice(seed, "events.event_type", k, *EVENT_TYPES).alias("event_type"),
-        draws.random_timestamp(seed, "events.occurred_at", k, lo, hi).alias("occurred_at"),
-        draws.weighted_choice(seed, "events.device", k, *DEVICES).alias("device"),
-        draws.weighted_choice(seed, "events.os", k, *OPERATING_SYSTEMS).alias("os"),
+        draws.weighted_choice(seed, "events.event_type", k, *EVENT_TYPES, method=method).alias("event_type"),
+        draws.random_timestamp(seed, "events.occurred_at", k, lo, hi, method=method).alias("occurred_at"),
+        draws.weighted_choice(seed, "events.device", k, *DEVICES, method=method).alias("device"),
+        draws.weighted_choice(seed, "events.os", k, *OPERATING_SYSTEMS, method=method).alias("os"),
     )
-    df = defects.inject_nulls(df, "occurred_at", EVENT_TIME_NULL_RATE, seed, "events.occurred_at.null", k)
+    df = defects.inject_nulls(df, "occurred_at", EVENT_TIME_NULL_RATE, seed, "events.occurred_at.null", k, method)
     return defects.inject_sentinel(df, "event_type", "unknown_event", UNKNOWN_EVENT_RATE, seed,
-                                   "events.event_type.unknown", k)
+                                   "events.event_type.unknown", k, method)
 
 
 def gen_tables(spark: SparkSession, size: str | DatasetSize = "medium", seed: int = DEFAULT_SEED,
-               start=DEFAULT_START, end=DEFAULT_END, epoch_rows: int = DEFAULT_EPOCH_ROWS) -> dict[str, DataFrame]:
+               start=DEFAULT_START, end=DEFAULT_END, epoch_rows: int = DEFAULT_EPOCH_ROWS,
+               method: str = DEFAULT_HASH) -> dict[str, DataFrame]:
     """All five tables as lazy DataFrames, each child drawn from its parent."""
     counts = dataset_size(size)
     _window(start, end)
-    accounts = gen_accounts(spark, counts.accounts, seed, start, end)
-    users = gen_users(accounts, counts.users, seed, start, end)
-    subscriptions = gen_subscriptions(accounts, counts.subscriptions, seed, start, end)
-    payments = gen_payments(subscriptions, counts.payments, seed, start, end)
-    events = gen_events(users, counts.events, seed, start, end, epoch_rows)
+    accounts = gen_accounts(spark, counts.accounts, seed, start, end, method)
+    users = gen_users(accounts, counts.users, seed, start, end, method)
+    subscriptions = gen_subscriptions(accounts, counts.subscriptions, seed, start, end, method)
+    payments = gen_payments(subscriptions, counts.payments, seed, start, end, method)
+    events = gen_events(users, counts.events, seed, start, end, epoch_rows, method)
     return {"accounts": accounts, "app_users": users, "subscriptions": subscriptions,
             "payments": payments, "usage_events": events}
 
 
 def gen_dataset(spark: SparkSession, location: str, size: str | DatasetSize = "medium", seed: int = DEFAULT_SEED,
                 start=DEFAULT_START, end=DEFAULT_END, epoch_rows: int = DEFAULT_EPOCH_ROWS,
-                max_rows_per_file: int = 250_000) -> DataFrame:
+                max_rows_per_file: int = 250_000, method: str = DEFAULT_HASH) -> DataFrame:
     """Generate and write all five tables under ``location`` (CSV, and zstd
     Parquet for the usage log) and return each table's path and row count.
 
@@ -242,9 +249,9 @@ def gen_dataset(spark: SparkSession, location: str, size: str | DatasetSize = "m
         results.append(files.write_csv(df, path, name).first())
         return files.read_csv(spark, path, name)
 
-    accounts = stored("accounts", gen_accounts(spark, counts.accounts, seed, start, end))
-    users = stored("app_users", gen_users(accounts, counts.users, seed, start, end))
-    subscriptions = stored("subscriptions", gen_subscriptions(accounts, counts.subscriptions, seed, start, end))
-    stored("payments", gen_payments(subscriptions, counts.payments, seed, start, end))
-    stored("usage_events", gen_events(users, counts.events, seed, start, end, epoch_rows), parquet=True)
+    accounts = stored("accounts", gen_accounts(spark, counts.accounts, seed, start, end, method))
+    users = stored("app_users", gen_users(accounts, counts.users, seed, start, end, method))
+    subscriptions = stored("subscriptions", gen_subscriptions(accounts, counts.subscriptions, seed, start, end, method))
+    stored("payments", gen_payments(subscriptions, counts.payments, seed, start, end, method))
+    stored("usage_events", gen_events(users, counts.events, seed, start, end, epoch_rows, method), parquet=True)
     return spark.createDataFrame([tuple(r) for r in results], files.SUMMARY_SCHEMA)

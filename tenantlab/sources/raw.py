@@ -127,12 +127,16 @@ class RawTables:
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """One row per payment_id. Repeated rows of a payment are exact copies,
-    so keeping any one of them is exact; the partial aggregation drops
-    copies before the shuffle."""
-    return payments.dropDuplicates(["payment_id"])
+    """One row per payment_id.
+
+    Repeated rows of a payment are exact copies, so ``distinct`` over the
+    projected columns is exact. It groups on the columns themselves, which
+    keeps the aggregation hash-based and combines copies map-side (keeping
+    non-key string columns through ``first`` would force a sort-based one).
+    """
+    return payments.distinct()
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id (re-delivered copies are exact copies)."""
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
