@@ -9,6 +9,7 @@ is exact for any block layout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,25 +30,22 @@ def with_key_block(df: DataFrame, key: str, out: str = _BLK,
     """Add ``out``: a BIGINT block number, non-decreasing in ``key``.
 
     The key range is cut into about rows / target_block_rows equal-width
-    blocks (at most ``max_blocks``). Range statistics come from one scalar
-    subquery, so the plan stays lazy.
+    blocks (at most ``max_blocks``). The key range and row count come from
+    one small aggregate run when the plan is built; they enter the plan as
+    literals, so chained operators never nest subqueries.
     """
     kd = F.col(key).cast("double")
-    stats = df.agg(
-        F.struct(
-            F.min(kd).alias("lo"),
-            F.max(kd).alias("hi"),
-            F.least(
-                F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(float(target_block_rows))), F.lit(1)),
-                F.lit(max_blocks),
-            ).cast("double").alias("nb"),
-        )
-    ).scalar()
-    lo, hi, nb = stats.getField("lo"), stats.getField("hi"), stats.getField("nb")
+    stats = df.agg(F.min(kd).alias("lo"), F.max(kd).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats["n"] == 0:
+        return df.withColumn(out, F.lit(0).cast("bigint"))
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    nb = float(min(max(math.ceil(stats["n"] / target_block_rows), 1), max_blocks))
     span = hi - lo
-    block = F.when(span <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((kd - lo) / span * nb), nb - F.lit(1.0))
-    ).cast("bigint")
+    if span <= 0:
+        block = F.lit(0)
+    else:
+        block = F.least(F.floor((kd - F.lit(lo)) / F.lit(span) * F.lit(nb)), F.lit(nb - 1.0))
+    block = block.cast("bigint")
     return df.withColumn(out, block)
 
 

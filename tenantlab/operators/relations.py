@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import draws
 from tenantlab.operators.ordered import dense_ordinal, ordered_prefix
+from tenantlab.session import materialize
 
 # Lognormal weights are scaled and rounded up to integers before their running
 # sum is taken, so the intervals tile [0, T) exactly in any summation order.
@@ -33,6 +34,16 @@ def _raise_if(cond: Column, message: str, value: Column) -> Column:
     return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
 
 
+def _require_parents(children: DataFrame, parents: DataFrame, parent_key: str) -> None:
+    """Fail before any join when children exist but no parent key does.
+
+    Checked eagerly with two one-row probes: an inner join with an empty
+    side is pruned by the optimizer, so a lazy check would never run.
+    """
+    if parents.where(F.col(parent_key).isNotNull()).limit(1).count() == 0 and children.limit(1).count() > 0:
+        raise ValueError(f"children exist but the parent table has no {parent_key}")
+
+
 def assign_epoch(df: DataFrame, key: str, epoch_rows: int, out: str = "epoch") -> DataFrame:
     """Distinct ``key`` values with ``out`` = (rank - 1) div epoch_rows, the rank
     counted from 1 in ascending key order. Every epoch but the last holds
@@ -70,9 +81,10 @@ def normalize_weights(parents: DataFrame, parent_key: str, weight_col: str = "we
     ).where(F.col("weight") > 0)
     with_lo = ordered_prefix(checked, parent_key, F.col("weight"), "lo", "sum", groups)
     totals = checked.groupBy(*groups).agg(F.sum("weight").alias("_total"))
-    out = with_lo.join(totals, groups, "inner") if groups else with_lo.withColumn(
-        "_total", checked.agg(F.sum("weight")).scalar()
-    )
+    if groups:
+        out = with_lo.join(totals, groups, "inner")
+    else:
+        out = with_lo.withColumn("_total", F.lit(totals.first()[0]).cast("bigint"))
     return out.select(
         *groups,
         parent_key,
@@ -88,9 +100,11 @@ def _interval_buckets(intervals: DataFrame, groups: list[str]) -> tuple[DataFram
     totals = intervals.groupBy(*groups).agg(
         F.max("hi").alias("_total"), F.count(F.lit(1)).alias("_parents")
     ).withColumn("_width", F.floor(F.col("_total") / F.col("_parents")).cast("bigint") + 1)
-    exploded = intervals.join(totals.select(*groups, "_width"), groups, "inner") if groups else intervals.withColumn(
-        "_width", totals.select("_width").scalar()
-    )
+    if groups:
+        exploded = intervals.join(totals.select(*groups, "_width"), groups, "inner")
+    else:
+        width = totals.select("_width").first()
+        exploded = intervals.withColumn("_width", F.lit(width[0] if width else 1).cast("bigint"))
     exploded = exploded.withColumn(
         "_bucket",
         F.explode(
@@ -105,13 +119,19 @@ def _interval_buckets(intervals: DataFrame, groups: list[str]) -> tuple[DataFram
 
 def _draw_from_intervals(children: DataFrame, child_key: str, intervals: DataFrame, parent_key: str,
                          out: str, seed: int, tag: str, groups: list[str], method: str = "md5") -> DataFrame:
+    # The interval table (one row per parent and epoch) is read three times
+    # below; it is computed once and stored.
+    intervals = materialize(intervals)
     exploded, totals = _interval_buckets(intervals, groups)
     message = "children exist but there are no parents with positive weight"
     if groups:
         kids = children.join(totals.select(*groups, "_total", "_width"), groups, "left")
     else:
-        t = totals.select(F.struct("_total", "_width")).scalar()
-        kids = children.withColumn("_total", t.getField("_total")).withColumn("_width", t.getField("_width"))
+        t = totals.first()
+        if t is None:
+            raise ValueError("children exist but there are no parents with positive weight")
+        kids = children.withColumn("_total", F.lit(t["_total"]).cast("bigint")).withColumn(
+            "_width", F.lit(t["_width"]).cast("bigint"))
     r = F.floor(draws.uniform(seed, tag, child_key, method) * F.col("_total").cast("double")).cast("bigint")
     kids = kids.withColumn("_r", _raise_if(F.col("_total").isNull(), message, r))
     kids = kids.withColumn("_bucket", F.floor(F.col("_r") / F.col("_width")).cast("bigint")).drop("_total", "_width")
@@ -132,6 +152,7 @@ def sample_fk_weighted(children: DataFrame, child_key: str, parents: DataFrame,
     children with column ``out`` (default: ``parent_key``).
     """
     out = out or parent_key
+    _require_parents(children, parents, parent_key)
     distinct_parents = parents.select(parent_key, *([weight_col] if weight_col else [])).where(
         F.col(parent_key).isNotNull()
     )
@@ -153,10 +174,12 @@ def sample_fk_by_epoch(children: DataFrame, child_key: str, epoch_col: str, pare
     children per epoch at least the number of parents at large sizes.
     """
     out = out or parent_key
-    n_epochs = children.agg(F.max(epoch_col)).scalar()
+    _require_parents(children, parents, parent_key)
+    last_epoch = children.agg(F.max(epoch_col)).first()[0]
+    last_epoch = -1 if last_epoch is None else int(last_epoch)
     grid = (
         parents.select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
-        .withColumn(epoch_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(n_epochs, F.lit(-1)).cast("bigint"))))
+        .withColumn(epoch_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last_epoch).cast("bigint"))))
     )
     weighted = lognormal_weights(grid, parent_key, sigma, seed, f"{tag}.weight", epoch_col, method)
     intervals = normalize_weights(weighted, parent_key, "weight", [epoch_col])
@@ -169,11 +192,11 @@ def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, p
     """Give each child a parent key drawn uniformly with replacement from the
     distinct non-null keys of ``parents`` (need not be dense)."""
     out = out or parent_key
-    ordinals = dense_ordinal(parents, parent_key, "_ord")
-    n_parents = ordinals.agg(F.count(F.lit(1))).scalar()
-    idx = F.floor(draws.uniform(seed, tag, child_key, method) * n_parents.cast("double")).cast("bigint")
+    _require_parents(children, parents, parent_key)
+    ordinals = materialize(dense_ordinal(parents, parent_key, "_ord"))
+    n_parents = ordinals.count()
     kids = children.withColumn(
-        "_ord", _raise_if(n_parents == 0, "children exist but the parent table has no keys", idx)
+        "_ord", F.floor(draws.uniform(seed, tag, child_key, method) * F.lit(float(n_parents))).cast("bigint")
     )
     return kids.join(ordinals.withColumnRenamed(parent_key, "_pk"), "_ord", "inner").drop("_ord").withColumnRenamed(
         "_pk", out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session for these jobs should carry. Adaptive execution
 # re-plans joins from runtime sizes (a join side becomes a broadcast only when
@@ -45,3 +45,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tenantlab/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to reliable checkpoint storage and cut its lineage.
+
+    Used for intermediate tables that later steps read several times (the
+    interval table of a weighted sampler, the parents of generated tables),
+    so their plans run once and a lost executor re-reads the stored copy
+    instead of recomputing the whole chain. Files go under the session's
+    ``spark.checkpoint.dir``.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{checkpoint_root(df.sparkSession)}/tenantlab/checkpoints")
+    return df.checkpoint(eager=True)

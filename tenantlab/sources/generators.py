@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import draws, isotime, text
 from tenantlab.operators import defects, relations
+from tenantlab.session import materialize
 
 DEFAULT_SEED = 42
 # Bulk generation hashes with xxhash64, about five times cheaper per draw than
@@ -213,9 +214,10 @@ def gen_tables(spark: SparkSession, size: str | DatasetSize = "medium", seed: in
     """All five tables as lazy DataFrames, each child drawn from its parent."""
     counts = dataset_size(size)
     _window(start, end)
-    accounts = gen_accounts(spark, counts.accounts, seed, start, end, method)
-    users = gen_users(accounts, counts.users, seed, start, end, method)
-    subscriptions = gen_subscriptions(accounts, counts.subscriptions, seed, start, end, method)
+    # Parent tables are stored once: each child reads its parent several times.
+    accounts = materialize(gen_accounts(spark, counts.accounts, seed, start, end, method))
+    users = materialize(gen_users(accounts, counts.users, seed, start, end, method))
+    subscriptions = materialize(gen_subscriptions(accounts, counts.subscriptions, seed, start, end, method))
     payments = gen_payments(subscriptions, counts.payments, seed, start, end, method)
     events = gen_events(users, counts.events, seed, start, end, epoch_rows, method)
     return {"accounts": accounts, "app_users": users, "subscriptions": subscriptions,
