@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from tenantlab.plans import billing, quality, subscriptions, usage
+from tenantlab.plans import billing, quality, staging, subscriptions, usage
 
 CASES = {
     "revenue_by_month": (billing.revenue_by_month_job, billing.REVENUE_BY_MONTH_SQL),
@@ -45,6 +45,12 @@ CASES = {
     "users_before_account": (quality.users_before_account_job, quality.USERS_BEFORE_ACCOUNT_SQL),
     "events_before_user_signup": (quality.events_before_user_signup_job, quality.EVENTS_BEFORE_USER_SIGNUP_SQL),
     "device_os_conflicts": (quality.device_os_conflicts_job, quality.DEVICE_OS_CONFLICTS_SQL),
+    "stage_accounts": (staging.stage_accounts_job, staging.STAGE_ACCOUNTS_SQL),
+    "stage_users": (staging.stage_users_job, staging.STAGE_USERS_SQL),
+    "stage_subscriptions": (staging.stage_subscriptions_job, staging.STAGE_SUBSCRIPTIONS_SQL),
+    "stage_payments": (staging.stage_payments_job, staging.STAGE_PAYMENTS_SQL),
+    "stage_events": (staging.stage_events_job, staging.STAGE_EVENTS_SQL),
+    "quarantine_bad_rows": (staging.quarantine_bad_rows_job, staging.QUARANTINE_BAD_ROWS_SQL),
 }
 
 
