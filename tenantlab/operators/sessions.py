@@ -23,24 +23,27 @@ def assign_sessions(events: DataFrame, key: str, epoch_col: str, tie_col: str, g
     b = "_sbucket"
     ev = events.withColumn(b, F.floor(F.col(epoch_col) / bucket_seconds).cast("bigint"))
     in_bucket = Window.partitionBy(key, b).orderBy(epoch_col, tie_col)
-    ev = ev.withColumn("_prev_in", F.lag(epoch_col).over(in_bucket))
-
-    # Last event time of the previous non-empty bucket of the same key.
-    buckets = ev.groupBy(key, b).agg(F.max(epoch_col).alias("_last"))
+    # Starts found inside a bucket; a bucket's first event is settled per key below.
+    prev_in = F.lag(epoch_col).over(in_bucket)
+    ev = ev.withColumn("_start_in", (prev_in.isNotNull() & ((F.col(epoch_col) - prev_in) > gap_seconds)).cast("int"))
+    ev = ev.withColumn("_run_in", F.sum("_start_in").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # One row per non-empty bucket, grouped on the window's own partitioning (no new shuffle).
+    buckets = ev.groupBy(key, b).agg(
+        F.min(epoch_col).alias("_first"), F.max(epoch_col).alias("_last"), F.sum("_start_in").alias("_n_in")
+    )
     per_key = Window.partitionBy(key).orderBy(b)
-    buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(per_key))
-
-    ev = ev.join(buckets.select(key, b, "_prev_bucket_last"), [key, b], "left")
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last"))
-    ev = ev.withColumn("_start", (prev.isNull() | ((F.col(epoch_col) - prev) > gap_seconds)).cast("int"))
-
-    # Session number = starts in earlier buckets of the key + starts so far in this bucket.
-    starts = ev.groupBy(key, b).agg(F.sum("_start").alias("_n"))
-    starts = starts.withColumn(
-        "_before", F.coalesce(F.sum("_n").over(per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    prev_last = F.lag("_last").over(per_key)
+    buckets = buckets.withColumn(
+        "_first_start", (prev_last.isNull() | ((F.col("_first") - prev_last) > gap_seconds)).cast("int")
+    )
+    # Session number before the bucket = all starts of earlier buckets of the key.
+    before = F.sum(F.col("_first_start") + F.col("_n_in")).over(
+        per_key.rowsBetween(Window.unboundedPreceding, -1)
     )
-    ev = ev.withColumn("_run", F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    ev = ev.join(starts.select(key, b, "_before"), [key, b], "left")
-    return ev.withColumn(out, (F.col("_before") + F.col("_run")).cast("int")).drop(
-        b, "_prev_in", "_prev_bucket_last", "_start", "_run", "_before"
+    buckets = buckets.select(key, b, (F.coalesce(before, F.lit(0)) + F.col("_first_start")).alias("_offset"))
+
+    ev = ev.join(buckets, [key, b], "left")
+    return ev.withColumn(out, (F.col("_offset") + F.col("_run_in")).cast("int")).drop(
+        b, "_start_in", "_run_in", "_offset"
     )
