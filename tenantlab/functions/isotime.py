@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-_PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 SECONDS_PER_DAY = 86400
 
 
@@ -23,9 +22,15 @@ def _col(c) -> Column:
 
 
 def parse_iso(text) -> Column:
-    """Instant (TIMESTAMP) of ISO UTC text; null for null or malformed text."""
+    """Instant (TIMESTAMP) of ISO UTC text; null for null or malformed text.
+
+    The strict pattern check rejects every other layout the built-in cast
+    would accept (dates alone, fractions, offsets, padding); the cast then
+    rejects impossible dates and times. Its ``Z`` makes the result UTC in any
+    session zone, and it costs about half a pattern-based parse.
+    """
     t = _col(text)
-    return F.when(t.rlike(ISO_REGEX), F.try_to_timestamp(t, F.lit(_PARSE_PATTERN)))
+    return F.when(t.rlike(ISO_REGEX), t.try_cast("timestamp"))
 
 
 def iso_epoch(text) -> Column:

@@ -103,6 +103,10 @@ def test_one_second_window(spark):
 def test_iso_text_round_trip_in_any_zone(spark):
     texts = ["2024-03-10T02:30:00Z", "2024-11-03T01:30:00Z", "1999-12-31T23:59:59Z", "2024-02-29T12:00:00Z",
              "2024-02-30T00:00:00Z", "2024-03-10 02:30:00", "", None, "2024-3-1T00:00:00Z"]
+    bad_texts = texts[4:] + ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T23:59:60Z",
+                             "2024-01-01T00:00:00.5Z", "2024-01-01T00:00:00+00:00", " 024-01-01T00:00:00Z",
+                             "2024-01-01"]
+    texts = texts[:4] + bad_texts
     for zone in ["UTC", "America/New_York", "Australia/Lord_Howe"]:
         spark.conf.set("spark.sql.session.timeZone", zone)
         df = spark.createDataFrame([(t,) for t in texts], "t string").select(
@@ -111,7 +115,7 @@ def test_iso_text_round_trip_in_any_zone(spark):
         got = {r.t: (r.e, r.back, r.plus30) for r in df.collect()}
         assert got["2024-03-10T02:30:00Z"] == (1710037800, "2024-03-10T02:30:00Z", "2024-04-09T02:30:00Z")
         assert got["2024-02-29T12:00:00Z"][1] == "2024-02-29T12:00:00Z"
-        for bad in ["2024-02-30T00:00:00Z", "2024-03-10 02:30:00", "", None, "2024-3-1T00:00:00Z"]:
-            assert got[bad] == (None, None, None)
+        for bad in bad_texts:
+            assert got[bad] == (None, None, None), bad
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert isotime.to_epoch_seconds("2024-03-01") + 30 * 86400 == isotime.to_epoch_seconds("2024-03-31T00:00:00Z")
