@@ -9,12 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from tenantlab.operators.merge import insert_new_rows, upsert_dimension
+from tenantlab.operators.merge import insert_new_rows, try_read, upsert_dimension
 from tenantlab.plans import staging
 from tenantlab.sources import raw
 from tenantlab.streaming import events as streaming
 
 
+def test_try_read_tells_absent_from_stored(spark):
+    root = tempfile.mkdtemp(prefix="tenantlab-read-")
+    assert try_read(spark, os.path.join(root, "missing")) is None
+    os.makedirs(os.path.join(root, "empty"))
+    assert try_read(spark, os.path.join(root, "empty")) is None
+    spark.range(3).write.parquet(os.path.join(root, "stored"))
+    assert try_read(spark, os.path.join(root, "stored")).count() == 3
+
+
 def test_insert_new_rows_is_idempotent(spark, small_root):
     events = raw.read_table(spark, small_root, "usage_events")
     target = tempfile.mkdtemp(prefix="tenantlab-merge-") + "/events"
