@@ -38,7 +38,7 @@ FOLDS = 10
 SMOOTHING = 0.1
 END = b"\n"
 BLOCK_BYTES = 48 << 20
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SUBTREE_STRINGS = 1 << 20
 
 _8 = np.int64(8)
@@ -226,20 +226,16 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def _with_blocks(docs: DataFrame) -> DataFrame:
-    """Number the rows' blocks: neighbours of one partition, up to BLOCK_BYTES of text."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = TaskContext.get().partitionId() << 24, 0
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(batch.num_rows, block)), *batch.columns], ["block", *batch.schema.names]
-            )
-            size += batch.nbytes
-            if size >= BLOCK_BYTES:
-                block, size = block + 1, 0
-
-    return docs.mapInArrow(number, "block long, doc_id long, held_out boolean, text string")
+def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put ``block`` before the columns: neighbours of one partition, up to BLOCK_BYTES."""
+    block, size = TaskContext.get().partitionId() << 24, 0
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(batch.num_rows, block)), *batch.columns], ["block", *batch.schema.names]
+        )
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            block, size = block + 1, 0
 
 
 def _count_terms(docs: DataFrame) -> DataFrame:
@@ -258,7 +254,7 @@ def _count_terms(docs: DataFrame) -> DataFrame:
                     yield from table.to_batches(100_000)
                     parts.clear()
 
-        for batch in batches:
+        for batch in _number_blocks(batches):
             new = batch.column(0)[0].as_py() if batch.num_rows else block
             if new != block:
                 yield from give()
@@ -338,14 +334,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     doc_id = F.col("doc_id").cast("long")
-    blocks = _with_blocks(docs.select(doc_id, held_out(doc_id).alias("held_out"), F.col("text").cast("string")))
+    texts = docs.select(doc_id, held_out(doc_id).alias("held_out"), F.col("text").cast("string"))
 
     def stored(table: DataFrame, purpose: str) -> DataFrame:
         path = new_work_dir(spark, purpose)
         table.write.parquet(path)
         return spark.read.schema(table.schema).parquet(path)
 
-    terms = stored(_count_terms(blocks), "block-terms")
+    terms = stored(_count_terms(texts), "block-terms")
     counts = stored(terms.groupBy("word", "key").agg(F.sum("n").alias("n")), "term-counts")
     words, grams = counts.where("word"), counts.where("not word").select("key", "n")
     if grams.isEmpty():
@@ -384,6 +380,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             out.append(pa.Table.from_arrays(columns, [f.split()[0] for f in SCORES.split(", ")]))
         return pa.concat_tables(out)
 
+    blocks = texts.mapInArrow(_number_blocks, "block long, doc_id long, held_out boolean, text string")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add, SCORES)
 
 
