@@ -124,8 +124,9 @@ def pack_documents(
             return pa.RecordBatch.from_arrays(arrays, [f.split()[0] for f in schema.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                close(packer.place(doc_id, document_ids(vocabulary, text.as_py())))
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), document_ids(vocabulary, texts)):
+                close(packer.place(doc_id, ids))
                 if len(rows) >= 10_000:
                     yield flush()
         close(packer.finish())

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +17,13 @@ END_ID = 0
 # How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points with the Unicode property White_Space.
+WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+SPACE, LETTER, NUMBER, OTHER, BREAK = range(5)
+SLICE_CHARS = 1 << 20
+# The table of pieces starts anew beyond this many entries.
+MAX_PIECES = 400_000
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, which defaults to TOKENIZER_DIR."""
@@ -46,6 +56,116 @@ def encoder(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def document_ids(path: str, text: str | None) -> np.ndarray:
-    """The ids of a text and the end id; a null text is empty."""
-    return np.array([*encoder(path).encode_ordinary(text or ""), END_ID], np.uint32)
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Of every code point: white space, letter, number or other sign."""
+    names = {"L": LETTER, "N": NUMBER}
+    table = np.array([names.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    table[WHITE_SPACE] = SPACE
+    return table
+
+
+def piece_starts(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where the pieces of PATTERN begin; BREAK stands between texts."""
+    before, after = np.concatenate(([BREAK], kinds[:-1])), np.concatenate((kinds[1:], [BREAK]))
+    blank_before = np.concatenate(([False], chars[:-1] == 32))
+    starts = np.where(
+        kinds == SPACE,
+        (before != SPACE) | ((after != SPACE) & (after != BREAK)),
+        np.where(before == SPACE, ~blank_before, before != kinds),
+    ) | (kinds == BREAK)
+    quotes = np.flatnonzero((chars == ord("'")) & starts)
+    tail = np.concatenate((chars, [0, 0]))
+    one, two = tail[quotes + 1], tail[quotes + 2]
+    short = np.isin(one, [ord(c) for c in "stmd"])
+    long = np.any([(one == ord(a)) & (two == ord(b)) for a, b in ("re", "ve", "ll")], axis=0)
+    starts[quotes[short | long] + 1] = False
+    ends = np.concatenate((quotes[short] + 2, quotes[long] + 3))
+    starts[ends[ends < len(starts)]] = True
+    return starts
+
+
+class PieceTable:
+    """Encodes many texts at once, merging each distinct piece only once.
+
+    A corpus repeats its words, so looking up pieces by a 64-bit hash is about
+    twice as fast as merging all of them.
+    """
+
+    def __init__(self, path: str):
+        self.merge = encoder(path).encode_ordinary
+        rng = np.random.default_rng(1)
+        self.base = np.uint64(rng.integers(1 << 62) * 2 + 1)
+        size = SLICE_CHARS * 2
+        inverse = np.uint64(pow(int(self.base), -1, 1 << 64))
+        self.up, self.down = (np.cumprod(np.full(size, x)) for x in (self.base, inverse))
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[int, int] = {0: 0}
+        self.ids, self.first, self.sizes = array("I"), array("q", [0]), array("i", [0])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and where those of each text end."""
+        joined = "\0".join(texts) + "\0"
+        chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        breaks = np.cumsum([len(t) + 1 for t in texts]) - 1
+        kinds = _kinds()[chars]
+        kinds[breaks] = BREAK
+        at = np.flatnonzero(piece_starts(chars, kinds))
+        ends = np.append(at[1:], len(chars))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * self.up[: len(chars)])))
+        keys = (sums[ends] - sums[at]) * self.down[at]
+        keys[kinds[at] == BREAK] = 0
+        unique, where, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self.known) > MAX_PIECES:
+            self.forget()
+        known, merge = self.known, self.merge
+        names = unique.tolist()
+        new = np.flatnonzero([key not in known for key in names])
+        first, sizes, pool = self.first, self.sizes, self.ids
+        for i, begin, end in zip(new.tolist(), at[where[new]].tolist(), ends[where[new]].tolist()):
+            known[names[i]] = len(first)
+            ids = merge(joined[begin:end])
+            first.append(len(pool))
+            sizes.append(len(ids))
+            pool.extend(ids)
+        rows = np.array([known[key] for key in names])[inverse]
+        sizes = np.array(self.sizes)[rows]
+        total = np.cumsum(sizes, dtype=np.int64)
+        source = np.repeat(np.array(self.first)[rows] - (total - sizes), sizes) + np.arange(total[-1])
+        return np.array(self.ids, np.uint32)[source], total[np.searchsorted(at, breaks)]
+
+
+@lru_cache(maxsize=2)
+def piece_table(path: str) -> PieceTable:
+    """One table for each Python worker."""
+    return PieceTable(path)
+
+
+def document_ids(path: str, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """The ids of each text, then the end id; a null text is empty.
+
+    Texts are encoded in slices of bounded size; one that is longer than a slice
+    is merged on its own.
+    """
+    held, size = [], 0
+
+    def give() -> Iterator[np.ndarray]:
+        if held:
+            ids, ends = piece_table(path).encode(held)
+            for part in np.split(ids, ends[:-1]):
+                yield np.append(part, np.uint32(END_ID))
+            held.clear()
+
+    for text in texts:
+        text = text or ""
+        if size + len(text) >= SLICE_CHARS:
+            yield from give()
+            size = 0
+        if len(text) >= SLICE_CHARS:
+            yield np.array([*encoder(path).encode_ordinary(text), END_ID], np.uint32)
+            continue
+        held.append(text)
+        size += len(text) + 1
+    yield from give()

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from struct import unpack_from
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ ROUNDS = 6
 # Another key gives another order, as for a second epoch.
 KEY = "epoch-0"
 HEADER = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("start", "<i8"), ("length", "<i4")])
+HEAD = "<qqqi"
 # Ends each record; the text writer puts it there.
 RECORD_END = "\0\0\0\0"
 
@@ -69,7 +72,8 @@ def stride(length: int = SEQUENCE_LENGTH) -> int:
 def _sequence_counts(docs: DataFrame, vocabulary: str, length: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [-(-len(document_ids(vocabulary, t.as_py())) // length) for t in batch.column(0)]
+            texts = (text.as_py() for text in batch.column(0))
+            sizes = [-(-len(ids) // length) for ids in document_ids(vocabulary, texts)]
             yield pa.RecordBatch.from_arrays([pa.array([sum(sizes)], pa.int64())], ["sequences"])
 
     return docs.select("text").mapInArrow(count, "sequences long").withColumn("part", F.spark_partition_id())
@@ -109,11 +113,11 @@ def write_training_order(
 
         at = offsets.get(TaskContext.get().partitionId(), 0)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                rows = batch.slice(low, 500)
+            for low in range(0, batch.num_rows, 1000):
+                rows = batch.slice(low, 1000)
                 heads, bodies = [], []
-                for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                    ids = document_ids(vocabulary, text.as_py())
+                texts = (text.as_py() for text in rows.column(1))
+                for doc_id, ids in zip(rows.column(0).to_pylist(), document_ids(vocabulary, texts)):
                     pieces = -(-len(ids) // length)
                     body = np.full(pieces * length, END_ID, "<u2")
                     body[: len(ids)] = ids
@@ -139,31 +143,26 @@ def write_training_order(
     return total
 
 
-def read_training_order(spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Read the shards back: slot, doc_id, start, length and the ids without padding."""
-    row = np.dtype([*[(n, HEADER[n]) for n in HEADER.names], ("ids", "<u2", length), ("end", "V4")])
+def read_training_order(spark: SparkSession, path: str, length: int = SEQUENCE_LENGTH, with_ids: bool = True) -> DataFrame:
+    """Read the shards back: slot, doc_id, start, length and ids_crc32 (of the
+    ids without padding, as little-endian 16-bit numbers); ``with_ids`` adds the ids."""
+    size = HEADER.itemsize
 
     def parse(records: Iterator[bytes]) -> Iterator[tuple]:
         for record in records:
-            slot, doc_id, start, size, ids, _ = np.frombuffer(record, row)[0].item()
-            yield slot, doc_id, start, size, ids[:size].tolist()
+            slot, doc_id, start, n = unpack_from(HEAD, record)
+            ids = record[size : size + 2 * n]
+            row = slot, None if doc_id < 0 else doc_id, start, n, crc32(ids)
+            yield (*row, np.frombuffer(ids, "<u2").tolist()) if with_ids else row
 
-    records = spark.sparkContext.binaryRecords(path, row.itemsize)
-    return spark.createDataFrame(
-        records.mapPartitions(parse), "slot long, doc_id long, start long, length int, ids array<int>"
-    )
+    schema = "slot long, doc_id long, start long, length int, ids_crc32 long" + ", ids array<int>" * with_ids
+    records = spark.sparkContext.binaryRecords(path, stride(length))
+    return spark.createDataFrame(records.mapPartitions(parse), schema, verifySchema=False)
 
 
 def training_order_job(spark: SparkSession, root: str) -> DataFrame:
-    """Materialise all documents and list every record as the shards give it back,
-    with the checksum of its ids instead of the ids."""
+    """Materialise all documents and list every record as the shards give it back."""
     path = new_work_dir(spark, "training-order")
     write_training_order(spark.read.parquet(f"{root}/documents.parquet"), path, vocabulary_path(), KEY)
-    return read_training_order(spark, path).select(
-        "slot",
-        (F.col("slot") / SHARD_SLOTS).cast("int").alias("shard"),
-        F.when(F.col("doc_id") >= 0, F.col("doc_id")).alias("doc_id"),
-        "start",
-        "length",
-        F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
-    )
+    records = read_training_order(spark, path, with_ids=False)
+    return records.withColumn("shard", (F.col("slot") / SHARD_SLOTS).cast("int"))
