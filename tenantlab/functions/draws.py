@@ -90,51 +90,21 @@ def check_weights(values: Sequence[str], weights: Sequence[float]) -> list[tuple
     return pairs
 
 
-MAX_SLOTS = 10_000
-
-
-def _slot_table(pairs: list[tuple[str, float]]) -> list[str] | None:
-    """Values repeated by weight when all weights are integers (reduced by
-    their gcd) and the total is at most MAX_SLOTS; else None."""
-    if not all(float(w).is_integer() for _, w in pairs):
-        return None
-    ints = [int(w) for _, w in pairs]
-    g = 0
-    for w in ints:
-        g = math.gcd(g, w)
-    total = sum(ints) // g
-    if total > MAX_SLOTS:
-        return None
-    table: list[str] = []
-    for (value, _), w in zip(pairs, ints):
-        table.extend([value] * (w // g))
-    return table
-
-
 def weighted_choice(seed: int, tag: str, key, values: Sequence[str], weights: Sequence[float],
                     method: str = "md5") -> Column:
     """Label drawn with replacement in proportion to ``weights``.
 
-    Compiles to one CASE WHEN over cumulative thresholds of a single draw.
-    Zero-weight values are never drawn.
+    The label's place is the number of cumulative weights that one draw reaches;
+    every term reads the same draw, so Spark computes its hash once. Zero-weight
+    values are never drawn.
     """
     pairs = check_weights(values, weights)
-    total = sum(w for _, w in pairs)
-    table = _slot_table(pairs)
-    if table is not None:
-        # Integer weights: one draw picks one of `total` equal slots, and
-        # u * total < c  <=>  floor(u * total) < c  for every integer threshold c,
-        # so this equals the threshold chain below with a single hash per row.
-        slot = F.floor(uniform(seed, tag, key, method) * F.lit(float(len(table)))).cast("int")
-        return F.element_at(F.array(*[F.lit(v) for v in table]), slot + 1)
-    scaled = uniform(seed, tag, key, method) * F.lit(total)
-    expr = None
-    cum = 0.0
-    for value, w in pairs[:-1]:
-        cum += w
-        expr = F.when(scaled < F.lit(cum), F.lit(value)) if expr is None else expr.when(scaled < F.lit(cum), F.lit(value))
-    last = F.lit(pairs[-1][0])
-    return last if expr is None else expr.otherwise(last)
+    scaled = uniform(seed, tag, key, method) * F.lit(sum(w for _, w in pairs))
+    place, reached = F.lit(1), 0.0
+    for _, weight in pairs[:-1]:
+        reached += weight
+        place = place + (scaled >= F.lit(reached)).cast("int")
+    return F.element_at(F.array(*[F.lit(v) for v, _ in pairs]), place)
 
 
 def lognormal(seed: int, tag: str, key, mu: float, sigma: float, method: str = "md5") -> Column:

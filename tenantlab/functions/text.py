@@ -18,6 +18,8 @@ NAME_HEADS = ["Ald", "Bren", "Cor", "Dun", "Ell", "Fen", "Gar", "Hal", "Ith", "J
               "Ul", "Vard", "Wes", "Yar"]
 NAME_TAILS = ["a", "an", "brook", "by", "dale", "en", "ford", "gate", "holt", "ing",
               "is", "ley", "mere", "ner", "on", "ridge", "sa", "stead", "ton", "well"]
+NAME_MIDDLES = ["ba", "be", "da", "de", "do", "fa", "ga", "ke", "la", "le",
+                "li", "lo", "ma", "mi", "na", "no", "ra", "ri", "ta", "ve"]
 # Trailing words of company names.
 COMPANY_SUFFIXES = ["Labs", "Systems", "Group", "Ltd", "Inc.", "Software", "Cloud",
                     "Analytics", "Partners", "Works", "Digital", "Networks", "Co.",
@@ -43,6 +45,8 @@ def _pick(seed: int, tag: str, key, words: list[str], method: str = "md5") -> Co
 
 def _root(seed: int, tag: str, key, method: str = "md5") -> Column:
     return F.concat(_pick(seed, f"{tag}.head", key, NAME_HEADS, method),
+                    _pick(seed, f"{tag}.middle1", key, NAME_MIDDLES, method),
+                    _pick(seed, f"{tag}.middle2", key, NAME_MIDDLES, method),
                     _pick(seed, f"{tag}.tail", key, NAME_TAILS, method))
 
 

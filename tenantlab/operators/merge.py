@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlab.session import materialize
+
 
 # Error conditions that mean "no table stored here yet": a missing folder, or
 # an empty one (a write that has not committed any file).
@@ -31,14 +33,20 @@ def insert_new_rows(spark: SparkSession, target: str, batch: DataFrame, key: str
                     partition_cols: Sequence[str] = ()) -> None:
     """Append the rows of ``batch`` whose ``key`` is not in the target yet.
 
-    Repeated keys inside the batch are written once. When the target is
-    partitioned, the anti-join also matches on the partition columns, which
-    lets dynamic partition pruning read only the partitions the batch touches.
+    Repeated keys inside the batch are written once. Of the target only the
+    range of keys and partitions between the batch's smallest and largest is
+    read: partitions are pruned by folder, keys by Parquet statistics.
     """
     fresh = batch.dropDuplicates([key])
     existing = try_read(spark, target)
     if existing is not None:
         on = [*partition_cols, key]
+        fresh = materialize(fresh)
+        bounds = fresh.agg(*[f(c) for c in on for f in (F.min, F.max)]).first()
+        for i, column in enumerate(on):
+            low, high = bounds[2 * i : 2 * i + 2]
+            if low is not None:
+                existing = existing.where(F.col(column).between(F.lit(low), F.lit(high)))
         fresh = fresh.join(existing.select(*on), on, "left_anti")
     if partition_cols:
         fresh = fresh.repartitionByRange(*partition_cols, key)

@@ -1,10 +1,9 @@
 """Running aggregates in key order without a single-partition window.
 
-A window ordered over a whole table runs in one task. Instead, keys are cut
-into contiguous blocks by value; each block gets a window of its own (bounded
-work per task), and a small table of block totals supplies each block's
-offset. Block boundaries only need to be monotone in the key, so the result
-is exact for any block layout.
+A window ordered over a whole table runs in one task. Instead, rows are
+range-partitioned by key, which Spark balances by sampling the keys, and stored
+once with their partition number. Each partition gets a window of its own, and a
+small table of partition totals supplies its offset.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TARGET_BLOCK_ROWS = 8192
-MAX_BLOCKS = 100_000
+from tenantlab.session import materialize
+
+TARGET_BLOCK_ROWS = 200_000
 
 _BLK = "_blk"
 
@@ -25,28 +25,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_key_block(df: DataFrame, key: str, out: str = _BLK,
-                   target_block_rows: int = TARGET_BLOCK_ROWS, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Add ``out``: a BIGINT block number, non-decreasing in ``key``.
-
-    The key range is cut into about rows / target_block_rows equal-width
-    blocks (at most ``max_blocks``). The key range and row count come from
-    one small aggregate run when the plan is built; they enter the plan as
-    literals, so chained operators never nest subqueries.
-    """
-    kd = F.col(key).cast("double")
-    stats = df.agg(F.min(kd).alias("lo"), F.max(kd).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
-        return df.withColumn(out, F.lit(0).cast("bigint"))
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    nb = float(min(max(math.ceil(stats["n"] / target_block_rows), 1), max_blocks))
-    span = hi - lo
-    if span <= 0:
-        block = F.lit(0)
-    else:
-        block = F.least(F.floor((kd - F.lit(lo)) / F.lit(span) * F.lit(nb)), F.lit(nb - 1.0))
-    block = block.cast("bigint")
-    return df.withColumn(out, block)
+def with_key_block(df: DataFrame, key: str, group_cols: Sequence[str] = (), out: str = _BLK,
+                   target_block_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
+    """Store ``df`` in ranges of (groups, key) with about ``target_block_rows``
+    rows each, however the keys are spread; ``out`` numbers the ranges."""
+    blocks = max(1, math.ceil(df.count() / target_block_rows))
+    ranged = df.repartitionByRange(blocks, *group_cols, key)
+    return materialize(ranged.withColumn(out, F.spark_partition_id().cast("bigint")))
 
 
 def ordered_prefix(df: DataFrame, key: str, value, out: str, how: str = "sum",
@@ -62,7 +47,7 @@ def ordered_prefix(df: DataFrame, key: str, value, out: str, how: str = "sum",
     agg = F.sum if how == "sum" else F.max
     groups = list(group_cols)
     v = "_pv"
-    blocked = with_key_block(df.withColumn(v, _col(value)), key, target_block_rows=target_block_rows)
+    blocked = with_key_block(df.withColumn(v, _col(value)), key, groups, target_block_rows=target_block_rows)
     end = Window.currentRow if inclusive else -1
     per_block = Window.partitionBy(*groups, _BLK)
     # One shuffle by (group, block) serves the in-block running value and the

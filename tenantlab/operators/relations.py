@@ -3,19 +3,24 @@
 Every sampler returns exactly one row per child row and draws with keyed
 uniforms, so results do not depend on partitioning or row order.
 
-Weighted sampling (``sample_fk_weighted`` / ``sample_fk_by_epoch``) works on
-integer weights: each parent owns the half-open interval [lo, hi) of the
-running weight total T; a child draws r = floor(u * T) and takes the parent
-whose interval holds r. The interval condition is a range join, which Spark
-would plan as a nested loop, so the line [0, T) is cut into equal buckets of
-width B = T div P + 1 and each parent is listed once per bucket it touches
-(at most 2P rows). The join is then an equi-join on (epoch, bucket) followed
-by the range filter. Buckets are equally likely, so a heavy parent spreads
-over many buckets instead of becoming one hot join key.
+Lognormal weights are never written down. Parents stand in a keyed random order
+on P slots, and a child drawn in proportion to exp(sigma * Z) over the parents'
+quantiles takes slot floor(P * Phi(Z' + sigma)), Z' being its own keyed standard
+normal and Phi the normal distribution function. Each epoch reorders the slots by
+a keyed permutation, so no table of parents and epochs is needed.
+
+Caller-supplied weights work on integers: each parent owns the half-open interval
+[lo, hi) of the running weight total T; a child draws r = floor(u * T) and takes
+the parent whose interval holds r. The interval condition is a range join, which
+Spark would plan as a nested loop, so the line [0, T) is cut into equal buckets
+of width B = T div P + 1 and each parent is listed once per bucket it touches (at
+most 2P rows). The join is then an equi-join on the bucket followed by the range
+filter. Buckets are equally likely, so a heavy parent spreads over many buckets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +30,9 @@ from tenantlab.functions import draws
 from tenantlab.operators.ordered import dense_ordinal, ordered_prefix
 from tenantlab.session import materialize
 
-# Lognormal weights are scaled and rounded up to integers before their running
-# sum is taken, so the intervals tile [0, T) exactly in any summation order.
-WEIGHT_SCALE = 10_000
+# Multipliers of the epochs' slot permutations: primes above any number of
+# parents, and so coprime to it.
+MULTIPLIERS = (2147483659, 2147483693, 2147483713, 2147483743, 2147483777, 2147483783, 2147483813, 2147483857)
 
 
 def _raise_if(cond: Column, message: str, value: Column) -> Column:
@@ -55,12 +60,37 @@ def assign_epoch(df: DataFrame, key: str, epoch_rows: int, out: str = "epoch") -
     return ranked.select(key, F.floor(F.col("_ord") / F.lit(epoch_rows)).cast("bigint").alias(out))
 
 
-def lognormal_weights(parents: DataFrame, parent_key: str, sigma: float, seed: int, tag: str,
-                      epoch_col: str | None = None, method: str = "md5") -> DataFrame:
-    """Integer weight ceil(WEIGHT_SCALE * exp(sigma * Z)) per parent (and epoch)."""
-    keys = [parent_key] if epoch_col is None else [parent_key, epoch_col]
-    w = F.ceil(F.lit(float(WEIGHT_SCALE)) * draws.lognormal(seed, tag, keys, 0.0, sigma, method)).cast("bigint")
-    return parents.withColumn("weight", w)
+def _require_unique(parents: DataFrame, parent_key: str) -> None:
+    """Fail when two rows hold the same non-null parent key."""
+    copies = parents.where(F.col(parent_key).isNotNull()).groupBy(parent_key).count()
+    if not copies.where("count > 1").isEmpty():
+        raise ValueError(f"parent key {parent_key} is not unique")
+
+
+def _parent_slots(parents: DataFrame, parent_key: str, seed: int, tag: str, out: str, attrs: Sequence[str] = (),
+                  method: str = "md5") -> tuple[DataFrame, int]:
+    """Distinct parents (and attributes) in keyed random order as _slot, and their number."""
+    distinct = parents.select(F.col(parent_key).alias(out), *attrs).where(F.col(out).isNotNull()).distinct()
+    hashed = distinct.withColumn("_hash", draws.hash52(seed, f"{tag}.order", out, method))
+    slots = materialize(ordered_prefix(hashed, "_hash", F.lit(1).cast("bigint"), "_slot").drop("_hash"))
+    if attrs:
+        _require_unique(slots, out)
+    return slots, slots.count()
+
+
+def _normal_cdf(x: Column) -> Column:
+    """Phi(x) by formula 26.2.17 of Abramowitz and Stegun, to 7.5e-8."""
+    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.2316419) * F.abs(x))
+    series = F.lit(0.0)
+    for c in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+        series = (series + F.lit(c)) * t
+    tail = F.exp(-x * x / 2) / F.lit(math.sqrt(2 * math.pi)) * series
+    return F.when(x >= 0, F.lit(1.0) - tail).otherwise(tail)
+
+
+def _lognormal_slot(child_key: str, n_parents: int, sigma: float, seed: int, tag: str, method: str) -> Column:
+    place = _normal_cdf(draws.standard_normal(seed, f"{tag}.pick", child_key, method) + F.lit(float(sigma)))
+    return F.least(F.floor(place * F.lit(float(n_parents))), F.lit(n_parents - 1)).cast("bigint")
 
 
 def normalize_weights(parents: DataFrame, parent_key: str, weight_col: str = "weight",
@@ -79,8 +109,10 @@ def normalize_weights(parents: DataFrame, parent_key: str, weight_col: str = "we
             w,
         ).cast("bigint").alias("weight"),
     ).where(F.col("weight") > 0)
-    with_lo = ordered_prefix(checked, parent_key, F.col("weight"), "lo", "sum", groups)
     totals = checked.groupBy(*groups).agg(F.sum("weight").alias("_total"))
+    if not groups and not totals.first()[0]:
+        raise ValueError("the weights add up to zero")
+    with_lo = ordered_prefix(checked, parent_key, F.col("weight"), "lo", "sum", groups)
     if groups:
         out = with_lo.join(totals, groups, "inner")
     else:
@@ -148,43 +180,39 @@ def sample_fk_weighted(children: DataFrame, child_key: str, parents: DataFrame,
     """Give each child a parent drawn in proportion to its weight.
 
     Weights are ``weight_col`` of ``parents`` when given (integers; zero is never
-    drawn), else a keyed lognormal exp(sigma * Z) per parent. Returns the
+    drawn, all zero is an error), else lognormal with ``sigma``. Returns the
     children with column ``out`` (default: ``parent_key``).
     """
     out = out or parent_key
     _require_parents(children, parents, parent_key)
-    distinct_parents = parents.select(parent_key, *([weight_col] if weight_col else [])).where(
-        F.col(parent_key).isNotNull()
-    )
     if weight_col is None:
-        weighted = lognormal_weights(distinct_parents.distinct(), parent_key, sigma, seed, f"{tag}.weight",
-                                     method=method)
-    else:
-        weighted = distinct_parents.withColumnRenamed(weight_col, "weight")
+        slots, n = _parent_slots(parents, parent_key, seed, tag, out, method=method)
+        kids = children.withColumn("_slot", _lognormal_slot(child_key, n, sigma, seed, tag, method))
+        return kids.join(slots, "_slot").drop("_slot")
+    weighted = parents.select(parent_key, F.col(weight_col).alias("weight")).where(F.col(parent_key).isNotNull())
     intervals = normalize_weights(weighted, parent_key, "weight")
     return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [], method)
 
 
 def sample_fk_by_epoch(children: DataFrame, child_key: str, epoch_col: str, parents: DataFrame,
                        parent_key: str, seed: int, tag: str, out: str | None = None,
-                       sigma: float = 1.2, method: str = "md5") -> DataFrame:
-    """Weighted parent per child with lognormal weights redrawn for every epoch.
+                       sigma: float = 1.2, attrs: Sequence[str] = (), method: str = "md5") -> DataFrame:
+    """Lognormally weighted parent per child, with the weights dealt anew in every epoch.
 
-    The weight table has one row per (epoch, parent): keep the number of
-    children per epoch at least the number of parents at large sizes.
+    ``attrs`` of the parent are carried along; a parent key with two different
+    sets of them is an error.
     """
     out = out or parent_key
     _require_parents(children, parents, parent_key)
-    last_epoch = children.agg(F.max(epoch_col)).first()[0]
-    last_epoch = -1 if last_epoch is None else int(last_epoch)
-    grid = (
-        parents.select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
-        .withColumn(epoch_col, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(last_epoch).cast("bigint"))))
-    )
-    weighted = lognormal_weights(grid, parent_key, sigma, seed, f"{tag}.weight", epoch_col, method)
-    intervals = normalize_weights(weighted, parent_key, "weight", [epoch_col])
-    return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [epoch_col],
-                                method)
+    slots, n = _parent_slots(parents, parent_key, seed, tag, out, attrs, method)
+    if n >= MULTIPLIERS[0]:
+        raise ValueError(f"more than {MULTIPLIERS[0] - 1} parents")
+    slot = _lognormal_slot(child_key, n, sigma, seed, tag, method)
+    pick = draws.uniform_int(seed, f"{tag}.multiplier", epoch_col, 0, len(MULTIPLIERS), method)
+    factor = F.element_at(F.array(*[F.lit(m) for m in MULTIPLIERS]), (pick + 1).cast("int"))
+    shift = draws.uniform_int(seed, f"{tag}.shift", epoch_col, 0, max(1, n), method)
+    kids = children.withColumn("_slot", F.pmod(slot * factor + shift, F.lit(max(1, n)).cast("bigint")))
+    return kids.join(slots, "_slot").drop("_slot")
 
 
 def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str,
@@ -193,14 +221,9 @@ def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, p
     distinct non-null keys of ``parents`` (need not be dense)."""
     out = out or parent_key
     _require_parents(children, parents, parent_key)
-    ordinals = materialize(dense_ordinal(parents, parent_key, "_ord"))
-    n_parents = ordinals.count()
-    kids = children.withColumn(
-        "_ord", F.floor(draws.uniform(seed, tag, child_key, method) * F.lit(float(n_parents))).cast("bigint")
-    )
-    return kids.join(ordinals.withColumnRenamed(parent_key, "_pk"), "_ord", "inner").drop("_ord").withColumnRenamed(
-        "_pk", out
-    )
+    slots, n = _parent_slots(parents, parent_key, seed, tag, out, method=method)
+    slot = F.floor(draws.uniform(seed, tag, child_key, method) * F.lit(float(n))).cast("bigint")
+    return children.withColumn("_slot", slot).join(slots, "_slot").drop("_slot")
 
 
 def lookup_parent(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,
@@ -213,15 +236,13 @@ def lookup_parent(child: DataFrame, parent: DataFrame, child_key: str, parent_ke
     """
     rename = rename or {}
     attrs = list(attrs)
-    parent_one = parent.where(F.col(parent_key).isNotNull()).groupBy(parent_key).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(a).alias(f"_a_{a}") for a in attrs]
+    _require_unique(parent, parent_key)
+    parent_one = parent.where(F.col(parent_key).isNotNull()).select(
+        F.col(parent_key).alias("_lk"), *[F.col(a).alias(f"_a_{a}") for a in attrs]
     )
-    parent_one = parent_one.withColumnRenamed(parent_key, "_lk")
     joined = child.join(parent_one, child[child_key] == parent_one["_lk"], "left")
-    # The checks are filters that never drop a row, so no projection can prune them.
-    ok = _raise_if(F.col("_copies") > 1, f"parent key {parent_key} is not unique", F.lit(True))
     if strict:
-        ok = _raise_if(F.col("_lk").isNull(), f"a child {child_key} has no parent", ok)
-    checked = joined.where(ok)
+        # A filter that never drops a row, so no projection can prune the check.
+        joined = joined.where(_raise_if(F.col("_lk").isNull(), f"a child {child_key} has no parent", F.lit(True)))
     cols = [F.col(f"_a_{a}").alias(rename.get(a, a)) for a in attrs]
-    return checked.select(*[child[c] for c in child.columns], *cols)
+    return joined.select(*[child[c] for c in child.columns], *cols)

@@ -101,7 +101,7 @@ def revenue_by_plan(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return agg.select(
         "plan", "currency", "attempts", "paid_count",
         F.col("_paid").cast("double").alias("paid_amount"),
-        F.when(F.col("_n") > 0, (F.col("_paid") / F.col("_n")).cast("double")).alias("avg_paid_amount"),
+        F.when(F.col("_n") > 0, F.col("_paid").cast("double") / F.col("_n")).alias("avg_paid_amount"),
     )
 
 
@@ -110,8 +110,8 @@ WITH p AS (SELECT DISTINCT * FROM payments)
 SELECT s.plan, p.currency, count(*) AS attempts,
        count(*) FILTER (WHERE p.status = 'paid') AS paid_count,
        CAST(coalesce(sum(CAST(p.amount AS DECIMAL(38,2))) FILTER (WHERE p.status = 'paid'), 0) AS DOUBLE) AS paid_amount,
-       CAST(sum(CAST(p.amount AS DECIMAL(38,2))) FILTER (WHERE p.status = 'paid')
-            / nullif(count(p.amount) FILTER (WHERE p.status = 'paid'), 0) AS DOUBLE) AS avg_paid_amount
+       CAST(sum(CAST(p.amount AS DECIMAL(38,2))) FILTER (WHERE p.status = 'paid') AS DOUBLE)
+            / nullif(count(p.amount) FILTER (WHERE p.status = 'paid'), 0) AS avg_paid_amount
 FROM p LEFT JOIN subscriptions s ON p.subscription_id = s.subscription_id
 GROUP BY 1, 2
 """

@@ -292,8 +292,8 @@ def check_category_shares(raw: RawTables, expected: dict[str, dict[str, float]]
         "accounts": raw.accounts,
         "app_users": raw.app_users,
         "subscriptions": raw.subscriptions,
-        "payments": distinct_payments(raw.payments),
-        "usage_events": distinct_events(raw.usage_events),
+        "payments": distinct_payments(raw.payments.select("payment_id", "currency", "status")),
+        "usage_events": distinct_events(raw.usage_events.select("event_id", "event_type", "device", "os")),
     }
     counts = None
     for table, df in tables.items():
@@ -315,7 +315,7 @@ def check_category_shares(raw: RawTables, expected: dict[str, dict[str, float]]
     observed = F.coalesce(F.col("observed"), F.lit(0)).cast("bigint")
     share = F.when(n > 0, observed / n)
     exp_share = F.coalesce(F.col("expected"), F.lit(0.0))
-    z = F.when(exp_share > 0, (share - exp_share) / F.sqrt(exp_share * (1 - exp_share) / n))
+    z = F.when((exp_share > 0) & (n > 0), (share - exp_share) / F.sqrt(exp_share * (1 - exp_share) / n))
     within = F.when(F.col("expected").isNull(), F.lit(False)).otherwise(F.coalesce(F.abs(z) <= 5, F.lit(False)))
     return full.select(
         "column_name", "value", n.alias("n"), observed.alias("observed"), share.alias("share"),

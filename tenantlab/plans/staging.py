@@ -8,6 +8,8 @@ table as stored (which also cuts the lineage for later readers).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tenantlab.operators.merge import insert_new_rows, upsert_dimension
 from tenantlab.session import new_work_dir
 from tenantlab.sources.raw import USAGE_EVENTS, RawTables, distinct_events, distinct_payments
 
+log = logging.getLogger(__name__)
+
 # Event types a valid staged event may carry.
 VALID_EVENT_TYPES = ["login", "page_view", "click", "export", "api_call", "error"]
 
@@ -216,7 +220,7 @@ def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stage_accounts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +238,8 @@ def write_staged_users(app_users: DataFrame, path: str) -> tuple[DataFrame, int]
 
 
 def stage_users_job(spark: SparkSession, root: str) -> DataFrame:
-    stored, _ = write_staged_users(RawTables(spark, root).app_users, new_work_dir(spark, "stage_users"))
+    stored, invalid = write_staged_users(RawTables(spark, root).app_users, new_work_dir(spark, "stage_users"))
+    log.info("staged users with an invalid email: %d", invalid)
     return stored
 
 
@@ -256,7 +261,9 @@ def stage_events_job(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = RawTables(spark, root)
     out = new_work_dir(spark, "stage_events")
-    staged, quarantine = stage_events(raw.usage_events, raw.app_users)
+    # De-duplicated once; both outputs read the stored rows.
+    events = _write_and_read(distinct_events(raw.usage_events), f"{out}/distinct")
+    staged, quarantine = stage_events(events, raw.app_users)
     _write_and_read(quarantine, f"{out}/quarantine")
     return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id")
 

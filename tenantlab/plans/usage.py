@@ -368,16 +368,16 @@ LEFT JOIN m ON m.account_id = a.account_id LEFT JOIN v ON v.account_id = a.accou
 
 
 def approx_daily_distinct_users(events: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Per UTC date: exact distinct events and an HLL estimate of distinct users.
+    """Per UTC date: exact distinct events and a theta sketch estimate of distinct users.
 
-    HLL sketches (``hll_sketch_agg``) merge in partial aggregation and are
-    exact while a day's cardinality is small; relative error is about
-    1.04 / sqrt(2^lg_k) beyond that (under 1% at lg_k = 14).
+    Theta sketches merge in partial aggregation, don't depend on the order of
+    rows and are exact while a day has fewer than 2^lg_k users; beyond that the
+    relative error is about 1 / sqrt(2^lg_k) (under 1% at lg_k = 14).
     """
     ev = _timed(events, "user_id")
     return ev.groupBy(isotime.utc_date("_e").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k)).alias("approx_users"),
     )
 
 

@@ -38,10 +38,14 @@ def _observed_write(df: DataFrame, name: str, write) -> int:
     return int(obs.get["rows"])
 
 
+# A CSV file with line breaks in its fields can't be split, so files stay small enough for one task.
+MAX_CSV_ROWS = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str, table_name: str = "table") -> DataFrame:
     """Write ``df`` as a CSV folder (replacing earlier output) and return one
     row (table_name, path, row_count) counted during the write."""
-    rows = _observed_write(df, table_name, lambda d: d.write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+    rows = _observed_write(df, table_name, lambda d: d.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_CSV_ROWS).csv(path))
     return df.sparkSession.createDataFrame([(table_name, path, rows)], SUMMARY_SCHEMA)
 
 

@@ -192,9 +192,9 @@ def gen_events(users: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT
     )
     parents = users.select("user_id", "account_id")
     picked = relations.sample_fk_by_epoch(ids, k, "epoch", parents, "user_id", seed, "events.user",
-                                          sigma=EVENT_WEIGHT_SIGMA, method=method)
-    with_account = relations.lookup_parent(picked, parents, "user_id", "user_id", ["account_id"], strict=True)
-    df = with_account.select(
+                                          sigma=EVENT_WEIGHT_SIGMA, attrs=["account_id"], method=method)
+    no_account = F.raise_error(F.lit("a sampled user has no account"))
+    df = picked.where(F.when(F.col("account_id").isNull(), no_account).otherwise(F.lit(True))).select(
         k,
         F.col("account_id").cast("bigint").alias("account_id"),
         F.col("user_id").cast("bigint").alias("user_id"),

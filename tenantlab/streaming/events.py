@@ -11,14 +11,14 @@ written per micro-batch in ways that make a replayed batch harmless:
   count in update mode; each batch's updated counts are written to a folder
   named by batch id (overwritten on replay), and the result table keeps the
   latest count per hour and type.
-* ``late_events_monitor``: the running maximum of event time in delivery
-  order, carried between batches in a small per-batch state table, with
-  the in-batch running maximum computed block-wise (no single-task window).
+* ``late_events_monitor``: each batch lands the times of its events; the
+  report takes the running maximum in delivery order over all that has landed,
+  so it doesn't matter in which order files arrive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime
@@ -28,6 +28,10 @@ from tenantlab.plans.staging import STAGED_EVENT_COLUMNS, stage_events
 from tenantlab.session import new_work_dir
 from tenantlab.sources.raw import USAGE_EVENTS, RawTables
 
+# The stored usage log, be it a file or a folder of part files. The brackets make
+# it a pattern, since a stream can't take the plain path of a single file.
+STORED_LOG = "usage_events.parque[t]"
+
 STAGED_SCHEMA = ("event_id bigint, account_id bigint, user_id bigint, event_type string, occurred_at timestamp, "
                  "device string, os string, user_known boolean, event_date date")
 
@@ -107,52 +111,37 @@ LATE_SCHEMA = "event_id bigint, occurred_at timestamp, max_seen_before timestamp
 
 
 def late_events_monitor(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str,
-                        threshold_seconds: int = 3600, available_now: bool = True) -> None:
-    """Report events whose time is more than ``threshold_seconds`` behind the
-    latest time among events delivered before them (by event_id)."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = try_read(spark, f"{result_path}/state")
-        carried_id, carried_max = None, None
-        if state is not None:
-            prev = state.where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1).collect()
-            if prev:
-                carried_id, carried_max = prev[0]["max_event_id"], prev[0]["max_epoch"]
-        rows = batch.select("event_id", "occurred_at").where(F.col("event_id").isNotNull())
-        if carried_id is not None:
-            rows = rows.where(F.col("event_id") > F.lit(carried_id))
-        rows = rows.dropDuplicates(["event_id"]).withColumn("_e", isotime.iso_epoch("occurred_at"))
-        rows = ordered_prefix(rows, "event_id", F.col("_e"), "_before", "max")
-        seen = F.greatest(F.col("_before"), F.lit(carried_max).cast("bigint"))
-        obs = Observation(f"late_events_{batch_id}")
-        rows = rows.observe(obs, F.max("event_id").alias("max_event_id"), F.max("_e").alias("max_epoch"))
-        late = rows.where(F.col("_e").isNotNull() & ((seen - F.col("_e")) > threshold_seconds)).select(
-            "event_id",
-            isotime.epoch_to_ts(F.col("_e")).alias("occurred_at"),
-            isotime.epoch_to_ts(seen).alias("max_seen_before"),
-            (seen - F.col("_e")).cast("bigint").alias("lateness_seconds"),
-        )
-        late.write.mode("overwrite").option("compression", "zstd").parquet(f"{result_path}/late/batch={batch_id}")
-        summary = obs.get
-        new_id = max((x for x in (carried_id, summary["max_event_id"]) if x is not None), default=None)
-        new_max = max((x for x in (carried_max, summary["max_epoch"]) if x is not None), default=None)
-        spark.createDataFrame([(new_id, new_max)], "max_event_id bigint, max_epoch bigint").write.mode(
-            "overwrite").parquet(f"{result_path}/state/batch={batch_id}")
+                        available_now: bool = True) -> None:
+    """Land the id and time of every event for ``read_late_events``."""
 
-    _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        times = batch.select("event_id", isotime.iso_epoch("occurred_at").alias("epoch")).dropna().distinct()
+        times.write.mode("overwrite").option("compression", "zstd").parquet(f"{result_path}/times/batch={batch_id}")
 
+    _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)
 
-def read_late_events(spark: SparkSession, result_path: str) -> DataFrame:
-    late = try_read(spark, f"{result_path}/late")
-    if late is None:
+
+def read_late_events(spark: SparkSession, result_path: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Events whose time is more than ``threshold_seconds`` behind the latest
+    time among events delivered before them (by event_id)."""
+    landed = try_read(spark, f"{result_path}/times")
+    if landed is None:
         return spark.createDataFrame([], LATE_SCHEMA)
-    return late.select("event_id", "occurred_at", "max_seen_before", "lateness_seconds")
+    times = landed.select("event_id", "epoch").dropDuplicates(["event_id"])
+    seen = ordered_prefix(times, "event_id", F.col("epoch"), "seen", "max")
+    lateness = F.col("seen") - F.col("epoch")
+    return seen.where(lateness > threshold_seconds).select(
+        "event_id",
+        isotime.epoch_to_ts(F.col("epoch")).alias("occurred_at"),
+        isotime.epoch_to_ts(F.col("seen")).alias("max_seen_before"),
+        lateness.cast("bigint").alias("lateness_seconds"),
+    )
 
 
 def ingest_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored usage log into a staged event table; returns the table."""
     out = new_work_dir(spark, "ingest_events_stream")
-    stream = read_event_stream(spark, root, "usage_events.parquet")
+    stream = read_event_stream(spark, f"{root}/{STORED_LOG}")
     ingest_events_stream(spark, stream, RawTables(spark, root).app_users, f"{out}/staged", f"{out}/quarantine",
                          f"{out}/checkpoint")
     return read_staged_events(spark, f"{out}/staged")
@@ -161,7 +150,7 @@ def ingest_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def hourly_event_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored usage log into hourly counts; returns the result table."""
     out = new_work_dir(spark, "hourly_event_counts_stream")
-    stream = read_event_stream(spark, root, "usage_events.parquet")
+    stream = read_event_stream(spark, f"{root}/{STORED_LOG}")
     hourly_event_counts_stream(spark, stream, f"{out}/result", f"{out}/checkpoint")
     return read_hourly_counts(spark, f"{out}/result")
 
@@ -169,7 +158,7 @@ def hourly_event_counts_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def late_events_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored usage log through the lateness monitor; returns its report."""
     out = new_work_dir(spark, "late_events_monitor")
-    stream = read_event_stream(spark, root, "usage_events.parquet")
+    stream = read_event_stream(spark, f"{root}/{STORED_LOG}")
     late_events_monitor(spark, stream, f"{out}/result", f"{out}/checkpoint")
     return read_late_events(spark, f"{out}/result")
 
