@@ -138,6 +138,10 @@ def apply_rules(docs: DataFrame, labels: DataFrame, with_rows: bool = False) ->
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     )
+    # Stored, so that Spark knows its size and needn't shuffle the documents by language.
+    path = new_work_dir(spark, "rule-cutoffs")
+    cutoffs.write.parquet(path)
+    cutoffs = spark.read.schema(cutoffs.schema).parquet(path)
     broken = F.array_compact(
         F.array(*[F.when(v > F.element_at("cutoffs", m), F.lit(m)) for m, v in _values().items()])
     )
