@@ -48,10 +48,10 @@ def as_trees(conversations: DataFrame) -> DataFrame:
     )
 
 
-def _stored(table: DataFrame, purpose: str) -> DataFrame:
+def _stored(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     path = new_work_dir(table.sparkSession, purpose)
     table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path), path
 
 
 def branch_members(messages: DataFrame) -> DataFrame:
@@ -60,35 +60,43 @@ def branch_members(messages: DataFrame) -> DataFrame:
     Returns tree_id, leaf_id, node_id and ``up``, the steps from the leaf. A
     message whose parent is missing is a root. Messages that answer each other
     in a circle have no root, so ways that end in one are left out.
+
+    ``jump`` leads from each message to the one ``step`` above it and holds only
+    messages that have one, so it shrinks as ``step`` doubles. Each round joins it
+    to the members known so far, and to itself. While a message has an end above
+    it, every round takes rows from ``jump``; once none go, only circles are left.
     """
-    nodes = messages.select("tree_id", "node_id", "parent_id")
-    known = nodes.select("tree_id", F.col("node_id").alias("parent_id")).withColumn("there", F.lit(True))
-    jump = _stored(
-        nodes.join(known, ["tree_id", "parent_id"], "left").select(
-            "tree_id", "node_id", F.when(F.col("there"), F.col("parent_id")).alias("above")
+    spark = messages.sparkSession
+    nodes, _ = _stored(messages.select("tree_id", "node_id", "parent_id"), "reply-nodes")
+    parents = nodes.select("tree_id", F.col("node_id").alias("parent_id"))
+    jump, _ = _stored(
+        nodes.join(parents, ["tree_id", "parent_id"], "semi").select(
+            "tree_id", "node_id", F.col("parent_id").alias("above")
         ),
         "reply-jumps",
     )
-    parents = jump.where("above is not null").select("tree_id", F.col("above").alias("node_id"))
-    leaves = jump.join(parents, ["tree_id", "node_id"], "anti")
-    members = leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).alias("up"))
-    limit = 2 * nodes.count()
-    step = 1
-    while step < limit and not jump.where("above is not null").isEmpty():
-        higher = members.join(jump, ["tree_id", "node_id"]).where("above is not null")
-        members = _stored(
-            members.union(higher.select("tree_id", "leaf_id", "above", F.col("up") + step)), "reply-branches"
+    answered = jump.select("tree_id", F.col("above").alias("node_id"))
+    leaves = nodes.join(answered, ["tree_id", "node_id"], "anti")
+    members, path = _stored(
+        leaves.select("tree_id", F.col("node_id").alias("leaf_id"), "node_id", F.lit(0).alias("up")), "reply-branches"
+    )
+    found = [path]
+    step, before, live = 1, None, jump.count()
+    while live and live != before:
+        higher = members.join(jump, ["tree_id", "node_id"]).select(
+            "tree_id", "leaf_id", F.col("above").alias("node_id"), (F.col("up") + step).alias("up")
         )
-        next_jump = jump.select("tree_id", F.col("node_id").alias("above"), F.col("above").alias("next"))
-        jump = _stored(
-            jump.join(next_jump, ["tree_id", "above"], "left").select(
-                "tree_id", "node_id", F.col("next").alias("above")
-            ),
+        found.append(_stored(higher, "reply-branches")[1])
+        members = spark.read.schema(members.schema).parquet(*found)
+        above = jump.select("tree_id", F.col("node_id").alias("above"), F.col("above").alias("next"))
+        jump, _ = _stored(
+            jump.join(above, ["tree_id", "above"]).select("tree_id", "node_id", F.col("next").alias("above")),
             "reply-jumps",
         )
-        step *= 2
-    endless = jump.where("above is not null").select("tree_id", F.col("node_id").alias("leaf_id"))
-    return members.join(endless, ["tree_id", "leaf_id"], "anti")
+        step, before, live = 2 * step, live, jump.count()
+    if live:
+        members = members.join(jump.select("tree_id", F.col("node_id").alias("leaf_id")), ["tree_id", "leaf_id"], "anti")
+    return members
 
 
 def format_branches(messages: DataFrame, branches: int | None = None) -> DataFrame:
