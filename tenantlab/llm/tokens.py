@@ -22,7 +22,9 @@ WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x
 SPACE, LETTER, NUMBER, OTHER, BREAK = range(5)
 SLICE_CHARS = 1 << 20
 # The table of pieces starts anew beyond this many entries.
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
+# Pieces are looked up at the first bits of their hash.
+SLOT_BITS = 21
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -88,12 +90,14 @@ def piece_starts(chars: np.ndarray, kinds: np.ndarray) -> np.ndarray:
 class PieceTable:
     """Encodes many texts at once, merging each distinct piece only once.
 
-    A corpus repeats its words, so looking up pieces by a 64-bit hash is about
-    twice as fast as merging all of them.
+    A corpus repeats its words, so looking up pieces by a 64-bit hash is several
+    times as fast as merging all of them. ``known`` has the row of every piece.
+    Most are found without it in ``slot_keys``, where a piece may displace another.
     """
 
     def __init__(self, path: str):
         self.merge = encoder(path).encode_ordinary
+        self.line_break = self.merge("\n")[0]
         rng = np.random.default_rng(1)
         self.base = np.uint64(rng.integers(1 << 62) * 2 + 1)
         size = SLICE_CHARS * 2
@@ -104,6 +108,7 @@ class PieceTable:
     def forget(self) -> None:
         self.known: dict[int, int] = {0: 0}
         self.ids, self.first, self.sizes = array("I"), array("q", [0]), array("i", [0])
+        self.slot_keys, self.slot_rows = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and where those of each text end."""
@@ -117,25 +122,56 @@ class PieceTable:
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((chars + np.uint64(1)) * self.up[: len(chars)])))
         keys = (sums[ends] - sums[at]) * self.down[at]
         keys[kinds[at] == BREAK] = 0
-        unique, where, inverse = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.known) > MAX_PIECES:
             self.forget()
-        known, merge = self.known, self.merge
-        names = unique.tolist()
-        new = np.flatnonzero([key not in known for key in names])
-        first, sizes, pool = self.first, self.sizes, self.ids
-        for i, begin, end in zip(new.tolist(), at[where[new]].tolist(), ends[where[new]].tolist()):
-            known[names[i]] = len(first)
-            ids = merge(joined[begin:end])
-            first.append(len(pool))
-            sizes.append(len(ids))
-            pool.extend(ids)
-        rows = np.array([known[key] for key in names])[inverse]
+        slots = keys >> np.uint64(64 - SLOT_BITS)
+        rows = self.slot_rows[slots]
+        missed = np.flatnonzero(self.slot_keys[slots] != keys)
+        if len(missed):
+            unique, where, inverse = np.unique(keys[missed], return_index=True, return_inverse=True)
+            where = missed[where]
+            found = np.array(self._rows(joined, unique.tolist(), at[where].tolist(), ends[where].tolist()), np.int32)
+            rows[missed] = found[inverse]
+            # One row for each slot, so that its key and row belong together.
+            taken, last = np.unique(slots[where], return_index=True)
+            self.slot_keys[taken], self.slot_rows[taken] = unique[last], found[last]
         sizes = np.array(self.sizes)[rows]
         total = np.cumsum(sizes, dtype=np.int64)
         source = np.repeat(np.array(self.first)[rows] - (total - sizes), sizes) + np.arange(total[-1])
         return np.array(self.ids, np.uint32)[source], total[np.searchsorted(at, breaks)]
 
+    def _rows(self, joined: str, keys: list[int], begins: list[int], ends: list[int]) -> list[int]:
+        """The row of each piece, merging those that aren't known yet.
+
+        New pieces are merged in one call, a line each. A line break is never part
+        of a piece with other signs, so its id only stands between them; pieces of
+        white space would run into it and are merged one by one.
+        """
+        known = self.known
+        words, word_keys = [], []
+        for key, begin, end in zip(keys, begins, ends):
+            if key not in known:
+                piece = joined[begin:end]
+                if piece.isspace():
+                    known[key] = self._add(np.array(self.merge(piece), np.uint32), np.array([0]), None)
+                else:
+                    words.append(piece)
+                    word_keys.append(key)
+        if words:
+            ids = np.array(self.merge("\n".join([*words, ""])), np.uint32)
+            breaks = np.flatnonzero(ids == self.line_break)
+            row = self._add(ids, np.append(0, breaks[:-1] + 1), breaks)
+            known.update(zip(word_keys, range(row, row + len(words))))
+        return [known[key] for key in keys]
+
+    def _add(self, ids: np.ndarray, begins: np.ndarray, ends: np.ndarray | None) -> int:
+        """Keep ``ids`` of pieces that begin and end there; returns the first one's row."""
+        row, at = len(self.first), len(self.ids)
+        self.ids.frombytes(ids.tobytes())
+        self.first.extend((begins + at).tolist())
+        self.sizes.extend(((len(ids) if ends is None else ends) - begins).tolist())
+        return row
+
 
 @lru_cache(maxsize=2)
 def piece_table(path: str) -> PieceTable:
