@@ -10,7 +10,7 @@ or account never meets a row-level join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime
@@ -302,3 +302,149 @@ def approx_amount_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 def payments_outside_subscription_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return payments_outside_subscription(raw.payments, raw.subscriptions)
+
+
+def revenue_movements(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Explain each month's change in paid revenue per currency.
+
+    Every paid month of an account counts in two result months: in its own as
+    new, returning, expansion or contraction, and in the next as opening revenue,
+    which is lost if the account doesn't pay then. Months without any payment
+    between a currency's first and last are filled in.
+    """
+    p = distinct_payments(
+        payments.where("status = 'paid' AND amount IS NOT NULL").select(
+            "payment_id", "subscription_id", "paid_at", "amount", "currency"
+        )
+    )
+    month = isotime.utc_month(isotime.iso_epoch("paid_at"))
+    per_sub = p.groupBy("subscription_id", "currency", month.alias("month")).agg(F.sum(_money("amount")).alias("amount"))
+    per_account = (
+        per_sub.where("month IS NOT NULL")
+        .join(_plans(subscriptions), "subscription_id")
+        .groupBy("account_id", "currency", "month")
+        .agg(F.sum("amount").cast(CENTS).alias("amount"))
+    )
+    w = Window.partitionBy("account_id", "currency").orderBy("month")
+    paid = per_account.select(
+        "currency", "month", "amount",
+        F.add_months("month", 1).alias("next"),
+        F.lag("month").over(w).alias("before"),
+        F.lag("amount").over(w).alias("amount_before"),
+        F.lead("month").over(w).alias("after"),
+    )
+    none = F.lit(0).cast(CENTS)
+    amount, rise = F.col("amount"), F.col("amount") - F.col("amount_before")
+    stays = F.coalesce(F.add_months("before", 1) == F.col("month"), F.lit(False))
+    own = {
+        "opening": none,
+        "new": F.when(F.col("before").isNull(), amount).otherwise(none),
+        "returning": F.when(F.col("before").isNotNull() & ~stays, amount).otherwise(none),
+        "expansion": F.when(stays & (rise > 0), rise).otherwise(none),
+        "contraction": F.when(stays & (rise < 0), -rise).otherwise(none),
+        "lost": none,
+        "closing": amount,
+    }
+    lost = F.when(F.col("after") == F.col("next"), none).otherwise(amount)
+    later = dict.fromkeys(own, none) | {"opening": amount, "lost": lost}
+    entry = lambda at, pays, parts: F.struct(
+        F.col(at).alias("month"), F.lit(pays).alias("pays"), *[v.cast(CENTS).alias(k) for k, v in parts.items()]
+    )
+    sums = (
+        paid.select("currency", F.inline(F.array(entry("month", True, own), entry("next", False, later))))
+        .groupBy("currency", "month")
+        .agg(F.max("pays").alias("pays"), *[F.sum(k).alias(k) for k in own])
+    )
+    following = F.lead("month").over(Window.partitionBy("currency").orderBy("month"))
+    filled = (
+        sums.withColumn("following", following)
+        .where("pays OR following IS NOT NULL")
+        .withColumn("start", F.col("month"))
+        .withColumn("last", F.coalesce(F.add_months("following", -1), "month"))
+        .withColumn("month", F.explode(F.sequence("start", "last", F.expr("INTERVAL 1 MONTH"))))
+    )
+    value = lambda k: F.when(F.col("month") == F.col("start"), F.col(k)).otherwise(F.lit(0)).cast("double")
+    return filled.select("month", "currency", *[value(k).alias(f"{k}_amount") for k in own])
+
+
+REVENUE_MOVEMENTS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE status = 'paid' AND amount IS NOT NULL),
+r AS (SELECT s.account_id, p.currency,
+             CAST(date_trunc('month', try_strptime(p.paid_at, '%Y-%m-%dT%H:%M:%SZ')) AS DATE) AS month,
+             sum(CAST(p.amount AS DECIMAL(38,2))) AS amount
+      FROM p JOIN subscriptions s USING (subscription_id)
+      WHERE try_strptime(p.paid_at, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL GROUP BY ALL),
+months AS (SELECT currency, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM r GROUP BY currency),
+firsts AS (SELECT account_id, currency, min(month) AS first FROM r GROUP BY ALL),
+-- Every account in every month of its currency, paying or not.
+g AS (SELECT m.month, m.currency, f.first, coalesce(now.amount, 0) AS now, coalesce(old.amount, 0) AS old,
+             now.amount IS NOT NULL AS pays, old.amount IS NOT NULL AS paid
+      FROM months m JOIN firsts f USING (currency)
+      LEFT JOIN r now ON now.account_id = f.account_id AND now.currency = m.currency AND now.month = m.month
+      LEFT JOIN r old ON old.account_id = f.account_id AND old.currency = m.currency
+                     AND old.month = m.month - INTERVAL 1 MONTH)
+SELECT month, currency,
+       CAST(sum(old) AS DOUBLE) AS opening_amount,
+       CAST(sum(CASE WHEN pays AND first = month THEN now ELSE 0 END) AS DOUBLE) AS new_amount,
+       CAST(sum(CASE WHEN pays AND NOT paid AND first < month THEN now ELSE 0 END) AS DOUBLE) AS returning_amount,
+       CAST(sum(CASE WHEN pays AND paid AND now > old THEN now - old ELSE 0 END) AS DOUBLE) AS expansion_amount,
+       CAST(sum(CASE WHEN pays AND paid AND now < old THEN old - now ELSE 0 END) AS DOUBLE) AS contraction_amount,
+       CAST(sum(CASE WHEN NOT pays THEN old ELSE 0 END) AS DOUBLE) AS lost_amount,
+       CAST(sum(now) AS DOUBLE) AS closing_amount
+FROM g GROUP BY month, currency
+"""
+
+
+def revenue_movements_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return revenue_movements(raw.payments, raw.subscriptions)
+
+
+def payment_recovery(payments: DataFrame) -> DataFrame:
+    """Streaks of failed payments per subscription and the payment that ended each.
+
+    Attempts are numbered by the paid ones before them, so that a streak and the
+    paid attempt right after it share a number.
+    """
+    p = distinct_payments(
+        payments.where("status IN ('paid', 'failed')").select("payment_id", "subscription_id", "paid_at", "status")
+    ).withColumn("at", isotime.parse_iso("paid_at"))
+    paid, attempt = F.col("status") == "paid", F.struct("at", "payment_id")
+    earlier = Window.partitionBy("subscription_id").orderBy("at", "payment_id").rowsBetween(Window.unboundedPreceding, -1)
+    streaks = (
+        p.where("at IS NOT NULL")
+        .withColumn("streak", F.count_if(paid).over(earlier))
+        .groupBy("subscription_id", "streak")
+        .agg(
+            F.count_if(~paid).alias("failed_attempts"),
+            F.min(F.when(~paid, attempt)).alias("first"),
+            F.min(F.when(paid, attempt)).alias("end"),
+        )
+    )
+    return streaks.where("failed_attempts > 0").select(
+        F.col("first.payment_id").alias("first_payment_id"),
+        "subscription_id",
+        "failed_attempts",
+        F.col("first.at").alias("failed_at"),
+        F.col("end.payment_id").alias("recovered_payment_id"),
+        F.col("end.at").alias("recovered_at"),
+    )
+
+
+PAYMENT_RECOVERY_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, subscription_id, status, try_strptime(paid_at, '%Y-%m-%dT%H:%M:%SZ') AS ts
+           FROM payments WHERE status IN ('paid', 'failed')),
+f AS (SELECT f.payment_id, f.subscription_id, f.ts,
+             (SELECT min((q.ts, q.payment_id)) FROM p q
+              WHERE q.subscription_id = f.subscription_id AND q.status = 'paid' AND q.ts IS NOT NULL
+                AND (q.ts, q.payment_id) > (f.ts, f.payment_id)) AS ending
+      FROM p f WHERE f.status = 'failed' AND f.ts IS NOT NULL)
+SELECT arg_min(payment_id, (ts, payment_id)) AS first_payment_id, subscription_id, count(*) AS failed_attempts,
+       min(ts) AS failed_at, ending[2] AS recovered_payment_id, ending[1] AS recovered_at
+FROM f GROUP BY subscription_id, ending
+"""
+
+
+def payment_recovery_job(spark: SparkSession, root: str) -> DataFrame:
+    return payment_recovery(RawTables(spark, root).payments)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import draws, isotime, text
 from tenantlab.operators import defects, relations
+from tenantlab.plans.raw_layer import audit_written
 from tenantlab.session import new_work_dir
 from tenantlab.sources import files, generators
 from tenantlab.sources.raw import TABLE_NAMES, RawTables, distinct_events
@@ -305,3 +306,12 @@ def gen_dataset_job(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     raw = RawTables(spark, root)
     counts = generators.DatasetSize(*[raw[name].count() for name in TABLE_NAMES])
     return generators.gen_dataset(spark, new_work_dir(spark, "gen_dataset"), counts, seed)
+
+
+def gen_dataset_audit_job(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Generate and write all five tables with the row counts of the stored ones,
+    then report row count and schema of what the written files give back."""
+    raw = RawTables(spark, root)
+    out = new_work_dir(spark, "gen_dataset_audit")
+    generators.gen_dataset(spark, out, generators.DatasetSize(*[raw[name].count() for name in TABLE_NAMES]), seed)
+    return audit_written(spark, out)

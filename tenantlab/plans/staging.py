@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantlab.functions import isotime, text
 from tenantlab.operators.merge import insert_new_rows, upsert_dimension
 from tenantlab.session import new_work_dir
-from tenantlab.sources.raw import USAGE_EVENTS, RawTables, distinct_events, distinct_payments
+from tenantlab.sources.raw import KEYS, TABLE_NAMES, USAGE_EVENTS, RawTables, distinct_events, distinct_payments
 
 log = logging.getLogger(__name__)
 
@@ -253,19 +253,91 @@ def stage_payments_job(spark: SparkSession, root: str) -> DataFrame:
     return _write_and_read(stage_payments(raw.payments, raw.subscriptions), new_work_dir(spark, "stage_payments"))
 
 
-def stage_events_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the usage log partitioned by event date, with its quarantine.
+def write_staged_events(events: DataFrame, app_users: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write the usage log to ``out``, staged by event date, and its quarantine;
+    returns both as stored.
 
-    Both outputs are written in overwrite mode, so a rerun replaces them and
-    leaves no duplicates.
+    Both are written in overwrite mode, so a rerun replaces them and leaves no
+    duplicates.
     """
-    raw = RawTables(spark, root)
-    out = new_work_dir(spark, "stage_events")
     # De-duplicated once; both outputs read the stored rows.
-    events = _write_and_read(distinct_events(raw.usage_events), f"{out}/distinct")
-    staged, quarantine = stage_events(events, raw.app_users)
-    _write_and_read(quarantine, f"{out}/quarantine")
-    return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id")
+    events = _write_and_read(distinct_events(events), f"{out}/distinct")
+    staged, quarantine = stage_events(events, app_users)
+    quarantine = _write_and_read(quarantine, f"{out}/quarantine")
+    return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id"), quarantine
+
+
+def stage_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the usage log and return the valid events."""
+    raw = RawTables(spark, root)
+    return write_staged_events(raw.usage_events, raw.app_users, new_work_dir(spark, "stage_events"))[0]
+
+
+def stage_events_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the usage log and return the rejected events, one row per reason."""
+    raw = RawTables(spark, root)
+    return write_staged_events(raw.usage_events, raw.app_users, new_work_dir(spark, "stage_events"))[1]
+
+
+STAGE_EVENTS_QUARANTINE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_type, try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') AS ts FROM usage_events)
+SELECT 'usage_events' AS table_name, event_id AS row_key, 'missing_time' AS reason FROM e WHERE ts IS NULL
+UNION ALL
+SELECT 'usage_events', event_id, 'unknown_event_type' FROM e
+WHERE event_type IS NULL OR event_type NOT IN ('login', 'page_view', 'click', 'export', 'api_call', 'error')
+"""
+
+
+def load_warehouse(raw: RawTables, out: str) -> DataFrame:
+    """Write all five staged tables under ``out`` and account for every raw row.
+
+    Returns table_name, raw_rows, repeated_rows (beyond the first of their key;
+    only payments and events are exported more than once), quarantined_rows and
+    loaded_rows. Raises when a table's counts don't add up.
+    """
+    events, quarantine = write_staged_events(raw.usage_events, raw.app_users, f"{out}/usage_events")
+    staged = {
+        "accounts": _write_and_read(stage_accounts(raw.accounts), f"{out}/accounts"),
+        "app_users": write_staged_users(raw.app_users, f"{out}/app_users")[0],
+        "subscriptions": _write_and_read(stage_subscriptions(raw.subscriptions), f"{out}/subscriptions"),
+        "payments": _write_and_read(stage_payments(raw.payments, raw.subscriptions), f"{out}/payments"),
+        "usage_events": events,
+    }
+    rows = []
+    for name in TABLE_NAMES:
+        stored, repeated, rejected = raw[name].count(), 0, 0
+        if name in ("payments", "usage_events"):
+            repeated = stored - raw[name].select(KEYS[name]).distinct().count()
+        if name == "usage_events":
+            rejected = quarantine.select("row_key").distinct().count()
+        loaded = staged[name].count()
+        if stored != repeated + rejected + loaded:
+            raise RuntimeError(f"{name}: {stored} rows, but {repeated} repeated, {rejected} quarantined, {loaded} loaded")
+        rows.append((name, stored, repeated, rejected, loaded))
+    return raw.spark.createDataFrame(
+        rows,
+        "table_name string, raw_rows bigint, repeated_rows bigint, quarantined_rows bigint, loaded_rows bigint",
+    )
+
+
+def load_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the stored raw tables into a new warehouse folder."""
+    return load_warehouse(RawTables(spark, root), new_work_dir(spark, "warehouse"))
+
+
+LOAD_WAREHOUSE_SQL = """
+WITH bad AS (
+  SELECT DISTINCT event_id FROM usage_events
+  WHERE try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') IS NULL OR event_type IS NULL
+     OR event_type NOT IN ('login', 'page_view', 'click', 'export', 'api_call', 'error')),
+t AS (
+  SELECT 'accounts' AS table_name, count(*) AS raw_rows, 0 AS repeated_rows, 0 AS quarantined_rows FROM accounts
+  UNION ALL SELECT 'app_users', count(*), 0, 0 FROM app_users
+  UNION ALL SELECT 'subscriptions', count(*), 0, 0 FROM subscriptions
+  UNION ALL SELECT 'payments', count(*), count(*) - count(DISTINCT payment_id), 0 FROM payments
+  UNION ALL SELECT 'usage_events', count(*), count(*) - count(DISTINCT event_id), (SELECT count(*) FROM bad) FROM usage_events)
+SELECT *, raw_rows - repeated_rows - quarantined_rows AS loaded_rows FROM t
+"""
 
 
 def quarantine_bad_rows_job(spark: SparkSession, root: str) -> DataFrame:

@@ -459,3 +459,53 @@ def heavy_hitter_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_events_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     return sample_events_by_type(RawTables(spark, root).usage_events)
+
+
+FUNNEL_STEPS = {"login": "logged_in", "page_view": "viewed", "click": "clicked", "export": "exported"}
+
+
+def activation_funnel(app_users: DataFrame, events: DataFrame) -> DataFrame:
+    """Per sign-up month, the users who reached each of FUNNEL_STEPS in order.
+
+    A step is reached at the first event of its type at or after the time of the
+    step before. Each step joins only the distinct times of its own event type,
+    so every event is shuffled at most once and a busy user has at most one row
+    for each second.
+    """
+    users = app_users.select("user_id", isotime.iso_epoch("created_at").alias("signed_up")).where("signed_up IS NOT NULL")
+    reached = ["signed_up"]
+    for event_type, column in FUNNEL_STEPS.items():
+        times = (
+            events.where(F.col("event_type") == event_type)
+            .select("user_id", isotime.iso_epoch("occurred_at").alias("at"))
+            .where("at IS NOT NULL")
+            .distinct()
+        )
+        users = (
+            users.join(times, "user_id", "left")
+            .groupBy("user_id", *reached)
+            .agg(F.min(F.when(F.col("at") >= F.col(reached[-1]), F.col("at"))).alias(column))
+        )
+        reached.append(column)
+    return users.groupBy(isotime.utc_month("signed_up").alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("users"), *[F.count(c).alias(c) for c in FUNNEL_STEPS.values()]
+    )
+
+
+ACTIVATION_FUNNEL_SQL = """
+WITH e AS (SELECT user_id, event_type, try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') AS ts FROM usage_events),
+u AS (SELECT user_id, try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ') AS t0 FROM app_users),
+a AS (SELECT u.user_id, t0, min(ts) AS t1 FROM u LEFT JOIN e ON e.user_id = u.user_id AND event_type = 'login' AND ts >= t0
+      WHERE t0 IS NOT NULL GROUP BY ALL),
+b AS (SELECT a.*, (SELECT min(ts) FROM e WHERE e.user_id = a.user_id AND event_type = 'page_view' AND ts >= t1) AS t2 FROM a),
+c AS (SELECT b.*, (SELECT min(ts) FROM e WHERE e.user_id = b.user_id AND event_type = 'click' AND ts >= t2) AS t3 FROM b),
+d AS (SELECT c.*, (SELECT min(ts) FROM e WHERE e.user_id = c.user_id AND event_type = 'export' AND ts >= t3) AS t4 FROM c)
+SELECT CAST(date_trunc('month', t0) AS DATE) AS signup_month, count(*) AS users, count(t1) AS logged_in,
+       count(t2) AS viewed, count(t3) AS clicked, count(t4) AS exported
+FROM d GROUP BY 1
+"""
+
+
+def activation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return activation_funnel(raw.app_users, raw.usage_events)

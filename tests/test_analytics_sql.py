@@ -15,6 +15,8 @@ CASES = {
     "amount_lognormal_fit": (billing.amount_lognormal_fit_job, billing.AMOUNT_LOGNORMAL_FIT_SQL),
     "payments_outside_subscription": (billing.payments_outside_subscription_job,
                                       billing.PAYMENTS_OUTSIDE_SUBSCRIPTION_SQL),
+    "revenue_movements": (billing.revenue_movements_job, billing.REVENUE_MOVEMENTS_SQL),
+    "payment_recovery": (billing.payment_recovery_job, billing.PAYMENT_RECOVERY_SQL),
     "churn_by_plan": (subscriptions.churn_by_plan_job, subscriptions.CHURN_BY_PLAN_SQL),
     "active_subscriptions_by_month": (subscriptions.active_subscriptions_by_month_job,
                                       subscriptions.ACTIVE_SUBSCRIPTIONS_BY_MONTH_SQL),
@@ -34,6 +36,7 @@ CASES = {
     "user_sessions": (usage.user_sessions_job, usage.USER_SESSIONS_SQL),
     "account_usage_summary": (usage.account_usage_summary_job, usage.ACCOUNT_USAGE_SUMMARY_SQL),
     "account_cohort_retention": (usage.account_cohort_retention_job, usage.ACCOUNT_COHORT_RETENTION_SQL),
+    "activation_funnel": (usage.activation_funnel_job, usage.ACTIVATION_FUNNEL_SQL),
     "account_360": (usage.account_360_job, usage.ACCOUNT_360_SQL),
     "check_referential_integrity": (quality.check_referential_integrity_job,
                                     quality.CHECK_REFERENTIAL_INTEGRITY_SQL),
@@ -50,6 +53,8 @@ CASES = {
     "stage_subscriptions": (staging.stage_subscriptions_job, staging.STAGE_SUBSCRIPTIONS_SQL),
     "stage_payments": (staging.stage_payments_job, staging.STAGE_PAYMENTS_SQL),
     "stage_events": (staging.stage_events_job, staging.STAGE_EVENTS_SQL),
+    "stage_events_quarantine": (staging.stage_events_quarantine_job, staging.STAGE_EVENTS_QUARANTINE_SQL),
+    "load_warehouse": (staging.load_warehouse_job, staging.LOAD_WAREHOUSE_SQL),
     "quarantine_bad_rows": (staging.quarantine_bad_rows_job, staging.QUARANTINE_BAD_ROWS_SQL),
 }
 
