@@ -8,6 +8,9 @@ then checked slot by slot: every value that the item puts into a placeholder
 must have one counterpart in the document, as it has in a copy (the value
 itself) and in a re-parameterised question (a new value each time).
 
+Items with too few windows that say something, such as short questions and rows
+of numbers, are found where a document holds all their words in a row.
+
 The work is in DataFrame functions: one pass over the corpus makes the windows,
 a second reads only the documents that have matched.
 """
@@ -21,10 +24,12 @@ from tenantlab.llm.word_stats import window_hashes
 from tenantlab.session import new_work_dir
 
 WINDOW_WORDS = 8
-# A document must hold so many of an item's windows, at one place.
+# A document must hold so many of an item's telling windows, at one place.
 MIN_SHARE = 0.5
 # Windows with fewer plain words say too little.
 MIN_PLAIN_WORDS = 4
+# So many matches are asked for where only some of an item's windows are telling.
+MIN_MATCHES = 4
 # Benchmark windows are broadcast up to this many rows (24 bytes each), else shuffled.
 MAX_BROADCAST_WINDOWS = 500_000
 
@@ -37,9 +42,14 @@ UNITS = (
 ).split()
 
 
+def _spaced(text: Column) -> Column:
+    """Words of letters and digits with one space between them."""
+    return F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " "))
+
+
 def _plain(text: Column) -> Column:
-    """Words of letters and digits, each after one space."""
-    return F.split(F.btrim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
+    """The words of ``_spaced``."""
+    return F.split(_spaced(text), " ")
 
 
 def _template(text: Column) -> Column:
@@ -63,33 +73,85 @@ def _placeholders(words: Column) -> Column:
     return F.size(F.filter(words, lambda w: w.isin(NUMBER, UNIT, NAME)))
 
 
+def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Documents that hold all words of an item in a row: doc_id, item_id and slots.
+
+    ``items`` has item_id, item_text and slots. Candidates meet by a hash of the
+    item's first words, up to a window; None if there are no items.
+    """
+    spark = docs.sparkSession
+    hashes = lambda text: F.transform(_plain(text), lambda word: F.xxhash64(word)).alias("hashes")
+    runs = (
+        items.select("item_id", "slots", _spaced(F.col("item_text")).alias("run"), hashes(F.col("item_text")))
+        .where("run != ''")
+        .withColumn("width", F.least(F.size("hashes"), F.lit(WINDOW_WORDS)))
+        # Words that a short item doesn't have leave the hash as it is.
+        .withColumn("hash", F.xxhash64(*[F.get("hashes", F.lit(i)) for i in range(WINDOW_WORDS)]))
+        .drop("hashes")
+    )
+    path = new_work_dir(spark, "benchmark-runs")
+    runs.write.parquet(path)
+    runs = spark.read.schema(runs.schema).parquet(path)
+    widths = [r.width for r in runs.select("width").distinct().collect()]
+    if not widths:
+        return None
+    starts = F.flatten(F.array(*[window_hashes(F.col("hashes"), width) for width in widths]))
+    wanted = runs.select("hash").distinct()
+    small = wanted.count() <= MAX_BROADCAST_WINDOWS
+    found = (
+        docs.select("doc_id", hashes(F.col("text")))
+        .select("doc_id", F.explode(F.array_distinct(starts)).alias("hash"))
+        .join(F.broadcast(wanted) if small else wanted, "hash")
+        .distinct()
+    )
+    around = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
+    return (
+        docs.select("doc_id", around(_spaced(F.col("text"))).alias("words"))
+        .join(found, "doc_id")
+        .join(runs, "hash")
+        .where(F.contains("words", around(F.col("run"))))
+        .select("doc_id", "item_id", "slots")
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents of ``docs`` (doc_id, text) that hold an item of ``benchmark`` (item_id, text).
 
-    Returns one row for each pair: doc_id, item_id, share (of the item's
-    windows), slots (values the item puts into placeholders) and changed (those
-    that the document replaces). Null texts and items of under eight words match
-    nothing; repeated rows give a pair once; rows without an id are ignored.
+    Returns one row for each pair: doc_id, item_id, share (of the item's windows
+    that are telling), slots (values the item puts into placeholders) and changed
+    (those that the document replaces). An item with few telling windows, or none,
+    is found by all its words in a row, so one of a single word is found wherever
+    that word is. Null texts and texts without words match nothing; repeated rows
+    give a pair once; rows without an id are ignored.
     """
     spark = docs.sparkSession
     # Lower-cased too, since a copy in other letters shows no names.
     texts = benchmark.where("item_id is not null").select("item_id", "text")
+    last = F.size("item_template") - WINDOW_WORDS
+    telling = F.filter(
+        F.sequence(F.lit(0), last),
+        lambda i: WINDOW_WORDS - _placeholders(F.slice("item_template", i + 1, WINDOW_WORDS)) >= MIN_PLAIN_WORDS,
+    )
     items = (
         texts.union(texts.withColumn("text", F.lower("text")))
+        .where("text is not null")
         .distinct()
         .select("item_id", F.col("text").alias("item_text"), F.xxhash64("item_id", "text").alias("form"))
         .withColumn("item_template", _template(F.col("item_text")))
-        .withColumn("item_windows", F.size("item_template") - WINDOW_WORDS + 1)
-        .where("item_windows > 0")
-    )
-    telling = F.transform(
-        F.sequence(F.lit(0), F.col("item_windows") - 1),
-        lambda i: WINDOW_WORDS - _placeholders(F.slice("item_template", i + 1, WINDOW_WORDS)) >= MIN_PLAIN_WORDS,
+        .withColumn("telling", F.when(last >= 0, telling).otherwise(F.array().cast("array<int>")))
+        .withColumn("item_windows", F.size("telling"))
+        .withColumn(
+            "needed",
+            F.least(
+                min_share * F.greatest(last + 1, F.lit(1)),
+                F.greatest(min_share * F.col("item_windows"), F.lit(float(MIN_MATCHES))),
+            ),
+        )
     )
     wanted = (
         _windows(items.withColumnRenamed("item_text", "text"), "form")
-        .join(items.select("form", telling.alias("telling")), "form")
-        .where(F.get("telling", F.col("at")))
+        .join(items.select("form", "telling"), "form")
+        .where(F.array_contains("telling", F.col("at")))
         .select("hash", "form", F.col("at").alias("item_at"))
     )
     path = new_work_dir(spark, "benchmark-windows")
@@ -106,7 +168,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     places.write.parquet(path)
     places = spark.read.schema(places.schema).parquet(path)
 
-    likely = places.join(items, "form").where(F.col("matched") >= min_share * F.col("item_windows"))
+    likely = places.join(items, "form").where(F.col("matched") >= F.col("needed"))
     item_words, words = _plain(F.col("item_text")), _plain(F.col("text"))
     pairs = F.transform(
         F.filter(
@@ -118,19 +180,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
             F.get("item_words", i).alias("item_value"), F.get("words", i + F.col("shift")).alias("value")
         ),
     )
-    return (
+    found = (
         docs.select("doc_id", "text")
         .join(likely, "doc_id")
         .select("*", words.alias("words"), item_words.alias("item_words"), _template(F.col("text")).alias("template"))
         .withColumn("pairs", F.array_distinct(pairs))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_value"))))
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.max(F.col("matched") / F.col("item_windows")).alias("share"),
-            F.max(F.size("pairs")).alias("slots"),
-            F.min(F.size(F.filter("pairs", lambda p: p["item_value"] != p["value"]))).alias("changed"),
+        .select(
+            "doc_id",
+            "item_id",
+            (F.col("matched") / F.col("item_windows")).alias("share"),
+            F.size("pairs").alias("slots"),
+            F.size(F.filter("pairs", lambda p: p["item_value"] != p["value"])).alias("changed"),
         )
     )
+    # The first word may be a name in one text only, which costs a window.
+    few = items.where(F.col("item_windows") - 1 < F.col("needed")).withColumn("item_words", item_words)
+    values = F.filter("item_words", lambda _, i: F.get("item_template", i).isin(NUMBER, UNIT, NAME))
+    copies = _whole_copies(
+        docs.where("doc_id is not null"), few.withColumn("slots", F.size(F.array_distinct(values)))
+    )
+    if copies is not None:
+        whole = copies.select("doc_id", "item_id", F.lit(1.0).alias("share"), "slots", F.lit(0).alias("changed"))
+        found = found.union(whole)
+    return found.groupBy("doc_id", "item_id").agg(
+        F.max("share").alias("share"), F.max("slots").alias("slots"), F.min("changed").alias("changed")
+    )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

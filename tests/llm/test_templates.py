@@ -37,3 +37,21 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5, 6, 8, 9]
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_copies_of_short_items_and_of_items_full_of_numbers(spark):
+    numbers = "Find the sum of 12, 15, 18, 21, 24, 27, 30 and 33"
+    capital = "What is the capital of Australia?"
+    docs = [
+        (1, f"{OTHER}. {numbers}. {OTHER}"),
+        (2, f"{OTHER}, What is the capital of Australia? {OTHER}"),
+        (3, f"{OTHER}. Find the sum of 12, 15, 18, 21, 24, 27, 30 and 34"),
+        (4, f"{OTHER}. What is the capital of Australian wine?"),
+        (5, None),
+        (6, "who wrote hamlet"),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = [(1, numbers), (2, capital), (3, "?!"), (4, None), (5, "Who wrote Hamlet?")]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.share, r.changed) for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1): (1, 0), (2, 2): (1, 0), (6, 5): (1, 0)}
