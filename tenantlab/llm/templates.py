@@ -1,8 +1,8 @@
 """Benchmark questions in a corpus, found even with other numbers and names.
 
 Texts are reduced to templates: numbers, units after numbers and names inside a
-sentence become typed placeholders, everything else lower-case words without
-punctuation. Windows of template words are hashed and joined with those of the
+sentence become typed placeholders, one for each run of the same type, everything
+else lower-case words without punctuation. Windows of template words are hashed and joined with those of the
 benchmark. A document that shares enough of an item's windows at one place is
 then checked slot by slot: every value that the item puts into a placeholder
 must have one counterpart in the document, as it has in a copy (the value
@@ -30,6 +30,8 @@ MIN_SHARE = 0.5
 MIN_PLAIN_WORDS = 4
 # So many matches are asked for where only some of an item's windows are telling.
 MIN_MATCHES = 4
+# Matches count together while the words before them differ by up to so many.
+MAX_DRIFT = 8
 # Benchmark windows are broadcast up to this many rows (24 bytes each), else shuffled.
 MAX_BROADCAST_WINDOWS = 500_000
 
@@ -52,12 +54,42 @@ def _plain(text: Column) -> Column:
     return F.split(_spaced(text), " ")
 
 
-def _template(text: Column) -> Column:
-    """The words of ``_plain`` with placeholders, one for one."""
+def _marked(text: Column) -> Column:
+    """The words of ``_spaced`` with placeholders, one for one."""
     named = F.regexp_replace(text, "(?<=[\\p{Ll}\\p{N},;] )\\p{Lu}\\p{Ll}+", NAME)
     counted = F.regexp_replace(named, "\\p{N}+", NUMBER)
     measured = F.regexp_replace(counted, f"(?<={NUMBER}[ -]?)(?i:{'|'.join(UNITS)})(?![\\p{{L}}\\p{{N}}])", UNIT)
-    return _plain(measured)
+    return _spaced(measured)
+
+
+def _template(text: Column) -> Column:
+    """The words of ``_marked``, of each run of equal placeholders only one."""
+    run = f"(?<!\\S)([{NUMBER}{UNIT}{NAME}])(?: \\1(?!\\S))+"
+    return F.split(F.regexp_replace(_marked(text), run, "$1"), " ")
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, not for each element that a lambda visits."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _slots(text: Column) -> Column:
+    """Each ``word`` of the template with the plain words it stands for (``values``)."""
+
+    def cut(both: Column) -> Column:
+        words, marks = both["words"], both["marks"]
+        mark = lambda i: F.get(marks, i)
+        goes_on = lambda i: mark(i).isin(NUMBER, UNIT, NAME) & mark(i).eqNullSafe(mark(i - 1))
+        starts = F.filter(F.sequence(F.lit(0), F.size(marks) - 1), lambda i: ~goes_on(i))
+
+        def slots(starts: Column) -> Column:
+            end = lambda k: F.coalesce(F.get(starts, k + 1), F.size(words))
+            slot = lambda i, k: F.struct(mark(i).alias("word"), F.slice(words, i + 1, end(k) - i).alias("values"))
+            return F.transform(starts, slot)
+
+        return _let(starts, slots)
+
+    return _let(F.struct(_plain(text).alias("words"), F.split(_marked(text), " ").alias("marks")), cut)
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
@@ -137,7 +169,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         .where("text is not null")
         .distinct()
         .select("item_id", F.col("text").alias("item_text"), F.xxhash64("item_id", "text").alias("form"))
-        .withColumn("item_template", _template(F.col("item_text")))
+        .withColumn("item_slots", _slots(F.col("item_text")))
+    )
+    path = new_work_dir(spark, "benchmark-items")
+    items.write.parquet(path)
+    items = (
+        spark.read.schema(items.schema)
+        .parquet(path)
+        .withColumn("item_template", F.col("item_slots.word"))
         .withColumn("telling", F.when(last >= 0, telling).otherwise(F.array().cast("array<int>")))
         .withColumn("item_windows", F.size("telling"))
         .withColumn(
@@ -150,41 +189,70 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     )
     wanted = (
         _windows(items.withColumnRenamed("item_text", "text"), "form")
-        .join(items.select("form", "telling"), "form")
+        .join(items.select("form", "telling", "needed"), "form")
         .where(F.array_contains("telling", F.col("at")))
-        .select("hash", "form", F.col("at").alias("item_at"))
+        .select("hash", "form", F.col("at").alias("item_at"), "needed")
     )
     path = new_work_dir(spark, "benchmark-windows")
     wanted.write.parquet(path)
     wanted = spark.read.schema(wanted.schema).parquet(path)
     small = wanted.count() <= MAX_BROADCAST_WINDOWS
     path = new_work_dir(spark, "benchmark-matches")
+    # Each shift alone, and in two ranges, so that one of them holds any shifts within the drift.
+    shift = F.col("at") - F.col("item_at")
+    part = F.floor(shift / MAX_DRIFT)
+    ranges = [(0, shift), (1, part), (1, part - 1)]
+    ranges = F.array(*[F.struct(F.lit(wide).alias("wide"), at.cast("long").alias("at")) for wide, at in ranges])
     places = (
         _windows(docs.where("doc_id is not null"), "doc_id")
         .join(F.broadcast(wanted) if small else wanted, "hash")
-        .groupBy("doc_id", "form", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.countDistinct("item_at").alias("matched"))
+        .select(
+            *["doc_id", "form", "needed"],
+            F.struct("item_at", shift.alias("shift")).alias("match"),
+            F.explode(ranges).alias("range"),
+        )
+        .groupBy("doc_id", "form", "needed", "range")
+        .agg(F.collect_set("match").alias("matches"))
+        .withColumn("matched", F.size(F.array_distinct("matches.item_at")))
+        .where("matched >= needed")
+        .drop("needed", "range")
     )
     places.write.parquet(path)
     places = spark.read.schema(places.schema).parquet(path)
 
-    likely = places.join(items, "form").where(F.col("matched") >= F.col("needed"))
-    item_words, words = _plain(F.col("item_text")), _plain(F.col("text"))
-    pairs = F.transform(
-        F.filter(
-            F.sequence(F.lit(0), F.size("item_template") - 1),
-            lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME)
-            & (F.get("item_template", i) == F.get("template", i + F.col("shift"))),
-        ),
-        lambda i: F.struct(
-            F.get("item_words", i).alias("item_value"), F.get("words", i + F.col("shift")).alias("value")
+    # A slot of the item lies in the document where the match around it says, or the nearest one.
+    away = lambda m, i: F.abs(2 * (m["item_at"] - i) + WINDOW_WORDS - 1)
+    nearest = lambda i: F.array_min(F.transform("matches", lambda m: F.struct(away(m, i), m["shift"].alias("shift"))))
+    place = lambda i: i + nearest(i)["shift"]
+    filled = lambda slots: F.filter(
+        F.transform(
+            F.filter(
+                F.transform("item_slots", lambda s, i: F.struct(s.alias("item"), i.alias("i"))),
+                lambda s: s["item"]["word"].isin(NUMBER, UNIT, NAME),
+            ),
+            lambda s: F.struct(s["item"].alias("item"), s["i"].alias("i"), F.get(slots, place(s["i"])).alias("own")),
         ),
+        lambda s: s["item"]["word"] == s["own"]["word"],
     )
+
+    def inside(s: Column) -> Column:
+        """The values at the item's ends without those of the text around it."""
+        own, size = s["own"]["values"], F.size(s["item"]["values"])
+        return (
+            F.when(s["i"] == 0, F.slice(own, F.greatest(F.size(own) - size, F.lit(0)) + 1, size))
+            .when(s["i"] == F.size("item_slots") - 1, F.slice(own, F.lit(1), size))
+            .otherwise(own)
+        )
+
+    def pairs(value) -> Column:
+        pair = lambda s: F.struct(s["item"]["values"].alias("item_value"), value(s).alias("value"))
+        return F.array_distinct(F.transform("filled", pair))
+
     found = (
         docs.select("doc_id", "text")
-        .join(likely, "doc_id")
-        .select("*", words.alias("words"), item_words.alias("item_words"), _template(F.col("text")).alias("template"))
-        .withColumn("pairs", F.array_distinct(pairs))
+        .join(places.join(items, "form"), "doc_id")
+        .withColumn("filled", _let(_slots(F.col("text")), filled))
+        .withColumn("pairs", F.explode(F.array(pairs(inside), pairs(lambda s: s["own"]["values"]))))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_value"))))
         .select(
             "doc_id",
@@ -195,8 +263,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
         )
     )
     # The first word may be a name in one text only, which costs a window.
-    few = items.where(F.col("item_windows") - 1 < F.col("needed")).withColumn("item_words", item_words)
-    values = F.filter("item_words", lambda _, i: F.get("item_template", i).isin(NUMBER, UNIT, NAME))
+    few = items.where(F.col("item_windows") - 1 < F.col("needed"))
+    values = F.filter("item_slots", lambda s: s["word"].isin(NUMBER, UNIT, NAME))["values"]
     copies = _whole_copies(
         docs.where("doc_id is not null"), few.withColumn("slots", F.size(F.array_distinct(values)))
     )

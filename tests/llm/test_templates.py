@@ -55,3 +55,19 @@ def test_copies_of_short_items_and_of_items_full_of_numbers(spark):
     items = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id): (r.share, r.changed) for r in find_leaks(docs, items).collect()}
     assert got == {(1, 1): (1, 0), (2, 2): (1, 0), (6, 5): (1, 0)}
+
+
+def test_leaks_with_values_of_other_lengths_and_added_words(spark):
+    longer = QUESTION.replace("Anna", "Mary Ann").replace("120 km", "1,200 km").replace("3 hours", "2.5 hours")
+    docs = [
+        (1, f"{OTHER}. {longer}"),
+        (2, f"{OTHER}. {QUESTION.replace('second station', 'second railway station')}"),
+        (3, QUESTION.replace("Anna meets", "Mary Ann meets")),
+        (4, f"{OTHER} 5 7. {QUESTION} 8 {OTHER}"),
+    ]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = [(1, QUESTION), (2, f"7 birds and Anna sat on the old fence while {OTHER} and then there were 7")]
+    docs = docs.union(spark.createDataFrame([(5, f"Number 12 {items[1][1]} 9 times")], docs.schema))
+    items = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.changed for r in find_leaks(docs, items).collect()}
+    assert got == {(1, 1): 3, (2, 1): 0, (4, 1): 0, (5, 2): 0}
