@@ -35,14 +35,19 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-HIDDEN = "script|style|noscript|template|head|title|textarea|select|option|button|svg|math|iframe|object|canvas"
-INVISIBLE = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s>/])[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Comments and elements without text of the page; PLAIN ones reach to its end if they aren't closed.
+PLAIN = frozenset(["!--", "script", "style", "textarea", "title"])
+HIDDEN = PLAIN | frozenset("noscript template select button svg math iframe object canvas".split())
+HIDDEN_START = re.compile(rf"<(?:(!--)|({'|'.join(sorted(HIDDEN - {'!--'}))})(?=[\s>/])[^>]*>)", re.I)
+HIDDEN_END = {name: re.compile("-->" if name == "!--" else rf"</{name}\s*>", re.I) for name in HIDDEN}
 TAG = re.compile(r"""(<[a-zA-Z/!?](?:[^>"']|"[^"]*"|'[^']*')*+>|<[a-zA-Z/!?][^>]*(?:>|\Z))""")
 NAME = re.compile(r"</?\s*([a-zA-Z][a-zA-Z0-9]*)")
 INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike
     strong sub sup time tt u var wbr""".split()
 )
+# The end tag of an option may be left out: it ends before any tag that isn't inline.
+OPTION = re.compile(rf"<option(?=[\s>/])[^>]*>[^<]*(?:</?(?:{'|'.join(sorted(INLINE))})(?=[\s>/])[^>]*>[^<]*)*", re.I)
 ARTICLE = frozenset(["article", "main"])
 ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
 # Words in a class, id or role that name a part which isn't the article.
@@ -55,6 +60,21 @@ PARTS = re.compile(
 )
 
 
+def visible(html: str) -> str:
+    """``html`` with a space for each hidden element; unclosed ones that aren't PLAIN keep their content."""
+    kept, at, start, endless = [], 0, 0, set()
+    while found := HIDDEN_START.search(html, start):
+        name = (found[1] or found[2]).lower()
+        start = found.end()
+        end = None if name in endless else HIDDEN_END[name].search(html, start)
+        if end or name in PLAIN:
+            kept.append(html[at : found.start()])
+            at = start = end.end() if end else len(html)
+        else:
+            endless.add(name)
+    return OPTION.sub(" ", " ".join([*kept, html[at:]]))
+
+
 def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     """The text blocks of a page: text, characters inside links, inside an article."""
     text: list[str] = []
@@ -71,7 +91,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
             yield found, linked, in_article > 0
         linked = 0
 
-    for i, part in enumerate(TAG.split(INVISIBLE.sub(" ", html))):
+    for i, part in enumerate(TAG.split(visible(html))):
         if not i % 2:
             if part and not skipped:
                 text.append(part)

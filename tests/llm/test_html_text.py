@@ -24,6 +24,11 @@ LIST = "Tables chairs lamps carpets shelves curtains mirrors cushions blankets c
         (f"<p>{LONG}</p><p><a href='/a'>{LONG}</a></p><form>{LONG}</form><aside>{LONG}</aside>", LONG),
         (f"<header>{LONG}</header><main><header><h1>Title</h1></header><p>{LONG}</p></main>", f"Title\n\n{LONG}"),
         (f"<article><p>{LONG}</p><p>cut &am", f"{LONG}\n\ncut &am"),
+        (f"<html><head><title>T</title><meta charset=utf-8><body><p>{LONG}</p>", LONG),
+        (f"<head><title>T</title><style>p {{}}</style><p>{LONG}</p>", LONG),
+        (f"<p>{LONG}</p><datalist><option>A<option value=b><b>B</b> c</datalist><p>{LONG}</p>", f"{LONG}\n\n{LONG}"),
+        (f"<p>{LONG}</p><select><option>{LONG}</select><svg><p>{LONG}</p>", f"{LONG}\n\n{LONG}"),
+        (f"<p>{LONG}</p><script>var x = 1; <p>{LONG}</p>", LONG),
         (f"<p class='lead'>{LONG}</p><p id=shadow>{LONG}</p", f"{LONG}\n\n{LONG}"),
     ],
 )
