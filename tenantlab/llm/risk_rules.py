@@ -2,21 +2,24 @@
 
 Each rule rejects a document when a measure (symbols, repeated words, repeated
 lines, capitals) exceeds a cutoff. Labelled good documents decide how strict the
-cutoffs may be, for each stratum and measure:
+cutoffs may be, for each stratum:
 
-1. one half of them proposes cutoffs, at quantiles of the measure;
-2. the other half tests each: how many good documents would it reject?
-3. a cutoff passes when so few rejections are too unlikely under a true rate of
+1. one half of them proposes sets of cutoffs, one for each measure, at quantiles;
+2. the other half tests each set: how many good documents would it reject?
+3. a set passes when so few rejections are too unlikely under a true rate of
    ``max_false_rejection``, by the exact binomial distribution, at a level that
    is divided by the number of tests;
-4. the strictest cutoff that passes is taken; where none does, the rule is off.
+4. the strictest set that passes is taken; where none does, the rules are off.
 
-So with probability ``1 - error`` no rule rejects more than its share of the good
-documents of any stratum. All work is in DataFrame functions.
+So with probability ``1 - error`` the rules together reject no more than that
+share of the good documents of any stratum. All work is in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +62,6 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(total)
 
 
-def _measures(stats: DataFrame) -> DataFrame:
-    """One row for each document and measure."""
-    values = F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value")) for m, v in _values().items()])
-    return stats.select("doc_id", "stratum", F.inline(values))
-
-
 def fit_cutoffs(
     stats: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR
 ) -> DataFrame:
@@ -74,28 +71,39 @@ def fit_cutoffs(
     A stratum without enough good documents gets no rows.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    known = _measures(stats.join(good, "doc_id")).withColumn("tests", F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
+    known = stats.join(good, "doc_id").select(
+        "stratum",
+        F.struct(*[v.alias(m) for m, v in _values().items()]).alias("values"),
+        (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("tests"),
+    )
     shares = F.array(*[F.lit(1 - t) for t in TAILS])
+    quantiles = [F.percentile_approx(F.col("values")[m], shares, 10_000).alias(m) for m in MEASURES]
+    sets = F.array(*[F.struct(*[F.get(m, F.lit(i)).alias(m) for m in MEASURES]) for i in range(len(TAILS))])
     proposed = (
         known.where("not tests")
-        .groupBy("stratum", "measure")
-        .agg(F.array_sort(F.array_distinct(F.percentile_approx("value", shares, 10_000))).alias("cutoffs"))
+        .groupBy("stratum")
+        .agg(*quantiles)
+        .select("stratum", F.array_distinct(sets).alias("cutoffs"))
     )
-    # A document counts against the cutoffs below its value, which are the first ``above`` ones.
+
+    def rejects(cutoffs: Column) -> Column:
+        return reduce(or_, [F.col("values")[m] > cutoffs[m] for m in MEASURES])
+
+    # No cutoff of a set is under that of the set before, so the first ``above`` sets reject a document.
     counted = (
         known.where("tests")
-        .join(proposed, ["stratum", "measure"])
-        .groupBy("stratum", "measure", F.size(F.filter("cutoffs", lambda c: F.col("value") > c)).alias("above"))
+        .join(proposed, "stratum")
+        .groupBy("stratum", F.size(F.filter("cutoffs", rejects)).alias("above"))
         .agg(F.count("*").alias("documents"), F.first("cutoffs").alias("cutoffs"))
     )
     tested = (
-        counted.groupBy("stratum", "measure")
+        counted.groupBy("stratum")
         .agg(
             F.sum("documents").alias("n"),
             F.collect_list(F.struct("above", "documents")).alias("bins"),
             F.first("cutoffs").alias("cutoffs"),
         )
-        .select("stratum", "measure", "n", "bins", F.posexplode("cutoffs").alias("at", "cutoff"))
+        .select("stratum", "n", "bins", F.posexplode("cutoffs").alias("at", "cutoffs"))
         .withColumn(
             "rejected",
             F.aggregate(
@@ -107,12 +115,14 @@ def fit_cutoffs(
     )
     tests = tested.agg(F.count("*").alias("tests"))
     level = F.lit(error) / F.col("tests")
-    chance = binomial_tail(F.col("rejected"), F.col("n"), max_false_rejection / len(MEASURES))
+    chance = binomial_tail(F.col("rejected"), F.col("n"), max_false_rejection)
+    named = [F.struct(F.lit(m).alias("measure"), F.col("cutoffs")[m].alias("cutoff")) for m in MEASURES]
     return (
         tested.join(F.broadcast(tests), F.lit(True))
         .where(chance <= level)
-        .groupBy("stratum", "measure")
-        .agg(F.min("cutoff").alias("cutoff"))
+        .groupBy("stratum")
+        .agg(F.min_by("cutoffs", "at").alias("cutoffs"))
+        .select("stratum", F.inline(F.array(*named)))
     )
 
 

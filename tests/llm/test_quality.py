@@ -74,6 +74,14 @@ def test_cutoffs_reject_poor_documents_and_few_good_ones(spark):
     assert sum(i not in kept for i in good) < 0.05 * len(good)
 
 
+def test_cutoffs_of_small_languages(spark):
+    rows = list(made_up_documents(1200))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, quality int")
+    kept = {r.doc_id for r in risk_rules.apply_rules(docs, labels).where("kept").collect()}
+    assert not [i for i, _, _, good in rows if not good and i in kept]
+
+
 def test_classifier_on_held_out_documents(spark):
     rows = list(made_up_documents(1500)) + [(5000, None, None, 1), (5001, "", None, 1)]
     docs = spark.createDataFrame([(*r[:3], 0.0) for r in rows], "doc_id long, text string, lang string, score double")
