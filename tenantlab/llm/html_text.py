@@ -49,13 +49,15 @@ INLINE = frozenset(
 # The end tag of an option may be left out: it ends before any tag that isn't inline.
 OPTION = re.compile(rf"<option(?=[\s>/])[^>]*>[^<]*(?:</?(?:{'|'.join(sorted(INLINE))})(?=[\s>/])[^>]*>[^<]*)*", re.I)
 ARTICLE = frozenset(["article", "main"])
+ARTICLE_START = re.compile(r"<(?:article|main)(?=[\s>/])", re.I)
 ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
-# Words in a class, id or role that name a part which isn't the article.
+# Whole names in a class, id or role of a part which isn't the article.
 PARTS = re.compile(
-    r"""\s(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|
+    r"""\s(?:class|id|role|aria-label)\s*=\s*(?:["'](?:[^"'>]*\s)?|(?=[^"'\s]))
+    (?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|
     menu\w*|breadcrumbs?|sidebar|side-bar|widget\w*|complementary|footer|contentinfo|masthead|site-header|page-header|
     cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|comments?|commentlist|
-    disqus\w*|respond|replies|share|sharing|social|related|recommended|pagination|pager|toolbar)(?![a-z])""",
+    disqus\w*|respond|replies|share|sharing|social|related|recommended|pagination|pager|toolbar)(?=["'\s>/])""",
     re.I | re.X,
 )
 
@@ -75,11 +77,31 @@ def visible(html: str) -> str:
     return OPTION.sub(" ", " ".join([*kept, html[at:]]))
 
 
+def large_parts(parts: list[str]) -> set[int]:
+    """Places in ``parts`` (texts and tags in turn) of the tags whose elements hold most of the text."""
+    total, opened, sizes = 0, {}, {}
+    for i, part in enumerate(parts):
+        if not i % 2:
+            total += len(part.strip())
+        elif name := NAME.match(part):
+            same = opened.setdefault(name[1].lower(), [])
+            if part[1] != "/":
+                same.append((i, total))
+            elif same:
+                start, before = same.pop()
+                sizes[start] = total - before
+    sizes |= {start: total - before for same in opened.values() for start, before in same}
+    return {start for start, size in sizes.items() if 2 * size > total}
+
+
 def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     """The text blocks of a page: text, characters inside links, inside an article."""
     text: list[str] = []
     linked, in_link, in_article, line_breaks = 0, False, 0, 0
     skipped, depth = "", 0
+    parts = TAG.split(visible(html))
+    # Where no element is marked as the article, a named part may be what holds it.
+    large = set() if any(map(ARTICLE_START.match, parts[1::2])) else large_parts(parts)
 
     def close() -> Iterator[tuple[str, int, bool]]:
         nonlocal linked, line_breaks
@@ -91,7 +113,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
             yield found, linked, in_article > 0
         linked = 0
 
-    for i, part in enumerate(TAG.split(visible(html))):
+    for i, part in enumerate(parts):
         if not i % 2:
             if part and not skipped:
                 text.append(part)
@@ -124,7 +146,8 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
             if name in ARTICLE:
                 in_article = max(0, in_article + (-1 if ends else 1))
         if name and not ends and name not in ("body", "html", "br", "img", "hr", "input", "meta", "link"):
-            if name in ASIDE or name == "header" and not in_article or name not in ARTICLE and PARTS.search(part):
+            named = name not in ARTICLE and i not in large and PARTS.search(part)
+            if name in ASIDE or name == "header" and not in_article or named:
                 yield from close()
                 skipped, depth = name, 1
     yield from close()

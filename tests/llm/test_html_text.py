@@ -29,6 +29,10 @@ LIST = "Tables chairs lamps carpets shelves curtains mirrors cushions blankets c
         (f"<p>{LONG}</p><datalist><option>A<option value=b><b>B</b> c</datalist><p>{LONG}</p>", f"{LONG}\n\n{LONG}"),
         (f"<p>{LONG}</p><select><option>{LONG}</select><svg><p>{LONG}</p>", f"{LONG}\n\n{LONG}"),
         (f"<p>{LONG}</p><script>var x = 1; <p>{LONG}</p>", LONG),
+        (f'<div class="layout has-sidebar"><p>{LONG}</p><div class="box sidebar">{LONG}</div></div>', LONG),
+        (f"<div class=no-sidebar><p>{LONG}</p><div id=sidebar>{LONG}</div></div>", LONG),
+        (f'<article><p>a</p><section id="related-work"><p>{LONG}</p></section></article>', f"a\n\n{LONG}"),
+        (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><div class="ads">{LONG}</div>', f"{LONG}\n\n{LONG}"),
         (f"<p class='lead'>{LONG}</p><p id=shadow>{LONG}</p", f"{LONG}\n\n{LONG}"),
     ],
 )
