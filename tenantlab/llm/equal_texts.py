@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tenantlab.session import new_work_dir
 
-FIRST_BYTES = 16
+FIRST_BYTES = 128
 WIDENING = 8
+# Numbers of 64 bits in the table that tells which texts can't have a copy.
+SIEVE_WORDS = 1 << 18
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -34,6 +36,20 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _without_lone_texts(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rows`` with a null ``rest`` where no other text can have the same bytes so far.
+
+    Such texts needn't be shuffled. A bit for each hash of the shared bytes tells
+    them apart; a bit set by chance costs time only. The bits are at most
+    SIEVE_WORDS rows, whatever the number of texts.
+    """
+    place = F.xxhash64("part", "digit")
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(SIEVE_WORDS)), F.expr("shiftleft(1L, cast(xxhash64(part, digit) & 63 as int))")
+    sieve = shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    maybe = F.col("bits").bitwiseAND(bit) != 0
+    return rows.withColumn("word", word).join(F.broadcast(sieve), "word", "left").withColumn("rest", F.when(maybe, F.col("rest")))
+
+
 def _split(rows: DataFrame, width: int, row_number: Column) -> DataFrame:
     """Split the groups of ``rows`` (row, own, part, rest) by the next ``width`` bytes.
 
@@ -41,12 +57,13 @@ def _split(rows: DataFrame, width: int, row_number: Column) -> DataFrame:
     in it; ``rest`` what is left to compare, or null where nothing is.
 
     Counting combines copies before the shuffle, so a group of any size arrives as
-    a few rows. The groups then go back to the texts by a join, which Spark turns
+    a few rows. The groups then go back to their texts by a join, which Spark turns
     into a broadcast where they are few and splits where one of them is large.
     """
     rows = rows.withColumn("digit", F.substring("rest", 1, width))
     shared = rows.groupBy("part", "digit").count().where("count > 1")
     shared = _stored(shared.select("part", "digit", F.monotonically_increasing_id().alias("next")), "groups")
+    rows = _without_lone_texts(rows, shared)
     goes_on = F.col("next").isNotNull() & (F.octet_length("digit") == width)
     return _stored(
         rows.join(shared, ["part", "digit"], "left").select(
