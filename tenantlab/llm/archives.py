@@ -25,6 +25,8 @@ from tenantlab.session import new_work_dir
 
 VERSION = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
+# What separates two records for a reader.
+BORDER = RECORD_END + VERSION
 SEGMENT_BYTES = 1 << 14
 CHUNK_BYTES = 1 << 13
 # Shorter payloads are always stored in full.
@@ -33,11 +35,11 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
 def chunked(payload: bytes) -> bytes:
-    """Frame a payload in HTTP chunks, none of which holds the start of a WARC record.
+    """Frame a payload in HTTP chunks, none of which holds the name of the WARC version.
 
-    So a reader can cut an archive at its version lines.
+    So a reader can cut an archive at its version lines, whatever follows a chunk.
     """
-    mark = VERSION.encode()
+    mark = VERSION.strip().encode()
     cuts = {*range(0, len(payload), CHUNK_BYTES), len(payload)}
     cuts |= {m.start() + len(mark) // 2 for m in re.finditer(re.escape(mark), payload)}
     ordered = sorted(cuts)
@@ -184,7 +186,7 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in SEGMENTS.split(", ")])
 
-    lines = spark.read.option("lineSep", VERSION).text(path).where("value != ''")
+    lines = spark.read.option("lineSep", BORDER).text(path).where("value != ''")
     return lines.select(F.col("value").cast("binary")).mapInArrow(parse, SEGMENTS)
 
 

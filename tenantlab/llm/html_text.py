@@ -5,14 +5,15 @@ alone: link density, stop-word density and length mark it as text or as
 boilerplate, or leave it open when it is too short to tell. In the second pass
 an open block takes the label of its nearest decided neighbours. Parts that the
 markup itself names as something else (menus, forms, comments, adverts) are no
-blocks at all, and inside a page's article element only links speak against a
-block.
+blocks at all. A page's article element speaks for the blocks inside it: they go
+only when they are mostly links, or open with boilerplate on both sides.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -51,15 +52,43 @@ OPTION = re.compile(rf"<option(?=[\s>/])[^>]*>[^<]*(?:</?(?:{'|'.join(sorted(INL
 ARTICLE = frozenset(["article", "main"])
 ARTICLE_START = re.compile(r"<(?:article|main)(?=[\s>/])", re.I)
 ASIDE = frozenset(["nav", "footer", "aside", "form", "menu", "dialog"])
-# Whole names in a class, id or role of a part which isn't the article.
-PARTS = re.compile(
-    r"""\s(?:class|id|role|aria-label)\s*=\s*(?:["'](?:[^"'>]*\s)?|(?=[^"'\s]))
-    (?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|
-    menu\w*|breadcrumbs?|sidebar|side-bar|widget\w*|complementary|footer|contentinfo|masthead|site-header|page-header|
-    cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|comments?|commentlist|
-    disqus\w*|respond|replies|share|sharing|social|related|recommended|pagination|pager|toolbar)(?=["'\s>/])""",
-    re.I | re.X,
+LABEL = re.compile(
+    r"""\s(?:class|id|role|aria-label)\s*=\s*(?:"([^">]*)"|'([^'>]*)'|([^"'\s>]+))""",
+    re.I,
 )
+# Words for parts which aren't the article, at the start or the end of a class name, id or role.
+PART_WORD = re.compile(
+    r"""ads?|advert\w*|sponsor\w*|promos?|promotions?|banners?|nav|navbar|navigation|menus?|menubar|breadcrumbs?|
+    sidebar|widgets?|complementary|footer|contentinfo|masthead|cookies?|consent|notices?|alerts?|popups?|modal|
+    newsletters?|subscribe|subscription|signup|login|search|comments?|commentlist|disqus\w*|respond|replies|share|
+    sharing|social|recommended|recommendations|pagination|pager|toolbar""",
+    re.X,
+)
+# Other names of such parts, which mean something else when a word is missing.
+PART_NAMES = frozenset(["related", "side-bar", "site-header", "page-header"])
+LISTED = frozenset("articles content items links news pages posts products stories topics".split())
+COMMENT = frozenset(["comment", "comments", "reply", "replies"])
+# "has-sidebar" tells something about a part beside this one.
+ABOUT_OTHERS = frozenset(["has", "is", "no", "with", "without"])
+
+
+@lru_cache(maxsize=4096)
+def names_other_part(label: str) -> bool:
+    """Whether a class attribute, id or role names a part which isn't the article."""
+    for name in label.lower().split():
+        words = re.split("[-_]+", name.strip("-_"))
+        if words[0] in ABOUT_OTHERS:
+            continue
+        if PART_WORD.fullmatch(words[0]) or PART_WORD.fullmatch(words[-1]) or name in PART_NAMES:
+            return True
+        if "related" in words and LISTED & set(words):
+            return True
+    return False
+
+
+def labels(tag: str) -> list[str]:
+    """The class, id, role and label of a start tag."""
+    return ["".join(found) for found in LABEL.findall(tag)]
 
 
 def visible(html: str) -> str:
@@ -98,7 +127,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     """The text blocks of a page: text, characters inside links, inside an article."""
     text: list[str] = []
     linked, in_link, in_article, line_breaks = 0, False, 0, 0
-    skipped, depth = "", 0
+    skipped, depth, own_articles, seen_article = "", 0, 0, False
     parts = TAG.split(visible(html))
     # Where no element is marked as the article, a named part may be what holds it.
     large = set() if any(map(ARTICLE_START.match, parts[1::2])) else large_parts(parts)
@@ -128,10 +157,14 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
         if skipped:
             if name == skipped and not part.endswith("/>"):
                 depth += -1 if ends else 1
+            article = name in ARTICLE
+            if article and (own_articles if ends else seen_article):
+                own_articles += -1 if ends else 1
+                article = False
             # An unclosed part ends with what holds it, or where the article begins.
-            if not depth or name in ("body", "html") or name in ARTICLE and (ends or not in_article):
+            if not depth or name in ("body", "html") or article:
                 skipped = ""
-            if skipped or name not in ARTICLE:
+            if skipped or not article:
                 continue
         if name == "a":
             in_link = not ends
@@ -146,10 +179,15 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
             if name in ARTICLE:
                 in_article = max(0, in_article + (-1 if ends else 1))
         if name and not ends and name not in ("body", "html", "br", "img", "hr", "input", "meta", "link"):
-            named = name not in ARTICLE and i not in large and PARTS.search(part)
+            if name in ARTICLE:
+                # Readers' comments can be articles of their own.
+                named = seen_article and any(COMMENT & set(x.lower().split()) for x in labels(part))
+                seen_article = True
+            else:
+                named = i not in large and any(map(names_other_part, labels(part)))
             if name in ASIDE or name == "header" and not in_article or named:
                 yield from close()
-                skipped, depth = name, 1
+                skipped, depth, own_articles = name, 1, 0
     yield from close()
 
 
@@ -169,11 +207,17 @@ def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line; empty if none."""
     found = list(blocks(html or ""))
     labels = [looks_like_text(*block) for block in found]
+    inside = [in_article for _, _, in_article in found]
     # Nearest decided label before and after each block, with the distance in blocks.
+    # Seen from inside an article, its border counts as text.
     size = len(found)
     before, after = [(size, None)] * (size + 1), [(size, None)] * (size + 1)
     for i in range(size):
         j = size - 1 - i
+        if inside[i] and not (i and inside[i - 1]):
+            before[i] = (1, True)
+        if inside[j] and not (i and inside[j + 1]):
+            after[j + 1] = (1, True)
         before[i + 1] = (1, labels[i]) if labels[i] is not None else (before[i][0] + 1, before[i][1])
         after[j] = (1, labels[j]) if labels[j] is not None else (after[j + 1][0] + 1, after[j + 1][1])
     kept = []
@@ -182,7 +226,8 @@ def main_text(html: str | None) -> str:
         if label is None:
             sides = sorted((side for side in (before[i], after[i + 1]) if side[1] is not None), key=lambda s: s[0])
             nearest = {label for distance, label in sides if distance == sides[0][0]}
-            label = in_article or nearest == {True}
+            # In an article, only boilerplate on both sides speaks against a block.
+            label = any(label for _, label in sides) if in_article else nearest == {True}
         if label:
             kept.append(text)
     return "\n\n".join(kept)

@@ -50,12 +50,12 @@ def encoder(path: str):
 
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     letters = _byte_letters()
     ranks = {
         bytes(letters[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=1)
@@ -183,8 +183,9 @@ def document_ids(path: str, texts: Iterable[str | None]) -> Iterator[np.ndarray]
     """The ids of each text, then the end id; a null text is empty.
 
     Texts are encoded in slices of bounded size; one that is longer than a slice
-    is merged on its own.
+    is merged on its own, and so is one that holds a special token's name.
     """
+    special = encoder(path).special_tokens_set
     held, size = [], 0
 
     def give() -> Iterator[np.ndarray]:
@@ -196,11 +197,12 @@ def document_ids(path: str, texts: Iterable[str | None]) -> Iterator[np.ndarray]
 
     for text in texts:
         text = text or ""
-        if size + len(text) >= SLICE_CHARS:
+        alone = len(text) >= SLICE_CHARS or any(name in text for name in special)
+        if alone or size + len(text) >= SLICE_CHARS:
             yield from give()
             size = 0
-        if len(text) >= SLICE_CHARS:
-            yield np.array([*encoder(path).encode_ordinary(text), END_ID], np.uint32)
+        if alone:
+            yield np.array([*encoder(path).encode(text, allowed_special="all"), END_ID], np.uint32)
             continue
         held.append(text)
         size += len(text) + 1

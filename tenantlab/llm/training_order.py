@@ -32,8 +32,8 @@ SHARD_SLOTS = 1 << 17
 ROUNDS = 6
 # Another key gives another order, as for a second epoch.
 KEY = "epoch-0"
-HEADER = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("start", "<i8"), ("length", "<i4")])
-HEAD = "<qqqi"
+HEADER = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("start", "<i8"), ("length", "<i4"), ("has_id", "<i1")])
+HEAD = "<qqqib"
 # Ends each record; the text writer puts it there.
 RECORD_END = "\0\0\0\0"
 
@@ -91,7 +91,7 @@ def write_training_order(
 
     Returns the number of sequences. The last sequence of a document is padded
     with the end id; its header holds the true length. A null text is empty and
-    makes a sequence of its end id; a null doc_id is written as -1; repeated
+    makes a sequence of its end id; a null doc_id is marked as missing; repeated
     rows give a sequence each time; an empty table writes an empty folder.
     Ids must fit in 16 bits.
 
@@ -100,7 +100,7 @@ def write_training_order(
     the same partitions, so ``docs`` must be a stored table or a plan without a
     shuffle.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = dict(
         _sequence_counts(docs, vocabulary, length).groupBy("part").agg(F.sum("sequences")).collect()
     )
@@ -122,7 +122,8 @@ def write_training_order(
                     body = np.full(pieces * length, END_ID, "<u2")
                     body[: len(ids)] = ids
                     bodies.append(body.reshape(pieces, length))
-                    heads += [(0, doc_id, s, min(length, len(ids) - s)) for s in range(0, len(ids), length)]
+                    own = doc_id or 0, doc_id is not None
+                    heads += [(0, own[0], s, min(length, len(ids) - s), own[1]) for s in range(0, len(ids), length)]
                 head = np.array(heads, HEADER)
                 head["slot"] = permute(np.arange(at, at + len(head)), total, key)
                 at += len(head)
@@ -150,9 +151,9 @@ def read_training_order(spark: SparkSession, path: str, length: int = SEQUENCE_L
 
     def parse(records: Iterator[bytes]) -> Iterator[tuple]:
         for record in records:
-            slot, doc_id, start, n = unpack_from(HEAD, record)
+            slot, doc_id, start, n, has_id = unpack_from(HEAD, record)
             ids = record[size : size + 2 * n]
-            row = slot, None if doc_id < 0 else doc_id, start, n, crc32(ids)
+            row = slot, doc_id if has_id else None, start, n, crc32(ids)
             yield (*row, np.frombuffer(ids, "<u2").tolist()) if with_ids else row
 
     schema = "slot long, doc_id long, start long, length int, ids_crc32 long" + ", ids array<int>" * with_ids

@@ -33,6 +33,13 @@ LIST = "Tables chairs lamps carpets shelves curtains mirrors cushions blankets c
         (f"<div class=no-sidebar><p>{LONG}</p><div id=sidebar>{LONG}</div></div>", LONG),
         (f'<article><p>a</p><section id="related-work"><p>{LONG}</p></section></article>', f"a\n\n{LONG}"),
         (f'<div class="widget"><p>{LONG}</p><p>{LONG}</p></div><div class="ads">{LONG}</div>', f"{LONG}\n\n{LONG}"),
+        (
+            f"<article><ul><li><a href=/>{LONG}</a></ul><p>More</p><ul><li><a href=/>{LONG}</a></ul><p>a</p></article>",
+            "a",
+        ),
+        (f"<article><p>a</p><div class=comments><article>{LONG}</article>{LONG}</div><p>b</p></article>", "a\n\nb"),
+        (f"<article><p>a</p></article><div id=comments><article>{LONG}</article></div><p>{LONG}</p>", f"a\n\n{LONG}"),
+        (f"<main><p>a</p><article class='comment'><article>{LONG}</article>{LONG}</article><p>b</p></main>", "a\n\nb"),
         (f"<p class='lead'>{LONG}</p><p id=shadow>{LONG}</p", f"{LONG}\n\n{LONG}"),
     ],
 )
@@ -40,6 +47,22 @@ def test_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("page", ["<article><p>{0}</p>{1}</article>", "<article><p>{0}</p></article>{1}", "<p>{0}</p>{1}"])
+@pytest.mark.parametrize(
+    "name",
+    """comment-list post-comments cookie-notice newsletter-signup ad-slot ad-banner main-nav site-footer related-posts
+    article_comments Sidebar""".split(),
+)
+def test_parts_with_compound_names_go(page, name):
+    assert main_text(page.format(LONG, f'<div class="box {name}"><p>{LONG}</p></div>')) == LONG
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "related-work", "with-comments", "headline", "shadow"])
+def test_parts_with_names_about_others_stay(name):
+    page = f"<article><p>{LONG}</p><div class={name}><p>{LONG}</p></div></article>"
+    assert main_text(page) == f"{LONG}\n\n{LONG}"
+
+
 def test_rows_with_nulls_copies_and_clashing_columns(spark):
     rows = [(1, "u", f"<p>{LONG}</p>", "x"), (1, "u", f"<p>{LONG}</p>", "x"), (None, None, None, "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
