@@ -69,6 +69,15 @@ def read_dimension(spark: SparkSession, root: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{root}/v{version:08d}")
 
 
+def write_version(spark: SparkSession, root: str, table: DataFrame) -> DataFrame:
+    """Write ``table`` as the next version of the dimension at ``root`` and record it."""
+    version = _latest_version(spark, root)
+    nxt = 0 if version is None else version + 1
+    table.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/v{nxt:08d}")
+    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{root}/_versions")
+    return spark.read.parquet(f"{root}/v{nxt:08d}")
+
+
 def upsert_dimension(spark: SparkSession, root: str, snapshot: DataFrame, key: str) -> DataFrame:
     """Merge ``snapshot`` into the dimension at ``root``.
 
@@ -97,7 +106,4 @@ def upsert_dimension(spark: SparkSession, root: str, snapshot: DataFrame, key: s
             *[F.when(in_src, F.col(a)).otherwise(F.col(f"_old_{a}")).alias(a) for a in attrs],
             (in_src & in_old & ~same).alias("updated"),
         )
-    nxt = 0 if version is None else version + 1
-    merged.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/v{nxt:08d}")
-    spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{root}/_versions")
-    return spark.read.parquet(f"{root}/v{nxt:08d}")
+    return write_version(spark, root, merged)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tenantlab.session import materialize
 
 TARGET_BLOCK_ROWS = 200_000
+# Small tables get several blocks for each core, too, down to this many rows.
+LEAST_BLOCK_ROWS = 10_000
 
 _BLK = "_blk"
 
@@ -27,9 +29,11 @@ def _col(c) -> Column:
 
 def with_key_block(df: DataFrame, key: str, group_cols: Sequence[str] = (), out: str = _BLK,
                    target_block_rows: int = TARGET_BLOCK_ROWS) -> DataFrame:
-    """Store ``df`` in ranges of (groups, key) with about ``target_block_rows``
+    """Store ``df`` in ranges of (groups, key) with at most about ``target_block_rows``
     rows each, however the keys are spread; ``out`` numbers the ranges."""
-    blocks = max(1, math.ceil(df.count() / target_block_rows))
+    rows = df.count()
+    for_cores = min(4 * df.sparkSession.sparkContext.defaultParallelism, rows // LEAST_BLOCK_ROWS)
+    blocks = max(1, for_cores, math.ceil(rows / target_block_rows))
     ranged = df.repartitionByRange(blocks, *group_cols, key)
     return materialize(ranged.withColumn(out, F.spark_partition_id().cast("bigint")))
 
@@ -73,5 +77,6 @@ def ordered_prefix(df: DataFrame, key: str, value, out: str, how: str = "sum",
 
 def dense_ordinal(df: DataFrame, key: str, out: str = "ordinal", group_cols: Sequence[str] = ()) -> DataFrame:
     """Distinct ``key`` values (per group) with their 0-based rank in ascending order."""
-    distinct = df.select(*group_cols, key).where(F.col(key).isNotNull()).distinct()
+    # Counting, sampling and dealing out the keys each read them; they're found once.
+    distinct = materialize(df.select(*group_cols, key).where(F.col(key).isNotNull()).distinct())
     return ordered_prefix(distinct, key, F.lit(1).cast("bigint"), out, "sum", group_cols)

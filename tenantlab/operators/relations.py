@@ -88,9 +88,22 @@ def _normal_cdf(x: Column) -> Column:
     return F.when(x >= 0, F.lit(1.0) - tail).otherwise(tail)
 
 
-def _lognormal_slot(child_key: str, n_parents: int, sigma: float, seed: int, tag: str, method: str) -> Column:
-    place = _normal_cdf(draws.standard_normal(seed, f"{tag}.pick", child_key, method) + F.lit(float(sigma)))
-    return F.least(F.floor(place * F.lit(float(n_parents))), F.lit(n_parents - 1)).cast("bigint")
+def _join_on_slot(children: DataFrame, slot: Column, slots: DataFrame) -> DataFrame:
+    """Give each child the parent in its slot.
+
+    Slots are never null. Saying so spares a null filter, into which the optimizer
+    would copy the whole expression many times over.
+    """
+    return children.withColumn("_slot", F.coalesce(slot, F.lit(0).cast("bigint"))).join(slots, "_slot").drop("_slot")
+
+
+def _with_lognormal_slot(children: DataFrame, child_key: str, n_parents: int, sigma: float, seed: int, tag: str,
+                         method: str) -> DataFrame:
+    """Add ``_slot``. The normal draw is a column of its own first, as the distribution
+    function names it many times and would hash the key anew each time."""
+    place = _normal_cdf(F.col("_z")) * F.lit(float(n_parents))
+    drawn = children.withColumn("_z", draws.standard_normal(seed, f"{tag}.pick", child_key, method) + F.lit(float(sigma)))
+    return drawn.withColumn("_slot", F.least(F.floor(place), F.lit(n_parents - 1)).cast("bigint")).drop("_z")
 
 
 def normalize_weights(parents: DataFrame, parent_key: str, weight_col: str = "weight",
@@ -187,8 +200,8 @@ def sample_fk_weighted(children: DataFrame, child_key: str, parents: DataFrame,
     _require_parents(children, parents, parent_key)
     if weight_col is None:
         slots, n = _parent_slots(parents, parent_key, seed, tag, out, method=method)
-        kids = children.withColumn("_slot", _lognormal_slot(child_key, n, sigma, seed, tag, method))
-        return kids.join(slots, "_slot").drop("_slot")
+        kids = _with_lognormal_slot(children, child_key, n, sigma, seed, tag, method)
+        return _join_on_slot(kids, F.col("_slot"), slots)
     weighted = parents.select(parent_key, F.col(weight_col).alias("weight")).where(F.col(parent_key).isNotNull())
     intervals = normalize_weights(weighted, parent_key, "weight")
     return _draw_from_intervals(children, child_key, intervals, parent_key, out, seed, f"{tag}.pick", [], method)
@@ -200,19 +213,18 @@ def sample_fk_by_epoch(children: DataFrame, child_key: str, epoch_col: str, pare
     """Lognormally weighted parent per child, with the weights dealt anew in every epoch.
 
     ``attrs`` of the parent are carried along; a parent key with two different
-    sets of them is an error.
+    sets of them is an error, and so are 2,147,483,659 parents or more.
     """
     out = out or parent_key
     _require_parents(children, parents, parent_key)
     slots, n = _parent_slots(parents, parent_key, seed, tag, out, attrs, method)
     if n >= MULTIPLIERS[0]:
         raise ValueError(f"more than {MULTIPLIERS[0] - 1} parents")
-    slot = _lognormal_slot(child_key, n, sigma, seed, tag, method)
     pick = draws.uniform_int(seed, f"{tag}.multiplier", epoch_col, 0, len(MULTIPLIERS), method)
     factor = F.element_at(F.array(*[F.lit(m) for m in MULTIPLIERS]), (pick + 1).cast("int"))
     shift = draws.uniform_int(seed, f"{tag}.shift", epoch_col, 0, max(1, n), method)
-    kids = children.withColumn("_slot", F.pmod(slot * factor + shift, F.lit(max(1, n)).cast("bigint")))
-    return kids.join(slots, "_slot").drop("_slot")
+    kids = _with_lognormal_slot(children, child_key, n, sigma, seed, tag, method)
+    return _join_on_slot(kids, F.pmod(F.col("_slot") * factor + shift, F.lit(max(1, n)).cast("bigint")), slots)
 
 
 def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str,
@@ -223,7 +235,7 @@ def sample_fk_uniform(children: DataFrame, child_key: str, parents: DataFrame, p
     _require_parents(children, parents, parent_key)
     slots, n = _parent_slots(parents, parent_key, seed, tag, out, method=method)
     slot = F.floor(draws.uniform(seed, tag, child_key, method) * F.lit(float(n))).cast("bigint")
-    return children.withColumn("_slot", slot).join(slots, "_slot").drop("_slot")
+    return _join_on_slot(children, slot, slots)
 
 
 def lookup_parent(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str,

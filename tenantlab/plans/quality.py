@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
+from tenantlab.operators.near_text import near_pairs
 from tenantlab.sources.raw import RawTables, distinct_events, distinct_payments
 
 WINDOW_START = "2024-01-01T00:00:00Z"
@@ -533,3 +534,25 @@ def events_before_user_signup_job(spark: SparkSession, root: str) -> DataFrame:
 
 def device_os_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return device_os_conflicts(RawTables(spark, root).usage_events)
+
+
+def matching_companies(accounts: DataFrame) -> DataFrame:
+    """Pairs of company names at most two edits apart, with the accounts that bear them.
+
+    Names are compared in lower case with single blanks between words; empty ones
+    are left out. name_a is the first of a pair in code-point order.
+    """
+    name = F.lower(F.btrim(F.regexp_replace("account_name", r"(?U)\s+", " ")))
+    named = accounts.select("account_id", name.alias("text")).where(F.length("text") > 0)
+    pairs = near_pairs(named.select("text"))
+    bearers = named.groupBy("text").agg(F.array_sort(F.collect_set("account_id")).alias("ids"))
+    side = lambda s: bearers.select(F.col("text").alias(f"text_{s}"), F.col("ids").alias(f"accounts_{s}"))
+    return (
+        pairs.join(side("a"), "text_a")
+        .join(side("b"), "text_b")
+        .select(F.col("text_a").alias("name_a"), F.col("text_b").alias("name_b"), "edits", "accounts_a", "accounts_b")
+    )
+
+
+def matching_companies_job(spark: SparkSession, root: str) -> DataFrame:
+    return matching_companies(RawTables(spark, root).accounts)

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime
-from tenantlab.sources.raw import RawTables
+from tenantlab.operators.holdings import held_at, held_intervals, held_periods
+from tenantlab.operators.merge import read_dimension, try_read, write_version
+from tenantlab.session import materialize, new_work_dir
+from tenantlab.sources.raw import RawTables, distinct_events
 
 CALENDAR_START = _dt.date(2024, 1, 1)
 CALENDAR_END = _dt.date(2025, 12, 1)
@@ -263,6 +266,120 @@ FROM v WHERE en IS NOT NULL AND nid IS NOT NULL
 """
 
 
+def _held_plans(subscriptions: DataFrame, last_second: int | None = None) -> DataFrame:
+    """Which subscription and plan each account holds from when on (see ``held_intervals``)."""
+    start, end = isotime.iso_epoch("start_at"), isotime.iso_epoch("end_at")
+    return held_intervals(
+        subscriptions.where(F.col("account_id").isNotNull() & (F.col("end_at").isNull() | end.isNotNull())).select(
+            F.col("account_id").alias("key"),
+            F.col("subscription_id").alias("id"),
+            F.col("plan").alias("value"),
+            start.alias("start"),
+            end.alias("end"),
+        ),
+        last_second,
+    )
+
+
+def plan_at_event(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each distinct event with the subscription and plan its account held at that moment.
+
+    An account holds the live subscription that started last (of several the one
+    with the largest id); one with a malformed time is never live. Without one, or
+    without a valid event time, both are null.
+    """
+    timed = distinct_events(events.select("event_id", "account_id", "event_type", "occurred_at")).select(
+        "event_id", "event_type", F.col("account_id").alias("key"), isotime.iso_epoch("occurred_at").alias("at")
+    )
+    last = events.agg(F.max(isotime.iso_epoch("occurred_at"))).first()[0]
+    return held_at(timed, _held_plans(subscriptions, last or 0)).select(
+        "event_id",
+        F.col("key").alias("account_id"),
+        "event_type",
+        isotime.epoch_to_ts("at").alias("occurred_at"),
+        F.col("id").alias("subscription_id"),
+        F.col("value").alias("plan"),
+    )
+
+
+PLAN_AT_EVENT_SQL = """
+WITH s AS (SELECT account_id, subscription_id, plan, end_at,
+                  try_strptime(start_at, '%Y-%m-%dT%H:%M:%SZ') AS st,
+                  try_strptime(end_at, '%Y-%m-%dT%H:%M:%SZ') AS en FROM subscriptions),
+e AS (SELECT DISTINCT event_id, account_id, event_type,
+                      try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') AS ts FROM usage_events),
+h AS (SELECT e.event_id, max((s.st, s.subscription_id, s.plan)) AS held
+      FROM e JOIN s ON s.account_id = e.account_id AND s.st <= e.ts AND (s.end_at IS NULL OR e.ts < s.en)
+      GROUP BY e.event_id)
+SELECT event_id, account_id, event_type, ts AS occurred_at, held[2] AS subscription_id, held[3] AS plan
+FROM e LEFT JOIN h USING (event_id)
+"""
+
+
+def plan_periods(subscriptions: DataFrame) -> DataFrame:
+    """The longest periods in which each account holds the same plan.
+
+    They begin with the first plan and leave no gaps: plan is null while an account
+    holds none, and valid_to is null for the last period. See ``plan_at_event`` for
+    what an account holds.
+    """
+    return held_periods(_held_plans(subscriptions)).select(
+        F.col("key").alias("account_id"),
+        isotime.epoch_to_ts("valid_from").alias("valid_from"),
+        isotime.epoch_to_ts("valid_to").alias("valid_to"),
+        F.col("value").alias("plan"),
+    )
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH s AS (SELECT account_id, subscription_id, plan, end_at,
+                  try_strptime(start_at, '%Y-%m-%dT%H:%M:%SZ') AS st,
+                  try_strptime(end_at, '%Y-%m-%dT%H:%M:%SZ') AS en FROM subscriptions),
+v AS (SELECT * FROM s WHERE st IS NOT NULL AND (end_at IS NULL OR st < en)),
+t AS (SELECT account_id, st AS ts FROM v UNION SELECT account_id, en FROM v WHERE en IS NOT NULL),
+h AS (SELECT t.account_id, t.ts, max((v.st, v.subscription_id, v.plan)) AS held
+      FROM t LEFT JOIN v ON v.account_id = t.account_id AND v.st <= t.ts AND (v.en IS NULL OR t.ts < v.en)
+      GROUP BY t.account_id, t.ts),
+c AS (SELECT account_id, ts, held[3] AS plan, lag(held[3]) OVER (PARTITION BY account_id ORDER BY ts) AS before FROM h)
+SELECT account_id, ts AS valid_from, lead(ts) OVER (PARTITION BY account_id ORDER BY ts) AS valid_to, plan
+FROM c WHERE plan IS DISTINCT FROM before
+"""
+
+
+def merge_account_history(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
+    """Merge a ``delivery`` of subscriptions into the plan history kept at ``root``.
+
+    The folder holds every distinct subscription row delivered so far and the
+    history in versions. Only accounts with new rows are worked out again; the
+    others are taken over, and a repeated delivery writes nothing. Of different rows
+    for one subscription the one with the latest end counts, whatever their order:
+    a canceled subscription doesn't become active again.
+    """
+    rows = ["subscription_id", "account_id", "plan", "start_at", "end_at"]
+    history = read_dimension(spark, f"{root}/history")
+    known = try_read(spark, f"{root}/subscriptions")
+    fresh = delivery.select(*rows).distinct()
+    if known is not None:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows]
+        fresh = fresh.alias("new").join(known.alias("old"), same, "left_anti")
+    fresh = materialize(fresh)
+    if history is not None and fresh.isEmpty():
+        return history
+    everything = fresh if known is None else known.union(fresh)
+    # A correction can move a subscription to another account: both are touched.
+    moved = everything.join(fresh.select("subscription_id").distinct(), "subscription_id", "left_semi")
+    touched = materialize(moved.select("account_id").distinct())
+    newest = everything.groupBy("subscription_id").agg(F.max(F.struct("end_at", "start_at", "account_id", "plan")).alias("row"))
+    current = newest.select("subscription_id", "row.*").join(touched, "account_id", "left_semi")
+    periods = plan_periods(current)
+    if history is not None:
+        periods = history.join(touched, "account_id", "left_anti").unionByName(periods)
+    result = write_version(spark, f"{root}/history", periods)
+    # Stored last: if this run breaks off before, the next one merges the delivery again.
+    fresh.write.mode("append").parquet(f"{root}/subscriptions")
+    return result
+
+
 def churn_by_plan_job(spark: SparkSession, root: str) -> DataFrame:
     return churn_by_plan(RawTables(spark, root).subscriptions)
 
@@ -286,3 +403,18 @@ def overlapping_subscriptions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def renewal_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return renewal_gaps(RawTables(spark, root).subscriptions)
+
+
+def plan_at_event_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return plan_at_event(raw.usage_events, raw.subscriptions)
+
+
+def account_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the plan history from a late first half, the whole table and the first half again."""
+    subscriptions = RawTables(spark, root).subscriptions
+    half = subscriptions.where(F.xxhash64("subscription_id") % 2 == 0)
+    path = new_work_dir(spark, "account-history")
+    for delivery in (half, subscriptions, half):
+        history = merge_account_history(spark, path, delivery)
+    return history

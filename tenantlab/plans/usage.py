@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tenantlab.functions import draws, isotime
 from tenantlab.operators.ordered import ordered_prefix
 from tenantlab.operators.sessions import assign_sessions
+from tenantlab.session import materialize
 from tenantlab.sources.raw import RawTables, distinct_events
 
 LAST_MONTH = _dt.date(2025, 12, 1)
@@ -509,3 +510,62 @@ FROM d GROUP BY 1
 def activation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     return activation_funnel(raw.app_users, raw.usage_events)
+
+
+# How many earlier weeks show what is usual for a day, and how far from it counts.
+PATTERN_WEEKS = 8
+ANOMALY_FACTOR = 5
+
+
+def usage_anomalies(events: DataFrame) -> DataFrame:
+    """Days on which an account's number of events is far from that weekday's usual one.
+
+    Usual is the median of the same weekday in the eight weeks before, and far is
+    more than five times the median deviation in those weeks, but never less than
+    five times the square root of the median, or five events. Judged are all days,
+    silent ones included, from eight weeks after the account's first event to the
+    last day of the log. Events without a valid time are left out.
+    """
+    timed = events.select("event_id", "account_id", isotime.utc_date(isotime.iso_epoch("occurred_at")).alias("event_date"))
+    daily = materialize(
+        timed.where("event_date IS NOT NULL").distinct().groupBy("account_id", "event_date").agg(F.count("*").alias("events"))
+    )
+    last = daily.agg(F.max("event_date")).first()[0]
+    calendar = daily.groupBy("account_id").agg(F.min("event_date").alias("first")).select(
+        "account_id", "first", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("event_date")
+    )
+    same_weekday = Window.partitionBy("account_id", F.dayofweek("event_date")).orderBy("event_date")
+    # Middle of the eight values: the mean of the two in the middle.
+    median = lambda values: (F.get(values, PATTERN_WEEKS // 2 - 1) + F.get(values, PATTERN_WEEKS // 2)) / 2
+    days = (
+        calendar.join(daily, ["account_id", "event_date"], "left")
+        .withColumn("events", F.coalesce("events", F.lit(0).cast("long")))
+        .withColumn("earlier", F.array(*[F.lag("events", week).over(same_weekday) for week in range(1, PATTERN_WEEKS + 1)]))
+        .where(F.datediff("event_date", "first") >= 7 * PATTERN_WEEKS)
+        .withColumn("baseline", median(F.array_sort("earlier")))
+        .withColumn("spread", median(F.array_sort(F.transform("earlier", lambda n: F.abs(n - F.col("baseline"))))))
+    )
+    limit = ANOMALY_FACTOR * F.greatest("spread", F.sqrt("baseline"), F.lit(1.0))
+    return days.where(F.abs(F.col("events") - F.col("baseline")) > limit).select(
+        "account_id", "event_date", "events", "baseline", "spread"
+    )
+
+
+USAGE_ANOMALIES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, account_id, CAST(try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') AS DATE) AS d
+           FROM usage_events),
+c AS (SELECT account_id, d, count(*) AS n FROM e WHERE d IS NOT NULL GROUP BY account_id, d),
+g AS (SELECT account_id, CAST(unnest(generate_series(min(d) + 56, (SELECT max(d) FROM c), INTERVAL 1 DAY)) AS DATE) AS d
+      FROM c GROUP BY account_id),
+p AS (SELECT g.account_id, g.d, coalesce(c.n, 0) AS n
+      FROM g CROSS JOIN range(1, 9) AS w(k) LEFT JOIN c ON c.account_id = g.account_id AND c.d = g.d - CAST(7 * w.k AS INTEGER)),
+b AS (SELECT account_id, d, list(n) AS ns, median(n) AS baseline FROM p GROUP BY account_id, d),
+s AS (SELECT account_id, d, baseline, list_median(list_transform(ns, lambda n: abs(n - baseline))) AS spread FROM b)
+SELECT s.account_id, s.d AS event_date, coalesce(c.n, 0) AS events, baseline, spread
+FROM s LEFT JOIN c ON c.account_id = s.account_id AND c.d = s.d
+WHERE abs(coalesce(c.n, 0) - baseline) > 5 * greatest(spread, sqrt(baseline), 1)
+"""
+
+
+def usage_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    return usage_anomalies(RawTables(spark, root).usage_events)

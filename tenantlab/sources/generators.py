@@ -29,6 +29,8 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2025-12-31"
 DEFAULT_EPOCH_ROWS = 250_000
 ROWS_PER_PARTITION = 1_000_000
+# Small tables are spread over all cores, too, down to this many rows for each.
+LEAST_ROWS_PER_PARTITION = 10_000
 
 # Category values and weights of the generated columns.
 INDUSTRIES = (["SaaS", "Ecommerce", "Healthcare", "Finance", "Education", "Media", "Retail", "Logistics"],
@@ -96,11 +98,12 @@ def _window(start, end) -> tuple[int, int]:
 
 
 def id_range(spark: SparkSession, n: int, name: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Dense keys 1..n in column ``name``, about ``rows_per_partition`` per partition."""
+    """Dense keys 1..n in column ``name``, at most ``rows_per_partition`` per partition."""
     n = int(n)
     if n < 0:
         raise ValueError("n must be non-negative")
-    parts = max(1, math.ceil(n / rows_per_partition))
+    cores = min(spark.sparkContext.defaultParallelism, n // LEAST_ROWS_PER_PARTITION)
+    parts = max(1, cores, math.ceil(n / rows_per_partition))
     return spark.range(1, n + 1, 1, parts).withColumnRenamed("id", name)
 
 

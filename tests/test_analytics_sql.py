@@ -27,6 +27,9 @@ CASES = {
     "overlapping_subscriptions": (subscriptions.overlapping_subscriptions_job,
                                   subscriptions.OVERLAPPING_SUBSCRIPTIONS_SQL),
     "renewal_gaps": (subscriptions.renewal_gaps_job, subscriptions.RENEWAL_GAPS_SQL),
+    "plan_at_event": (subscriptions.plan_at_event_job, subscriptions.PLAN_AT_EVENT_SQL),
+    "account_history": (subscriptions.account_history_job, subscriptions.ACCOUNT_HISTORY_SQL),
+    "usage_anomalies": (usage.usage_anomalies_job, usage.USAGE_ANOMALIES_SQL),
     "daily_active_users": (usage.daily_active_users_job, usage.DAILY_ACTIVE_USERS_SQL),
     "monthly_active_accounts": (usage.monthly_active_accounts_job, usage.MONTHLY_ACTIVE_ACCOUNTS_SQL),
     "event_mix_by_device": (usage.event_mix_by_device_job, usage.EVENT_MIX_BY_DEVICE_SQL),

@@ -1,15 +1,15 @@
 """Billing, funnel and data-set jobs against rows worked out by hand.
 
-All payments, users and events here are made up for the tests.
+All companies, payments, users and events here are made up for the tests.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from tenantlab.plans import billing, generation, usage
+from tenantlab.plans import billing, generation, quality, subscriptions, usage
 from tenantlab.sources.files import schema_ddl
-from tenantlab.sources.raw import APP_USERS, PAYMENTS, SCHEMAS, SUBSCRIPTIONS, USAGE_EVENTS, RawTables
+from tenantlab.sources.raw import ACCOUNTS, APP_USERS, PAYMENTS, SCHEMAS, SUBSCRIPTIONS, USAGE_EVENTS, RawTables
 
 
 def _payments(spark, rows):
@@ -17,7 +17,7 @@ def _payments(spark, rows):
 
 
 def test_revenue_movements_over_an_empty_month(spark):
-    subscriptions = spark.createDataFrame(
+    contracts = spark.createDataFrame(
         [(s, account, "Pro", "2024-01-01T00:00:00Z", None, "active") for s, account in ((1, 1), (2, 1), (3, 2))],
         SUBSCRIPTIONS,
     )
@@ -36,7 +36,7 @@ def test_revenue_movements_over_an_empty_month(spark):
             (9, 3, "2024-06-01", 9.0, "paid"),
         ],
     )
-    rows = {r.month.month: tuple(r)[2:] for r in billing.revenue_movements(payments, subscriptions).collect()}
+    rows = {r.month.month: tuple(r)[2:] for r in billing.revenue_movements(payments, contracts).collect()}
     # opening, new, returning, expansion, contraction, lost, closing
     assert rows == {
         1: (0, 22, 0, 0, 0, 0, 22),
@@ -45,7 +45,7 @@ def test_revenue_movements_over_an_empty_month(spark):
         4: (0, 0, 0, 0, 0, 0, 0),
         5: (0, 0, 1, 0, 0, 0, 1),
     }
-    assert billing.revenue_movements(payments.limit(0), subscriptions).count() == 0
+    assert billing.revenue_movements(payments.limit(0), contracts).count() == 0
 
 
 def test_failed_streaks_end_at_the_next_paid_attempt(spark):
@@ -88,6 +88,53 @@ def test_funnel_steps_may_share_a_second_but_not_run_backwards(spark):
     assert rows == {(date(2024, 1, 1), 2, 2, 2, 1, 1), (date(2024, 2, 1), 1, 0, 0, 0, 0)}
 
 
+def test_company_names_match_whatever_their_case_and_blanks(spark):
+    names = ["Nordic  Tools", " nordic tools ", "Nordic Tool", "ordic Tols", "Ærø", "ærx", "  ", None, "Nordic Mills"]
+    accounts = spark.createDataFrame([(9 - i, n, None, "NA", "SMB", None) for i, n in enumerate(names)], ACCOUNTS)
+    assert {tuple(r) for r in quality.matching_companies(accounts).select("name_a", "name_b", "edits").collect()} == {
+        ("nordic tool", "nordic tools", 1),
+        ("nordic tools", "ordic tols", 2),
+        ("ærx", "ærø", 1),
+    }
+    row = quality.matching_companies(accounts).where("name_a = 'nordic tool'").first()
+    assert (row.accounts_a, row.accounts_b) == ([7], [8, 9])
+
+
+def test_history_is_the_same_in_any_order_of_deliveries(spark, tmp_path):
+    rows = [
+        (1, 1, "Pro", "2024-01-01T00:00:00Z", None, "active"),
+        (1, 1, "Pro", "2024-01-01T00:00:00Z", "2024-06-01T00:00:00Z", "canceled"),
+        (2, 1, "Free", "2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z", "canceled"),
+        (3, 1, "Pro", "2024-03-01T00:00:00Z", "2024-04-01T00:00:00Z", "canceled"),
+        (4, 1, "Pro", "2024-08-01T00:00:00Z", None, "active"),
+        (5, 2, "Free", "2024-08-01T00:00:00Z", None, "active"),
+        (6, 3, "Free", "2024-08-01", None, "active"),
+    ]
+    expected = [(1, 1, 2, "Pro"), (1, 2, 3, "Free"), (1, 3, 6, "Pro"), (1, 6, 8, None), (1, 8, None, "Pro"), (2, 8, None, "Free")]
+    for n, order in enumerate([[rows], [rows[3:], rows[:3], rows[3:]], [[r] for r in reversed(rows)]]):
+        for delivery in order:
+            delivered = spark.createDataFrame(delivery, SUBSCRIPTIONS)
+            history = subscriptions.merge_account_history(spark, f"{tmp_path}/{n}", delivered)
+        got = [(r.account_id, r.valid_from.month, r.valid_to and r.valid_to.month, r.plan) for r in history.collect()]
+        assert sorted(got, key=lambda r: r[:2]) == expected
+
+
+def test_only_jumps_and_collapses_of_usage_are_told(spark):
+    start = date(2024, 1, 1)
+    counts = {1: [40] * 100, 2: [40] * 100, 3: [0 if d % 7 else 40 for d in range(100)]}
+    counts[1][80], counts[1][90], counts[3][94] = 100, 0, 6
+    events, number = [], 0
+    for account, days in counts.items():
+        for day, n in enumerate(days):
+            for _ in range(n):
+                number += 1
+                at = f"{start + timedelta(day)}T10:00:00Z"
+                events.append((number, account, 1, "login", at, "web", "mac"))
+    events = spark.createDataFrame(events + events[:500] + [(0, 1, 1, "login", None, "web", "mac")], USAGE_EVENTS)
+    got = {(r.account_id, (r.event_date - start).days, r.events, r.baseline) for r in usage.usage_anomalies(events).collect()}
+    assert got == {(1, 80, 100, 40.0), (1, 90, 0, 40.0), (3, 94, 6, 0.0)}
+
+
 def test_generated_files_mirror_counts_and_schemas(spark, small_root):
     raw = RawTables(spark, small_root)
     rows = {r.table_name: (r.row_count, r.schema_ddl) for r in generation.gen_dataset_audit_job(spark, small_root).collect()}
