@@ -11,6 +11,8 @@ The reference SQL beside a job restates the same keyed draw in DuckDB:
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tenantlab.plans.raw_layer import audit_written
 from tenantlab.session import new_work_dir
 from tenantlab.sources import files, generators
 from tenantlab.sources.raw import TABLE_NAMES, RawTables, distinct_events
+from tenantlab.sources.twin import write_twin
 
 SEED = 42
 WINDOW_START_EPOCH = isotime.to_epoch_seconds("2024-01-01")
@@ -315,3 +318,18 @@ def gen_dataset_audit_job(spark: SparkSession, root: str, seed: int = SEED) -> D
     out = new_work_dir(spark, "gen_dataset_audit")
     generators.gen_dataset(spark, out, generators.DatasetSize(*[raw[name].count() for name in TABLE_NAMES]), seed)
     return audit_written(spark, out)
+
+
+def next_delivery_job(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Generate the month after the stored two years at the stored pace."""
+    raw = {name: RawTables(spark, root)[name] for name in TABLE_NAMES}
+    # 31 days at the pace of the 730 stored ones.
+    return generators.next_delivery(
+        raw, new_work_dir(spark, "next-delivery"), "2025-12-31", "2026-01-31", Fraction(31, 730), seed
+    )
+
+
+def synthetic_twin_job(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Write an invented twin of the stored tables and compare the shares of both."""
+    raw = {name: RawTables(spark, root)[name] for name in TABLE_NAMES}
+    return write_twin(spark, raw, new_work_dir(spark, "twin"), seed)

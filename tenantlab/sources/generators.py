@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tenantlab.functions import draws, isotime, text
 from tenantlab.operators import defects, relations
 from tenantlab.session import materialize
+from tenantlab.sources.raw import KEYS, SCHEMAS
 
 DEFAULT_SEED = 42
 # Bulk generation hashes with xxhash64, about five times cheaper per draw than
@@ -97,22 +99,23 @@ def _window(start, end) -> tuple[int, int]:
     return lo, hi
 
 
-def id_range(spark: SparkSession, n: int, name: str, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Dense keys 1..n in column ``name``, at most ``rows_per_partition`` per partition."""
+def id_range(spark: SparkSession, n: int, name: str, rows_per_partition: int = ROWS_PER_PARTITION,
+             first: int = 1) -> DataFrame:
+    """``n`` unbroken keys from ``first`` on in column ``name``, at most ``rows_per_partition`` per partition."""
     n = int(n)
     if n < 0:
         raise ValueError("n must be non-negative")
     cores = min(spark.sparkContext.defaultParallelism, n // LEAST_ROWS_PER_PARTITION)
     parts = max(1, cores, math.ceil(n / rows_per_partition))
-    return spark.range(1, n + 1, 1, parts).withColumnRenamed("id", name)
+    return spark.range(first, first + n, 1, parts).withColumnRenamed("id", name)
 
 
 def gen_accounts(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
-                 method: str = DEFAULT_HASH) -> DataFrame:
+                 method: str = DEFAULT_HASH, first: int = 1) -> DataFrame:
     """Companies with invented names, industry (3% missing), region, tier and creation time."""
     lo, hi = _window(start, end)
     k = "account_id"
-    df = id_range(spark, n, k).select(
+    df = id_range(spark, n, k, first=first).select(
         k,
         text.company_name(seed, "accounts.name", k, method=method).alias("account_name"),
         draws.weighted_choice(seed, "accounts.industry", k, *INDUSTRIES, method=method).alias("industry"),
@@ -124,12 +127,12 @@ def gen_accounts(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, start=DE
 
 
 def gen_users(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
-              method: str = DEFAULT_HASH) -> DataFrame:
+              method: str = DEFAULT_HASH, first: int = 1) -> DataFrame:
     """Users spread over accounts with lognormal(0, 1) account weights; 1% of
     emails become the literal 'bad_email'."""
     lo, hi = _window(start, end)
     k = "user_id"
-    ids = id_range(accounts.sparkSession, n, k)
+    ids = id_range(accounts.sparkSession, n, k, first=first)
     picked = relations.sample_fk_weighted(ids, k, accounts, "account_id", seed, "users.account",
                                           sigma=USER_WEIGHT_SIGMA, method=method)
     df = picked.select(
@@ -143,12 +146,12 @@ def gen_users(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAU
 
 
 def gen_subscriptions(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START,
-                      end=DEFAULT_END, method: str = DEFAULT_HASH) -> DataFrame:
+                      end=DEFAULT_END, method: str = DEFAULT_HASH, first: int = 1) -> DataFrame:
     """Subscriptions on uniformly drawn accounts with a weighted plan and 30%
     churn that sets end time and status together."""
     lo, hi = _window(start, end)
     k = "subscription_id"
-    ids = id_range(accounts.sparkSession, n, k)
+    ids = id_range(accounts.sparkSession, n, k, first=first)
     picked = relations.sample_fk_uniform(ids, k, accounts, "account_id", seed, "subscriptions.account", method=method)
     df = picked.select(
         k,
@@ -161,12 +164,12 @@ def gen_subscriptions(accounts: DataFrame, n: int, seed: int = DEFAULT_SEED, sta
 
 
 def gen_payments(subscriptions: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START,
-                 end=DEFAULT_END, method: str = DEFAULT_HASH) -> DataFrame:
+                 end=DEFAULT_END, method: str = DEFAULT_HASH, first: int = 1) -> DataFrame:
     """Payments on uniformly drawn subscriptions with lognormal amounts
     (0.3% missing), currency and outcome."""
     lo, hi = _window(start, end)
     k = "payment_id"
-    ids = id_range(subscriptions.sparkSession, n, k)
+    ids = id_range(subscriptions.sparkSession, n, k, first=first)
     picked = relations.sample_fk_uniform(ids, k, subscriptions, "subscription_id", seed, "payments.subscription",
                                          method=method)
     df = picked.select(
@@ -181,7 +184,7 @@ def gen_payments(subscriptions: DataFrame, n: int, seed: int = DEFAULT_SEED, sta
 
 
 def gen_events(users: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT_START, end=DEFAULT_END,
-               epoch_rows: int = DEFAULT_EPOCH_ROWS, method: str = DEFAULT_HASH) -> DataFrame:
+               epoch_rows: int = DEFAULT_EPOCH_ROWS, method: str = DEFAULT_HASH, first: int = 1) -> DataFrame:
     """Usage events whose acting user is drawn with lognormal(0, 1.2) weights
     redrawn for every block of ``epoch_rows`` event ids; the user's account is
     copied in (a user without one fails the job); 0.2% of times are null and
@@ -190,7 +193,7 @@ def gen_events(users: DataFrame, n: int, seed: int = DEFAULT_SEED, start=DEFAULT
         raise ValueError("epoch_rows must be positive")
     lo, hi = _window(start, end)
     k = "event_id"
-    ids = id_range(users.sparkSession, n, k).withColumn(
+    ids = id_range(users.sparkSession, n, k, first=first).withColumn(
         "epoch", F.floor((F.col(k) - 1) / F.lit(int(epoch_rows))).cast("bigint")
     )
     parents = users.select("user_id", "account_id")
@@ -260,3 +263,59 @@ def gen_dataset(spark: SparkSession, location: str, size: str | DatasetSize = "m
     stored("payments", gen_payments(subscriptions, counts.payments, seed, start, end, method))
     stored("usage_events", gen_events(users, counts.events, seed, start, end, epoch_rows, method), parquet=True)
     return spark.createDataFrame([tuple(r) for r in results], files.SUMMARY_SCHEMA)
+
+
+def next_delivery(raw: dict[str, DataFrame], location: str, start, end, growth: float | Fraction, seed: int = DEFAULT_SEED,
+                  epoch_rows: int = DEFAULT_EPOCH_ROWS, method: str = DEFAULT_HASH) -> DataFrame:
+    """Generate and write the rows that follow the five tables of ``raw`` in [start, end).
+
+    Each table grows by ``growth`` times its number of keys, rounded up, or not at
+    all if the table it refers to is empty. New keys follow the largest stored one.
+    Foreign keys are drawn from stored and new parents together, so that known users
+    and contracts stay active. Written are four CSV tables and the usage log as
+    Parquet. Returns for each table its stored_keys and the new_rows, first_key and
+    last_key found in the written files; broken or repeated keys fail the job.
+    """
+    from tenantlab.sources import files
+
+    spark = raw["accounts"].sparkSession
+    sizes = {}
+    for name, key in KEYS.items():
+        sizes[name] = raw[name].agg(F.count_distinct(key).alias("keys"), F.max(key).alias("largest")).first()
+    parents = {"app_users": "accounts", "subscriptions": "accounts", "payments": "subscriptions", "usage_events": "app_users"}
+    results = []
+
+    def stored(name: str, generate) -> DataFrame:
+        keys, largest = sizes[name]
+        n = 0 if name in parents and not sizes[parents[name]].keys else math.ceil(keys * growth)
+        path, first = f"{location.rstrip('/')}/{name}", (largest or 0) + 1
+        rows = generate(n, first).select(SCHEMAS[name].names)
+        if name == "usage_events":
+            files.write_parquet(rows, path, name)
+            written = spark.read.parquet(path)
+        else:
+            files.write_csv(rows, path, name)
+            written = files.read_csv(spark, path, name)
+        key = KEYS[name]
+        found = written.agg(F.count("*"), F.count_distinct(key), F.min(key), F.max(key)).first()
+        if tuple(found) != ((n, n, first, first + n - 1) if n else (0, 0, None, None)):
+            raise ValueError(f"{name}: expected {n} new keys from {first} on, found {tuple(found)}")
+        results.append((name, keys, n, found[2], found[3]))
+        return written
+
+    def with_stored(name: str, new: DataFrame, *columns: str) -> DataFrame:
+        old = raw[name].where(F.col(columns[0]).isNotNull()).dropDuplicates([columns[0]])
+        return materialize(old.select(*columns).union(new.select(*columns)))
+
+    options = {"seed": seed, "start": start, "end": end, "method": method}
+    accounts = stored("accounts", lambda n, first: gen_accounts(spark, n, first=first, **options))
+    accounts = with_stored("accounts", accounts, "account_id")
+    users = stored("app_users", lambda n, first: gen_users(accounts, n, first=first, **options))
+    users = with_stored("app_users", users, "user_id", "account_id")
+    contracts = stored("subscriptions", lambda n, first: gen_subscriptions(accounts, n, first=first, **options))
+    contracts = with_stored("subscriptions", contracts, "subscription_id")
+    stored("payments", lambda n, first: gen_payments(contracts, n, first=first, **options))
+    stored("usage_events", lambda n, first: gen_events(users, n, epoch_rows=epoch_rows, first=first, **options))
+    return spark.createDataFrame(
+        results, "table_name string, stored_keys long, new_rows long, first_key long, last_key long"
+    )
