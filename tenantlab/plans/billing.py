@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime
 from tenantlab.operators.ordered import ordered_prefix
+from tenantlab.session import materialize
 from tenantlab.sources.raw import RawTables, distinct_payments
 
 CENTS = "decimal(38,2)"
@@ -405,16 +406,16 @@ def payment_recovery(payments: DataFrame) -> DataFrame:
     """Streaks of failed payments per subscription and the payment that ended each.
 
     Attempts are numbered by the paid ones before them, so that a streak and the
-    paid attempt right after it share a number.
+    paid attempt right after it share a number. The numbering runs over ranges of
+    attempts, so one subscription with very many of them is spread over many tasks.
     """
     p = distinct_payments(
         payments.where("status IN ('paid', 'failed')").select("payment_id", "subscription_id", "paid_at", "status")
     ).withColumn("at", isotime.parse_iso("paid_at"))
     paid, attempt = F.col("status") == "paid", F.struct("at", "payment_id")
-    earlier = Window.partitionBy("subscription_id").orderBy("at", "payment_id").rowsBetween(Window.unboundedPreceding, -1)
+    timed = materialize(p.where("at IS NOT NULL").withColumn("attempt", attempt))
     streaks = (
-        p.where("at IS NOT NULL")
-        .withColumn("streak", F.count_if(paid).over(earlier))
+        ordered_prefix(timed, "attempt", paid.cast("long"), "streak", group_cols=["subscription_id"])
         .groupBy("subscription_id", "streak")
         .agg(
             F.count_if(~paid).alias("failed_attempts"),

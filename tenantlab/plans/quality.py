@@ -7,31 +7,43 @@ so orphan and fan-out checks join one row per key, not one row per child.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
 from tenantlab.operators.near_text import near_pairs
+from tenantlab.session import materialize
+from tenantlab.sources import generators
 from tenantlab.sources.raw import RawTables, distinct_events, distinct_payments
 
+log = logging.getLogger(__name__)
+
 WINDOW_START = "2024-01-01T00:00:00Z"
 WINDOW_END = "2025-12-31T00:00:00Z"
 
 # Expected category shares in percent: the generator's reference weights.
 EXPECTED_SHARES = {
-    "accounts.industry": {"SaaS": 40, "Ecommerce": 15, "Healthcare": 10, "Finance": 10, "Education": 10,
-                          "Media": 5, "Retail": 5, "Logistics": 5},
-    "accounts.region": {"NA": 55, "EMEA": 20, "APAC": 15, "LATAM": 10},
-    "accounts.tier": {"SMB": 65, "Mid-Market": 25, "Enterprise": 10},
-    "app_users.role": {"admin": 8, "member": 82, "viewer": 10},
-    "subscriptions.plan": {"Free": 10, "Starter": 35, "Pro": 35, "Business": 15, "Enterprise": 5},
-    "payments.currency": {"USD": 85, "EUR": 10, "GBP": 5},
-    "payments.status": {"paid": 92, "failed": 6, "refunded": 2},
-    "usage_events.event_type": {"login": 10, "page_view": 45, "click": 30, "export": 5, "api_call": 8, "error": 2},
-    "usage_events.device": {"web": 78, "ios": 12, "android": 10},
-    "usage_events.os": {"windows": 55, "mac": 20, "linux": 8, "ios": 9, "android": 8},
+    column: dict(zip(*weights))
+    for column, weights in {
+        "accounts.industry": generators.INDUSTRIES,
+        "accounts.region": generators.REGIONS,
+        "accounts.tier": generators.TIERS,
+        "app_users.role": generators.ROLES,
+        "subscriptions.plan": generators.PLANS,
+        "payments.currency": generators.CURRENCIES,
+        "payments.status": generators.PAYMENT_STATUSES,
+        "usage_events.event_type": generators.EVENT_TYPES,
+        "usage_events.device": generators.DEVICES,
+        "usage_events.os": generators.OPERATING_SYSTEMS,
+    }.items()
 }
 
+# Share of checked rows that may violate an invariant before it is reported; none for the rest.
+# Events can name a user whose sign-up hasn't been delivered yet.
+TOLERATED_SHARES = {"event_user_exists": 0.001}
+
 
 def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """One row: child_rows, orphan_rows, orphan_keys for child.fk -> parent.pk."""
@@ -498,8 +510,22 @@ def check_referential_integrity_job(spark: SparkSession, root: str) -> DataFrame
     return check_referential_integrity(RawTables(spark, root))
 
 
+def report_violations(report: DataFrame) -> list[str]:
+    """Log a warning for each invariant with more violations than TOLERATED_SHARES
+    allows, and return their names. ``report`` has a row for each invariant."""
+    broken = []
+    for r in report.where("violations > 0").collect():
+        if r.violations > TOLERATED_SHARES.get(r.invariant, 0) * r.checked:
+            log.warning("invariant %s: %d violations in %d checked rows", r.invariant, r.violations, r.checked)
+            broken.append(r.invariant)
+    return broken
+
+
 def check_invariants_job(spark: SparkSession, root: str) -> DataFrame:
-    return check_invariants(RawTables(spark, root))
+    """Check the stored tables and warn about broken invariants."""
+    report = materialize(check_invariants(RawTables(spark, root)))
+    report_violations(report)
+    return report
 
 
 def profile_defects_job(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ from tenantlab.functions import isotime
 from tenantlab.operators.merge import insert_new_rows, try_read
 from tenantlab.operators.ordered import ordered_prefix
 from tenantlab.plans.staging import STAGED_EVENT_COLUMNS, stage_events
-from tenantlab.session import new_work_dir
+from tenantlab.session import materialize, new_work_dir
 from tenantlab.sources.raw import USAGE_EVENTS, RawTables
 
 # The stored usage log, be it a file or a folder of part files. The brackets make
@@ -61,6 +61,7 @@ def ingest_events_stream(spark: SparkSession, stream: DataFrame, app_users: Data
     and the quarantine (one row per event id, reasons joined by ',')."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct())
         staged, quarantine = stage_events(batch, app_users)
         insert_new_rows(spark, staged_path, staged, "event_id", ["event_date"])
         per_event = quarantine.groupBy("table_name", "row_key").agg(

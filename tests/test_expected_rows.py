@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import pytest
+
 from tenantlab.plans import billing, generation, quality, subscriptions, usage
 from tenantlab.sources.files import schema_ddl
 from tenantlab.sources.raw import ACCOUNTS, APP_USERS, PAYMENTS, SCHEMAS, SUBSCRIPTIONS, USAGE_EVENTS, RawTables
@@ -135,6 +137,17 @@ def test_only_jumps_and_collapses_of_usage_are_told(spark):
     assert got == {(1, 80, 100, 40.0), (1, 90, 0, 40.0), (3, 94, 6, 0.0)}
 
 
+def test_broken_invariants_are_reported(spark, caplog):
+    rows = [("event_user_exists", 10_000, 10), ("churn_length", 50, 1), ("canceled_iff_end", 50, 0)]
+    report = spark.createDataFrame(rows, "invariant string, checked long, violations long")
+    assert quality.report_violations(report) == ["churn_length"]
+    assert "churn_length: 1 violations in 50" in caplog.text
+    assert quality.report_violations(spark.createDataFrame([("event_user_exists", 10_000, 11)], report.schema))
+    assert quality.assert_invariants(report, {"event_user_exists": 10, "churn_length": 1}).count() == 3
+    with pytest.raises(Exception, match="invariant churn_length has 1 violations"):
+        quality.assert_invariants(report, {"event_user_exists": 10}).collect()
+
+
 def test_generated_files_mirror_counts_and_schemas(spark, small_root):
     raw = RawTables(spark, small_root)
     rows = {r.table_name: (r.row_count, r.schema_ddl) for r in generation.gen_dataset_audit_job(spark, small_root).collect()}
