@@ -42,7 +42,10 @@ def features(text: str | None) -> np.ndarray:
     for low in range(0, len(words), SLICE_WORDS):
         part = words[low : low + SLICE_WORDS]
         hashes = np.array([crc32(w) for w in part], np.uint64)
-        values = [hashes, np.full(np.count_nonzero(hashes[1:] == hashes[:-1]), REPEATED_WORD)]
+        # The last word of the slice before, if any, can be repeated by the first one here.
+        before = np.array([crc32(w) for w in words[max(0, low - 1) : low]], np.uint64)
+        before = np.concatenate((before, hashes[:-1]))
+        values = [hashes, np.full(np.count_nonzero(hashes[len(hashes) - len(before) :] == before), REPEATED_WORD)]
         signs = np.frombuffer(b" " + b" ".join(part) + b" ", np.uint8)
         spaces = signs == 32
         for n in NGRAMS:
@@ -104,6 +107,8 @@ def held_out(doc_id: Column, folds: int = 5) -> Column:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> QualityModel:
     """Train on at most ``limit`` labelled documents that aren't held out.
 
+    Of rows with the same doc_id one is used, so the sample keeps its bound.
+
     The documents with the smallest hashed ids are taken, so the sample doesn't
     depend on how the tables are stored. Rows without a label are ignored;
     without any labelled document every text scores 0.5.
@@ -131,6 +136,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAIN
         .join(F.broadcast(wanted), "doc_id")
         .select(F.col("doc_id").cast("long"), "quality", "text")
         .mapInArrow(gather, "doc_id long, quality int, buckets binary, shares binary")
+        .groupBy("doc_id", "quality")
+        .agg(F.min(F.struct("buckets", "shares")).alias("text"))
+        .select("doc_id", "quality", "text.*")
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.quality, r.buckets))

@@ -166,11 +166,16 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 (of each turn's role and text, a line
     break after each), loss_chars, loss_sha256 and formatted_chars.
+
+    Rows without a conv_id are one conversation. Null roles and texts are empty,
+    repeated rows are turns of their own, and an empty table gives no rows.
     """
-    found = read_branches(format_branches(as_trees(conversations)))
+    # Text stands for the id, since joins find no null.
+    named = conversations.withColumn("conv_id", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
+    found = read_branches(format_branches(as_trees(named)))
     turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return found.select(
-        F.col("tree_id").alias("conv_id"),
+        F.when(F.col("tree_id") != "", F.col("tree_id")).cast(conversations.schema["conv_id"].dataType).alias("conv_id"),
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),

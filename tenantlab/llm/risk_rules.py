@@ -11,8 +11,9 @@ cutoffs may be, for each stratum:
    is divided by the number of tests;
 4. the strictest set that passes is taken; where none does, the rules are off.
 
+Documents that the base rule rejects (too short or too repetitive) take no part.
 So with probability ``1 - error`` the rules together reject no more than that
-share of the good documents of any stratum. All work is in DataFrame functions.
+share of the other good documents of any stratum. All work is in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -44,6 +45,11 @@ def _values() -> dict[str, Column]:
     return {measure: F.col(count) / of for measure, (count, of) in zip(MEASURES, counts)}
 
 
+def _base_failed() -> Column:
+    """Whether a document is too short or has too many words in repeated windows."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """P(X <= k) for X binomial with n draws of probability p; 1 where k >= n * p.
 
@@ -71,7 +77,7 @@ def fit_cutoffs(
     A stratum without enough good documents gets no rows.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    known = stats.join(good, "doc_id").select(
+    known = stats.where(~_base_failed()).join(good, "doc_id").select(
         "stratum",
         F.struct(*[v.alias(m) for m, v in _values().items()]).alias("values"),
         (F.crc32(F.col("doc_id").cast("string")) % 2 == 0).alias("tests"),
@@ -155,10 +161,9 @@ def apply_rules(docs: DataFrame, labels: DataFrame, with_rows: bool = False) ->
     broken = F.array_compact(
         F.array(*[F.when(v > F.element_at("cutoffs", m), F.lit(m)) for m, v in _values().items()])
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         stats.join(cutoffs, "stratum", "left")
-        .withColumn("base_failed", failed)
+        .withColumn("base_failed", _base_failed())
         .withColumn("broken", F.coalesce(broken, F.array().cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
         .select(

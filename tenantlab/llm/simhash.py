@@ -29,6 +29,7 @@ HASH_SEED = 42
 BITS = 64
 # A bucket with more fingerprints is covered anew over the bits its key leaves free.
 BUCKET_LIMIT = 4096
+FINGERPRINTS = "doc_id long, digest long, bits long"
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -51,16 +52,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and ``bits``, the fingerprint as a signed long, for each row of ``docs``."""
+    """doc_id, ``digest`` (a hash of the text) and ``bits``, the fingerprint as a signed
+    long, for each row of ``docs``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            columns = [batch.column(0), batch.column(2), pa.array(bits.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, bits long"
-    )
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text)).mapInArrow(scan, FINGERPRINTS)
 
 
 def covering_masks(radius: int, free: int = -1, seed: int = 0) -> list[int]:
@@ -185,6 +187,23 @@ def fingerprint_links(bits: DataFrame, radius: int = RADIUS, limit: int = BUCKET
     return links
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``fingerprints`` of ``docs`` with the ``first`` row of each one's group: the
+    smallest doc_id, and of different texts with that id the smallest digest."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "simhash")
+    fingerprints(docs, shingle_words).write.parquet(path)
+    marked = spark.read.schema(FINGERPRINTS).parquet(path)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")
+    least = marked.groupBy("bits").agg(F.min(row).alias("first"))
+    roots = connected_components(fingerprint_links(marked.select("bits").distinct(), radius))
+    members = least.join(roots, least.bits == roots.node, "left").select(
+        "bits", "first", F.coalesce("root", "bits").alias("root")
+    )
+    groups = members.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(members.select("bits", "root").join(groups, "root").select("bits", "first"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Fingerprint and group of every row of ``docs`` (doc_id, text).
 
@@ -194,32 +213,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     linked like any other. Repeated rows are returned as often as they occur; a
     null doc_id is never the smallest unless its whole group has none.
     """
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "simhash")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    marked = spark.read.schema("doc_id long, bits long").parquet(path)
-    least = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(marked.select("bits").distinct(), radius))
-    members = least.join(roots, least.bits == roots.node, "left").select(
-        "bits", "first_id", F.coalesce("root", "bits").alias("root")
-    )
-    groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = members.join(groups, "root").select("bits", "component_id")
-    return marked.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the one with
-    the smallest doc_id stays, once. Rows without a doc_id all stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("copies"))
-    kept = docs.join(first, "doc_id")
-    repeated = kept.where("copies > 1").dropDuplicates(["doc_id"])
-    return (
-        kept.where("copies = 1").union(repeated).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """The rows of ``docs`` without near-duplicates: of each group one row stays.
+
+    That is the one with the smallest doc_id; rows without an id stay only where
+    their whole group has none. Different texts with one id are rows like any others.
+    """
+    groups = _grouped(docs, shingle_words, radius)
+    own_id = F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    first = (
+        groups.where(own_id & (F.col("digest") == F.col("first.digest")))
+        .groupBy("doc_id", "digest")
+        .agg(F.count("*").alias("copies"))
+        .select(F.col("doc_id").alias("first_id"), "digest", "copies")
+    )
+    text = F.col("text").cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("digest"))
+    kept = rows.join(first, (rows.digest == first.digest) & rows.id.eqNullSafe(first.first_id)).select(
+        "row", "id", rows.digest, "copies"
     )
+    repeated = kept.where("copies > 1").dropDuplicates(["id", "digest"])
+    return kept.where("copies = 1").union(repeated).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ must have one counterpart in the document, as it has in a copy (the value
 itself) and in a re-parameterised question (a new value each time).
 
 Items with too few windows that say something, such as short questions and rows
-of numbers, are found where a document holds all their words in a row.
+of numbers, are found where a document holds all their words in a row. One or two
+words have to be a line or a sentence of their own.
 
 The work is in DataFrame functions: one pass over the corpus makes the windows,
 a second reads only the documents that have matched.
@@ -32,6 +33,8 @@ MIN_PLAIN_WORDS = 4
 MIN_MATCHES = 4
 # Matches count together while the words before them differ by up to so many.
 MAX_DRIFT = 8
+# Shorter items count only where they stand alone.
+LEAST_INSIDE_WORDS = 3
 # Benchmark windows are broadcast up to this many rows (24 bytes each), else shuffled.
 MAX_BROADCAST_WINDOWS = 500_000
 
@@ -137,11 +140,12 @@ def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame | None:
         .distinct()
     )
     around = lambda words: F.concat(F.lit(" "), words, F.lit(" "))
+    alone = F.exists(F.split("text", "[.!?\\n\\r]+"), lambda sentence: _spaced(sentence) == F.col("run"))
     return (
-        docs.select("doc_id", around(_spaced(F.col("text"))).alias("words"))
+        docs.select("doc_id", "text", around(_spaced(F.col("text"))).alias("words"))
         .join(found, "doc_id")
         .join(runs, "hash")
-        .where(F.contains("words", around(F.col("run"))))
+        .where(F.contains("words", around(F.col("run"))) & ((F.col("width") >= LEAST_INSIDE_WORDS) | alone))
         .select("doc_id", "item_id", "slots")
     )
 
@@ -152,8 +156,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     Returns one row for each pair: doc_id, item_id, share (of the item's windows
     that are telling), slots (values the item puts into placeholders) and changed
     (those that the document replaces). An item with few telling windows, or none,
-    is found by all its words in a row, so one of a single word is found wherever
-    that word is. Null texts and texts without words match nothing; repeated rows
+    is found by all its words in a row, and one of one or two words only where they
+    are a line or a sentence of their own. Null texts and texts without words match nothing; repeated rows
     give a pair once; rows without an id are ignored.
     """
     spark = docs.sparkSession
@@ -277,8 +281,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item.
+
+    Rows are told apart by their texts, so missing and repeated ids don't matter.
+    """
+    leaks = find_leaks(docs.select(F.xxhash64("text").alias("doc_id"), "text"), benchmark)
+    return docs.join(leaks.select(F.col("doc_id").alias("_leak")).distinct(), F.xxhash64(docs["text"]) == F.col("_leak"), "anti")
 
 
 def find_leaks_job(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,15 @@ def test_groups_of_texts_with_copies_nulls_and_repeated_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_rows_not_ids_are_dropped(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(1, one), (1, other), (2, one), (None, other), (None, "only here and nowhere else"), (None, "only here and nowhere else")]
+    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id int, text string, copies string, digest int")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text[:2]) for r in kept.collect()) == [("1", "a0"), ("1", "b0"), ("None", "on")]
+
+
 @pytest.mark.parametrize("limit", [4096, 5])
 def test_every_chain_within_the_radius_is_found_whatever_the_bucket_limit(spark, limit):
     rng = random.Random(limit)

@@ -34,7 +34,8 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert got[2, 10].changed == 5
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5, 6, 8, 9]
+    # The question also goes where the document has no id.
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [3, 4, 5, 6, 8, 9]
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
 
@@ -57,6 +58,14 @@ def test_copies_of_short_items_and_of_items_full_of_numbers(spark):
     assert got == {(1, 1): (1, 0), (2, 2): (1, 0), (6, 5): (1, 0)}
 
 
+def test_items_of_a_word_or_two_count_only_alone(spark):
+    docs = ["Photosynthesis takes place in leaves.", "Name it.\nphotosynthesis\nIt needs light.", "A test. Solar power? Yes.", "solar power plants"]
+    docs += ["long " * 40_000 + "solar power"]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Photosynthesis"), (2, "Solar power")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 1), (2, 2)}
+
+
 def test_leaks_with_values_of_other_lengths_and_added_words(spark):
     longer = QUESTION.replace("Anna", "Mary Ann").replace("120 km", "1,200 km").replace("3 hours", "2.5 hours")
     docs = [
