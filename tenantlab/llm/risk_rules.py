@@ -91,6 +91,10 @@ def fit_cutoffs(
         .agg(*quantiles)
         .select("stratum", F.array_distinct(sets).alias("cutoffs"))
     )
+    # A row for each stratum: stored, so that Spark needn't shuffle the documents by stratum.
+    path = new_work_dir(stats.sparkSession, "proposed-cutoffs")
+    proposed.write.parquet(path)
+    proposed = stats.sparkSession.read.schema(proposed.schema).parquet(path)
 
     def rejects(cutoffs: Column) -> Column:
         return reduce(or_, [F.col("values")[m] > cutoffs[m] for m in MEASURES])
