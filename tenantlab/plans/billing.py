@@ -10,6 +10,8 @@ or account never meets a row-level join.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,6 +181,60 @@ GROUP BY 1, 2, 3
 """
 
 
+CUBE_COLUMNS = ("tier", "region", "plan", "month")
+
+
+def revenue_cube(payments: DataFrame, subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Paid amounts per currency for every combination of tier, region, plan and month.
+
+    One row for each group of each of the 16 combinations. ``totals_over`` names the
+    columns that a row adds up, joined by commas; they are null there, while a null in
+    another column is a missing value. Amounts of different currencies aren't added.
+    Payments are reduced to the finest groups before they are added up 16 ways.
+    """
+    paid = distinct_payments(payments.where("status = 'paid'")).select(
+        "subscription_id", "currency", "amount", isotime.utc_month(isotime.iso_epoch("paid_at")).alias("month")
+    )
+    finest = (
+        paid.groupBy("subscription_id", "currency", "month")
+        .agg(F.count("*").alias("paid_count"), F.sum(F.col("amount").cast("decimal(38,2)")).alias("paid_amount"))
+        .join(subscriptions.select("subscription_id", "account_id", "plan").dropDuplicates(["subscription_id"]), "subscription_id", "left")
+        .join(accounts.select("account_id", "tier", "region").dropDuplicates(["account_id"]), "account_id", "left")
+        .groupBy("currency", *CUBE_COLUMNS)
+        .agg(F.sum("paid_count").alias("paid_count"), F.sum("paid_amount").alias("paid_amount"))
+    )
+    sets = [["currency", *kept] for n in range(len(CUBE_COLUMNS) + 1) for kept in combinations(CUBE_COLUMNS, n)]
+    summed = [F.when(F.grouping(c) == 1, F.lit(c)) for c in CUBE_COLUMNS]
+    return (
+        finest.groupingSets([[F.col(c) for c in kept] for kept in sets], "currency", *CUBE_COLUMNS)
+        .agg(
+            F.concat_ws(",", *summed).alias("totals_over"),
+            F.sum("paid_count").alias("paid_count"),
+            F.coalesce(F.sum("paid_amount"), F.lit(0)).cast("double").alias("paid_amount"),
+        )
+        .select("totals_over", *CUBE_COLUMNS, "currency", "paid_count", "paid_amount")
+    )
+
+
+REVENUE_CUBE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments WHERE status = 'paid'),
+r AS (SELECT a.tier, a.region, s.plan, p.currency, p.amount,
+             CAST(date_trunc('month', try_strptime(p.paid_at, '%Y-%m-%dT%H:%M:%SZ')) AS DATE) AS month
+      FROM p LEFT JOIN subscriptions s ON p.subscription_id = s.subscription_id
+             LEFT JOIN accounts a ON s.account_id = a.account_id)
+SELECT concat_ws(',', CASE WHEN grouping(tier) = 1 THEN 'tier' END, CASE WHEN grouping(region) = 1 THEN 'region' END,
+                 CASE WHEN grouping(plan) = 1 THEN 'plan' END, CASE WHEN grouping(month) = 1 THEN 'month' END) AS totals_over,
+       tier, region, plan, month, currency, count(*) AS paid_count,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS paid_amount
+FROM r GROUP BY currency, CUBE (tier, region, plan, month)
+"""
+
+
+def revenue_cube_job(spark: SparkSession, root: str) -> DataFrame:
+    raw = RawTables(spark, root)
+    return revenue_cube(raw.payments, raw.subscriptions, raw.accounts)
+
+
 def amount_lognormal_fit(payments: DataFrame) -> DataFrame:
     """Fit of the log-normal amount shape: n, mean and sample standard
     deviation of ln(amount), exact median and mean amount.

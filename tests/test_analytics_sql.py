@@ -12,6 +12,7 @@ CASES = {
     "revenue_by_plan": (billing.revenue_by_plan_job, billing.REVENUE_BY_PLAN_SQL),
     "payment_status_mix": (billing.payment_status_mix_job, billing.PAYMENT_STATUS_MIX_SQL),
     "revenue_by_tier_region": (billing.revenue_by_tier_region_job, billing.REVENUE_BY_TIER_REGION_SQL),
+    "revenue_cube": (billing.revenue_cube_job, billing.REVENUE_CUBE_SQL),
     "amount_lognormal_fit": (billing.amount_lognormal_fit_job, billing.AMOUNT_LOGNORMAL_FIT_SQL),
     "payments_outside_subscription": (billing.payments_outside_subscription_job,
                                       billing.PAYMENTS_OUTSIDE_SUBSCRIPTION_SQL),
