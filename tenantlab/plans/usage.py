@@ -535,15 +535,18 @@ def usage_anomalies(events: DataFrame) -> DataFrame:
         "account_id", "first", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("event_date")
     )
     same_weekday = Window.partitionBy("account_id", F.dayofweek("event_date")).orderBy("event_date")
-    # Middle of the eight values: the mean of the two in the middle.
-    median = lambda values: (F.get(values, PATTERN_WEEKS // 2 - 1) + F.get(values, PATTERN_WEEKS // 2)) / 2
+    # The mean of the two values in the middle.
+    middle = lambda values: F.slice(F.array_sort(values), PATTERN_WEEKS // 2, 2)
+    median = lambda values: F.aggregate(middle(values), F.lit(0.0), lambda total, n: total + n) / 2
+    # A generated column is computed once a row; the filter below would repeat a plain one's expression.
+    once = lambda name, value: F.inline(F.array(F.struct(value.alias(name))))
     days = (
         calendar.join(daily, ["account_id", "event_date"], "left")
         .withColumn("events", F.coalesce("events", F.lit(0).cast("long")))
         .withColumn("earlier", F.array(*[F.lag("events", week).over(same_weekday) for week in range(1, PATTERN_WEEKS + 1)]))
         .where(F.datediff("event_date", "first") >= 7 * PATTERN_WEEKS)
-        .withColumn("baseline", median(F.array_sort("earlier")))
-        .withColumn("spread", median(F.array_sort(F.transform("earlier", lambda n: F.abs(n - F.col("baseline"))))))
+        .select("*", once("baseline", median("earlier")))
+        .select("*", once("spread", median(F.transform("earlier", lambda n: F.abs(n - F.col("baseline"))))))
     )
     limit = ANOMALY_FACTOR * F.greatest("spread", F.sqrt("baseline"), F.lit(1.0))
     return days.where(F.abs(F.col("events") - F.col("baseline")) > limit).select(
