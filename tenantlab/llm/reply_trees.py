@@ -30,22 +30,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def as_trees(conversations: DataFrame) -> DataFrame:
-    """Turn conversations (conv_id, turn, role, text) into trees without branches.
+def turn_links(conversations: DataFrame) -> DataFrame:
+    """Link the turns of conversations (conv_id, turn) as trees without branches.
 
-    Each row answers the one before it by turn; rows of equal turn follow by role
-    and text. Repeated rows are messages of their own.
+    Returns tree_id, node_id (the turn) and parent_id, the turn before it.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    node = F.row_number().over(order).cast("long")
-    return conversations.select(F.col("conv_id").alias("tree_id"), node.alias("node_id"), "role", "text").select(
-        "tree_id",
-        "node_id",
-        F.when(F.col("node_id") > 1, F.col("node_id") - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    turns = conversations.select(F.col("conv_id").alias("tree_id"), F.col("turn").alias("node_id")).distinct()
+    return turns.withColumn("parent_id", F.lag("node_id").over(Window.partitionBy("tree_id").orderBy("node_id")))
 
 
 def _stored(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
@@ -99,35 +90,51 @@ def branch_members(messages: DataFrame) -> DataFrame:
     return members
 
 
-def format_branches(messages: DataFrame, branches: int | None = None) -> DataFrame:
+def rank_branches(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Rank the branches of each tree by the mean score of their messages.
+
+    ``scores`` has tree_id, node_id and score. Returns tree_id, leaf_id and rank.
+    """
+    mean = F.avg(F.coalesce("score", F.lit(0.0))).alias("score")
+    scored = members.join(scores, ["tree_id", "node_id"]).groupBy("tree_id", "leaf_id").agg(mean)
+    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id"))
+    return scored.select("tree_id", "leaf_id", rank.alias("rank"))
+
+
+def format_branches(messages: DataFrame, branches: int | None = None, links: DataFrame | None = None) -> DataFrame:
     """Format the ``branches`` best branches (default: all) of every reply tree.
 
-    ``messages`` has tree_id, node_id (unique in its tree), parent_id, role, text
-    and score. Returns tree_id, leaf_id, rank, formatted and loss_spans: start
-    (from 1) and length, in characters of ``formatted``, of every text that is
-    trained on, which are those of the assistant.
+    ``messages`` has tree_id, node_id, parent_id, role, text and score. Where one
+    message has several rows, these are turns in the order of role and text, and
+    ``links`` gives tree_id, node_id and parent_id once for each message. Returns
+    tree_id, leaf_id, rank, formatted and loss_spans: start (from 1) and length, in
+    characters of ``formatted``, of every text that is trained on, which are those
+    of the assistant.
 
     Null roles and texts are empty, null scores zero; equal scores rank by
     leaf_id; rows without a tree_id or node_id are ignored.
+
+    Branches are found and ranked without the texts, which then join only the
+    chosen ones.
     """
-    messages = messages.where("tree_id is not null and node_id is not null")
-    members = branch_members(messages)
-    text = escape(F.coalesce("text", F.lit("")))
-    role = F.url_encode(F.coalesce("role", F.lit("")))
+    known = "tree_id is not null and node_id is not null"
+    messages = messages.where(known)
+    members = branch_members(messages if links is None else links.where(known))
+    ranks = rank_branches(members, messages.select("tree_id", "node_id", "score"))
+    if branches is not None:
+        ranks = ranks.where(F.col("rank") <= branches)
+    said = messages.select(
+        "tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    turn = F.struct((-F.col("up")).alias("at"), "role", "text")
     turns = (
-        members.join(messages.select("tree_id", "node_id", "role", "text", "score"), ["tree_id", "node_id"])
-        .groupBy("tree_id", "leaf_id")
-        .agg(
-            F.avg(F.coalesce("score", F.lit(0.0))).alias("score"),
-            F.array_sort(F.collect_list(F.struct((-F.col("up")).alias("at"), role.alias("role"), text.alias("text")))).alias(
-                "turns"
-            ),
-        )
+        members.join(ranks, ["tree_id", "leaf_id"])
+        .join(said, ["tree_id", "node_id"])
+        .groupBy("tree_id", "leaf_id", "rank")
+        .agg(F.array_sort(F.collect_list(turn)).alias("turns"))
     )
-    rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("score"), "leaf_id"))
-    turns = turns.withColumn("rank", rank)
-    if branches is not None:
-        turns = turns.where(F.col("rank") <= branches)
+    safe = lambda t: F.struct(F.url_encode(t["role"]).alias("role"), escape(t["text"]).alias("text"))
+    turns = turns.withColumn("turns", F.transform("turns", safe))
     head = lambda t: F.concat(F.lit(TURN_START), t["role"], F.lit("\n"))
     whole = F.transform("turns", lambda t: F.concat(head(t), t["text"], F.lit(TURN_END)))
     no_spans = F.array().cast("array<struct<start:int,length:int>>")
@@ -167,12 +174,21 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     Returns conv_id, n_turns, turns_sha256 (of each turn's role and text, a line
     break after each), loss_chars, loss_sha256 and formatted_chars.
 
-    Rows without a conv_id are one conversation. Null roles and texts are empty,
-    repeated rows are turns of their own, and an empty table gives no rows.
+    Rows without a conv_id are one conversation, and rows without a turn come
+    first. Rows of equal turn follow by role and text. Null roles and texts are
+    empty, repeated rows are turns of their own, and an empty table gives no rows.
     """
-    # Text stands for the id, since joins find no null.
-    named = conversations.withColumn("conv_id", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
-    found = read_branches(format_branches(as_trees(named)))
+    # Text stands for the id and the lowest number for the turn, since joins find no null.
+    named = conversations.select(
+        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_id"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(-(2**63))).alias("turn"),
+        "role",
+        "text",
+    )
+    messages = named.select(
+        F.col("conv_id").alias("tree_id"), F.col("turn").alias("node_id"), "role", "text", F.lit(0.0).alias("score")
+    )
+    found = read_branches(format_branches(messages, links=turn_links(named)))
     turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return found.select(
         F.when(F.col("tree_id") != "", F.col("tree_id")).cast(conversations.schema["conv_id"].dataType).alias("conv_id"),

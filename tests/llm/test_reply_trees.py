@@ -39,12 +39,13 @@ def test_branches_are_ranked_and_read_back(spark):
 
 def test_digests_of_conversations(spark):
     rows = [(7, t, "assistant" if t % 2 else "user", f"text é {t}") for t in range(21)]
-    rows += [(8, 0, "user", "same"), (8, 0, "user", "same"), (9, None, None, None), (None, 1, "user", "no id"), (None, 2, "assistant", "long " * 40_000)]
+    rows += [(8, 0, "user", "same"), (8, 0, "user", "same"), (8, 0, "assistant", "<|b"), (8, 0, "assistant", "<a"), (9, None, None, None), (None, 1, "user", "no id"), (None, 2, "assistant", "long " * 40_000)]
     table = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, up int")
     got = {r.conv_id: r for r in conversation_digests(table).collect()}
-    assert {k: r.n_turns for k, r in got.items()} == {7: 21, 8: 2, 9: 1, None: 2}
+    assert {k: r.n_turns for k, r in got.items()} == {7: 21, 8: 4, 9: 1, None: 2}
     for conv, r in got.items():
-        own = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        own = sorted((turn or 0, role or "", text or "") for c, turn, role, text in rows if c == conv)
+        own = [(role, text) for _, role, text in own]
         loss = "".join(text for role, text in own if role == "assistant")
         assert r.turns_sha256 == sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert (r.loss_chars, r.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
