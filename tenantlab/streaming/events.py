@@ -8,23 +8,27 @@ written per micro-batch in ways that make a replayed batch harmless:
 * ``ingest_events_stream``: insert-only merge by event_id into the staged
   table (partitioned by event date) and into the quarantine.
 * ``hourly_event_counts_stream``: watermarked de-duplication and an hourly
-  count in update mode; each batch's updated counts are written to a folder
-  named by batch id (overwritten on replay), and the result table keeps the
-  latest count per hour and type.
-* ``late_events_monitor``: each batch lands the times of its events; the
-  report takes the running maximum in delivery order over all that has landed,
-  so it doesn't matter in which order files arrive.
+  count in update mode, merged into one result table with a version per batch.
+* ``late_events_monitor``: each batch lands the times of its events and ranks
+  only the ranges of ids that they change, so it doesn't matter in which order
+  files arrive.
+* ``live_sessions``: each batch's sessions join those that can still grow;
+  sessions too old for that are written once and never read again by the stream.
+
+The last two keep a folder per batch and note it in a log once it is whole. A
+replayed batch starts from the one before it and overwrites its own folders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime
-from tenantlab.operators.merge import insert_new_rows, try_read
+from tenantlab.operators.merge import insert_new_rows, read_dimension, try_read, write_version
 from tenantlab.operators.ordered import ordered_prefix
 from tenantlab.plans.staging import STAGED_EVENT_COLUMNS, stage_events
+from tenantlab.plans.usage import user_sessions
 from tenantlab.session import materialize, new_work_dir
 from tenantlab.sources.raw import USAGE_EVENTS, RawTables
 
@@ -55,6 +59,18 @@ def _run(stream_writer, checkpoint: str, available_now: bool) -> None:
         query.awaitTermination()
 
 
+def _log_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch bigint").coalesce(1).write.mode("append").parquet(f"{root}/batches")
+
+
+def _last_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The last batch (before ``before``) whose folders under ``root`` are whole."""
+    log = try_read(spark, f"{root}/batches")
+    if log is None:
+        return None
+    return (log if before is None else log.where(F.col("batch") < before)).agg(F.max("batch")).first()[0]
+
+
 def ingest_events_stream(spark: SparkSession, stream: DataFrame, app_users: DataFrame, staged_path: str,
                          quarantine_path: str, checkpoint: str, available_now: bool = True) -> None:
     """Stage each micro-batch and merge it by event_id into the staged table
@@ -90,55 +106,171 @@ def hourly_event_counts_stream(spark: SparkSession, stream: DataFrame, result_pa
         F.count(F.lit(1)).alias("events")
     )
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("compression", "zstd").parquet(f"{result_path}/updates/batch={batch_id}"))
+    def merge_counts(batch: DataFrame, batch_id: int) -> None:
+        stored = read_dimension(spark, result_path)
+        if stored is not None:
+            # Events are only ever added to an hour, so its latest count is its largest.
+            batch = batch.unionByName(stored).groupBy("hour_start", "event_type").agg(F.max("events").alias("events"))
+        write_version(spark, result_path, batch)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_updates), checkpoint, available_now)
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge_counts), checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """Latest count per (hour_start, event_type) over all written batches."""
-    updates = try_read(spark, f"{result_path}/updates")
-    if updates is None:
+    """Latest count per (hour_start, event_type)."""
+    counts = read_dimension(spark, result_path)
+    if counts is None:
         return spark.createDataFrame([], "hour_start timestamp, event_type string, events bigint")
-    latest = updates.groupBy("hour_start", "event_type").agg(
-        F.max_by("events", "batch_id").alias("events")
-    )
-    return latest.select("hour_start", "event_type", F.col("events").cast("bigint"))
+    return counts
 
 
-LATE_SCHEMA = "event_id bigint, occurred_at timestamp, max_seen_before timestamp, lateness_seconds bigint"
+IDS_PER_RANGE = 250_000
+TIMES_SCHEMA = "event_id bigint, epoch bigint, id_range bigint, batch bigint"
+RANGES_SCHEMA = "id_range bigint, top bigint, before bigint, ranked_in bigint"
+LATE_SCHEMA = "event_id bigint, epoch bigint, seen bigint, id_range bigint, batch bigint"
 
 
 def late_events_monitor(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str,
-                        available_now: bool = True) -> None:
-    """Land the id and time of every event for ``read_late_events``."""
+                        threshold_seconds: int = 3600, available_now: bool = True) -> None:
+    """Report events whose time is more than ``threshold_seconds`` behind the latest
+    time among events delivered before them (by event_id).
+
+    A small table holds, for each range of ids, its latest time and the latest one
+    before it. A batch ranks the events of a range again only if it adds some or
+    changes the latest time before it.
+    """
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        times = batch.select("event_id", isotime.iso_epoch("occurred_at").alias("epoch")).dropna().distinct()
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        times = batch.select("event_id", isotime.iso_epoch("occurred_at").alias("epoch")).dropna()
+        times = times.withColumn("id_range", F.floor(F.col("event_id") / IDS_PER_RANGE))
         times.write.mode("overwrite").option("compression", "zstd").parquet(f"{result_path}/times/batch={batch_id}")
+        landed = spark.read.schema(TIMES_SCHEMA).parquet(f"{result_path}/times").where(F.col("batch") <= batch_id)
+
+        last = _last_batch(spark, result_path, batch_id)
+        old = (
+            spark.createDataFrame([], RANGES_SCHEMA)
+            if last is None
+            else spark.read.schema(RANGES_SCHEMA).parquet(f"{result_path}/ranges/batch={last}")
+        )
+        new = landed.where(F.col("batch") == batch_id).groupBy("id_range").agg(F.max("epoch").alias("top"))
+        tops = (
+            old.select("id_range", "top", F.lit(False).alias("added"))
+            .unionByName(new.withColumn("added", F.lit(True)))
+            .groupBy("id_range")
+            .agg(F.max("top").alias("top"), F.max("added").alias("added"))
+        )
+        ranges = ordered_prefix(tops, "id_range", "top", "before", "max").join(
+            old.select("id_range", F.col("before").alias("old_before"), "ranked_in"), "id_range", "left"
+        )
+        changed = F.col("added") | ~F.col("before").eqNullSafe(F.col("old_before"))
+        ranges = ranges.select(
+            "id_range", "top", "before", F.when(changed, F.lit(batch_id)).otherwise(F.col("ranked_in")).alias("ranked_in")
+        )
+        path = f"{result_path}/ranges/batch={batch_id}"
+        ranges.write.mode("overwrite").parquet(path)
+
+        again = spark.read.schema(RANGES_SCHEMA).parquet(path).where(F.col("ranked_in") == batch_id)
+        low, high = again.agg(F.min("id_range"), F.max("id_range")).first()
+        # Copies of an event have its id, so a frame of smaller ids leaves them out.
+        earlier = Window.partitionBy("id_range").orderBy("event_id").rangeBetween(Window.unboundedPreceding, -1)
+        seen = F.greatest("before", F.max("epoch").over(earlier))
+        late = (
+            landed.where(F.col("id_range").between(F.lit(low), F.lit(high)))
+            .join(again.select("id_range", "before"), "id_range")
+            .select("event_id", "epoch", seen.alias("seen"), "id_range")
+            .where(F.col("seen") - F.col("epoch") > threshold_seconds)
+            .distinct()
+        )
+        late.write.mode("overwrite").option("compression", "zstd").parquet(f"{result_path}/late/batch={batch_id}")
+        _log_batch(spark, result_path, batch_id)
 
-    _run(stream.writeStream.foreachBatch(land), checkpoint, available_now)
+    _run(stream.writeStream.foreachBatch(rank), checkpoint, available_now)
 
 
-def read_late_events(spark: SparkSession, result_path: str, threshold_seconds: int = 3600) -> DataFrame:
-    """Events whose time is more than ``threshold_seconds`` behind the latest
-    time among events delivered before them (by event_id)."""
-    landed = try_read(spark, f"{result_path}/times")
-    if landed is None:
-        return spark.createDataFrame([], LATE_SCHEMA)
-    times = landed.select("event_id", "epoch").dropDuplicates(["event_id"])
-    seen = ordered_prefix(times, "event_id", F.col("epoch"), "seen", "max")
-    lateness = F.col("seen") - F.col("epoch")
-    return seen.where(lateness > threshold_seconds).select(
+def read_late_events(spark: SparkSession, result_path: str) -> DataFrame:
+    """The report of ``late_events_monitor``: of each range of ids, what its last ranking found."""
+    last = _last_batch(spark, result_path)
+    if last is None:
+        late = spark.createDataFrame([], LATE_SCHEMA)
+    else:
+        ranges = spark.read.schema(RANGES_SCHEMA).parquet(f"{result_path}/ranges/batch={last}")
+        late = spark.read.schema(LATE_SCHEMA).parquet(f"{result_path}/late").join(
+            ranges.select("id_range", F.col("ranked_in").alias("batch")), ["id_range", "batch"]
+        )
+    return late.select(
         "event_id",
         isotime.epoch_to_ts(F.col("epoch")).alias("occurred_at"),
         isotime.epoch_to_ts(F.col("seen")).alias("max_seen_before"),
-        lateness.cast("bigint").alias("lateness_seconds"),
+        (F.col("seen") - F.col("epoch")).alias("lateness_seconds"),
     )
 
 
+SESSIONS_SCHEMA = ("user_id bigint, session_start timestamp, session_end timestamp, events bigint, "
+                   "event_types array<string>, closed boolean, batch bigint")
+
+
+def join_sessions(pieces: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Join pieces of sessions (user_id, session_start, session_end, events, event_types)
+    of a user that are at most ``gap_seconds`` apart.
+
+    Pieces from one source lie more than the gap apart, so even the busiest user has
+    few of them a day, and one task can order them.
+    """
+    by_start = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_timestamp("session_start") - F.unix_timestamp("reached") > gap_seconds
+    numbered = pieces.withColumn("reached", reached).withColumn("number", F.count_if(apart).over(
+        by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ))
+    return numbered.groupBy("user_id", "number").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("event_types")))).alias("event_types"),
+    ).drop("number")
+
+
+def live_sessions(spark: SparkSession, stream: DataFrame, result_path: str, checkpoint: str, gap_seconds: int = 1800,
+                  max_lateness_days: int = 31, available_now: bool = True) -> None:
+    """Keep each user's sessions up to date while the log streams in.
+
+    Events up to ``max_lateness_days`` behind the latest event time still extend or
+    join sessions. A session that no such event can reach any more is closed.
+    """
+    timed = stream.withColumn("occurred_ts", isotime.parse_iso("occurred_at")).where(F.col("occurred_ts").isNotNull())
+    unique = timed.withWatermark("occurred_ts", f"{max_lateness_days} days").dropDuplicates(["event_id", "occurred_ts"])
+
+    def merge_sessions(batch: DataFrame, batch_id: int) -> None:
+        # Finding sessions reads the events twice, but the state of the stream only once.
+        events = materialize(batch.select("event_id", "user_id", "event_type", "occurred_at"))
+        sessions = user_sessions(events, gap_seconds).drop("session_seq")
+        closed = F.lit(False)
+        last = _last_batch(spark, result_path, batch_id)
+        if last is not None:
+            stored = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{result_path}/sessions")
+            growing = stored.where((F.col("batch") == last) & ~F.col("closed")).drop("batch", "closed")
+            sessions = join_sessions(sessions.unionByName(growing), gap_seconds)
+            # The next batch can hold events as late as the watermark of this one allows.
+            latest = growing.agg(F.max(F.unix_timestamp("session_end"))).first()[0]
+            if latest is not None:
+                closed = F.unix_timestamp("session_end") + gap_seconds < latest - max_lateness_days * 86400
+        (sessions.withColumn("closed", closed).write.mode("overwrite").partitionBy("closed")
+         .option("compression", "zstd").parquet(f"{result_path}/sessions/batch={batch_id}"))
+        _log_batch(spark, result_path, batch_id)
+
+    _run(unique.writeStream.foreachBatch(merge_sessions), checkpoint, available_now)
+
+
+def read_live_sessions(spark: SparkSession, result_path: str) -> DataFrame:
+    """All sessions: user_id, session_start, session_end, events, event_types and closed."""
+    last = _last_batch(spark, result_path)
+    if last is None:
+        return spark.createDataFrame([], SESSIONS_SCHEMA).drop("batch")
+    stored = spark.read.schema(SESSIONS_SCHEMA).parquet(f"{result_path}/sessions")
+    current = (F.col("batch") == last) | (F.col("closed") & (F.col("batch") < last))
+    return stored.where(current).drop("batch")
+
+
 def ingest_events_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored usage log into a staged event table; returns the table."""
     out = new_work_dir(spark, "ingest_events_stream")
@@ -164,6 +296,14 @@ def late_events_monitor_job(spark: SparkSession, root: str) -> DataFrame:
     return read_late_events(spark, f"{out}/result")
 
 
+def live_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored usage log into sessions; returns them."""
+    out = new_work_dir(spark, "live_sessions")
+    stream = read_event_stream(spark, f"{root}/{STORED_LOG}")
+    live_sessions(spark, stream, f"{out}/result", f"{out}/checkpoint")
+    return read_live_sessions(spark, f"{out}/result")
+
+
 HOURLY_EVENT_COUNTS_SQL = """
 WITH e AS (SELECT DISTINCT event_id, event_type, try_strptime(occurred_at, '%Y-%m-%dT%H:%M:%SZ') AS ts FROM usage_events)
 SELECT date_trunc('hour', ts) AS hour_start, event_type, count(*) AS events FROM e WHERE ts IS NOT NULL GROUP BY 1, 2

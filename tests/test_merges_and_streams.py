@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tenantlab.operators.merge import insert_new_rows, try_read, upsert_dimension
-from tenantlab.plans import staging
+from tenantlab.plans import staging, usage
 from tenantlab.sources import raw
 from tenantlab.streaming import events as streaming
 
@@ -87,6 +87,7 @@ def test_streams_across_batches_and_restart(spark, small_root, landed):
         streaming.ingest_events_stream(spark, stream(), users, f"{base}/staged", f"{base}/quarantine", f"{base}/ck1")
         streaming.hourly_event_counts_stream(spark, stream(), f"{base}/hourly", f"{base}/ck2")
         streaming.late_events_monitor(spark, stream(), f"{base}/late", f"{base}/ck3")
+        streaming.live_sessions(spark, stream(), f"{base}/sessions", f"{base}/ck4")
 
     _land(landed[:2], source, 0)
     run_streams()
@@ -97,5 +98,34 @@ def test_streams_across_batches_and_restart(spark, small_root, landed):
     assert_same_rows(streaming.read_staged_events(spark, f"{base}/staged"), streaming.INGEST_EVENTS_SQL, small_root)
     assert_same_rows(streaming.read_hourly_counts(spark, f"{base}/hourly"), streaming.HOURLY_EVENT_COUNTS_SQL, small_root)
     assert_same_rows(streaming.read_late_events(spark, f"{base}/late"), streaming.LATE_EVENTS_SQL, small_root)
+    sessions = streaming.read_live_sessions(spark, f"{base}/sessions")
+    assert_same_rows(sessions.drop("closed"), usage.USER_SESSIONS_SQL, small_root)
+    assert {r.closed for r in sessions.select("closed").distinct().collect()} == {True, False}
     quarantine = spark.read.parquet(f"{base}/quarantine")
     assert quarantine.count() == quarantine.select("row_key").distinct().count()
+
+
+def test_deliveries_out_of_order(spark, small_root, landed, monkeypatch):
+    """Files that arrive in any order give the same late events, also in small ranges of ids."""
+    monkeypatch.setattr(streaming, "IDS_PER_RANGE", 700)
+    base = tempfile.mkdtemp(prefix="tenantlab-order-")
+    source = os.path.join(base, "landing")
+    os.makedirs(source)
+    for number, piece in enumerate([landed[2], landed[0], landed[3], landed[1]]):
+        _land([piece], source, number)
+        stream = streaming.read_event_stream(spark, source, "*.parquet")
+        streaming.late_events_monitor(spark, stream, f"{base}/late", f"{base}/checkpoint")
+    assert_same_rows(streaming.read_late_events(spark, f"{base}/late"), streaming.LATE_EVENTS_SQL, small_root)
+
+
+def test_pieces_of_sessions_are_joined(spark):
+    at = lambda second: f"timestamp_seconds({second})"
+    rows = [(1, 0, 100, "a"), (1, 1900, 2000, "b"), (1, 3801, 3900, "a"), (1, 50, 60, "c"), (None, 0, 0, "a"), (2, 9, 9, "a")]
+    pieces = spark.createDataFrame(rows, "user_id long, s long, e long, t string").selectExpr(
+        "user_id", f"{at('s')} session_start", f"{at('e')} session_end", "1L events", "array(t) event_types"
+    )
+    got = streaming.join_sessions(pieces).selectExpr(
+        "user_id", "unix_timestamp(session_start)", "unix_timestamp(session_end)", "events", "array_join(event_types, '')"
+    )
+    want = {(1, 0, 2000, 3, "abc"), (1, 3801, 3900, 1, "a"), (None, 0, 0, 1, "a"), (2, 9, 9, 1, "a")}
+    assert {tuple(r) for r in got.collect()} == want
