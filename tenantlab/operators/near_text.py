@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 # Longer texts are matched by chunks of at least a third of this length.
 SHORT_CHARS = 40
+# A text of average length has hundreds of variants, so a task takes few texts.
+TEXTS_PER_TASK = 2_000
 
 
 def _variants(texts: DataFrame) -> DataFrame:
@@ -59,6 +61,9 @@ def _candidates(texts: DataFrame, short_chars: int) -> DataFrame:
         .select("b", _chunk_key(F.col("b"), F.length("b") + F.col("longer"), F.col("chunk"), F.col("shift")).alias("key"))
         .distinct()
     )
+    # A text has hundreds of variants, so small tables become large join sides. Spark plans by
+    # the size of the table and would send them whole to every executor.
+    variants, grams = variants.hint("merge"), grams.hint("merge")
     short = variants.withColumnRenamed("text", "a").join(variants.withColumnRenamed("text", "b"), "key").where("a < b")
     return short.select("a", "b").union(chunks.join(grams, "key").where("a != b").select("a", "b"))
 
@@ -70,6 +75,7 @@ def near_pairs(texts: DataFrame, short_chars: int = SHORT_CHARS) -> DataFrame:
     Repeated texts count once, null ones are ignored, and an empty text is a text.
     """
     texts = texts.select("text").where(F.col("text").isNotNull()).distinct()
+    texts = texts.repartition(texts.count() // TEXTS_PER_TASK + 1, "text")
     edits = F.levenshtein("a", "b", MAX_EDITS)
     return (
         _candidates(texts, short_chars)

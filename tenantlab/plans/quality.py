@@ -570,7 +570,7 @@ def matching_companies(accounts: DataFrame) -> DataFrame:
     """
     name = F.lower(F.btrim(F.regexp_replace("account_name", r"(?U)\s+", " ")))
     named = accounts.select("account_id", name.alias("text")).where(F.length("text") > 0)
-    pairs = near_pairs(named.select("text"))
+    pairs = near_pairs(named.select("text")).hint("merge")
     bearers = named.groupBy("text").agg(F.array_sort(F.collect_set("account_id")).alias("ids"))
     side = lambda s: bearers.select(F.col("text").alias(f"text_{s}"), F.col("ids").alias(f"accounts_{s}"))
     return (

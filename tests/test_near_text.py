@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import itertools
 import random
 
@@ -33,3 +35,12 @@ def test_near_pairs_equal_those_of_all_pairs(spark, short_chars):
     frame = spark.createDataFrame([(t,) for t in [*texts, None, "ab"]], "text string")
     pairs = ((*sorted(p), distance(*p)) for p in itertools.combinations(texts, 2))
     assert sorted(map(tuple, near_pairs(frame, short_chars).collect())) == sorted(p for p in pairs if p[2] <= 2)
+
+
+def test_variants_are_never_broadcast(spark, tmp_path):
+    """Variants outgrow the stored table by far, whose size the plan goes by."""
+    spark.createDataFrame([("Made-up Ltd",), ("Made-up Inc",)], "text string").write.parquet(f"{tmp_path}/names")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        near_pairs(spark.read.parquet(f"{tmp_path}/names")).explain()
+    assert "SortMergeJoin" in out.getvalue() and "BroadcastHashJoin" not in out.getvalue()
