@@ -10,6 +10,8 @@ valid time are left out wherever a time is needed.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from tenantlab.functions import draws, isotime
 from tenantlab.operators.ordered import ordered_prefix
 from tenantlab.operators.sessions import assign_sessions
-from tenantlab.session import materialize
+from tenantlab.session import spread, store
 from tenantlab.sources.raw import RawTables, distinct_events
 
 LAST_MONTH = _dt.date(2025, 12, 1)
@@ -181,6 +183,10 @@ FROM s JOIN cv ON s.epoch = cv.epoch
 """
 
 
+# A user with more events than this is shared by several tasks.
+BUSY_EVENTS = 1_000_000
+
+
 def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per user, split where the gap between consecutive events (by
     occurrence time, ties by event_id) exceeds ``gap_seconds``."""
@@ -402,7 +408,7 @@ def sample_events_by_type(events: DataFrame, fraction: float = 0.01, seed: int =
     filter runs before the de-duplication shuffle.
     """
     keep = draws.bernoulli(seed, "sample_events", "event_id", fraction)
-    return distinct_events(events.where(keep))
+    return events.where(keep).distinct()
 
 
 def daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
@@ -515,6 +521,8 @@ def activation_funnel_job(spark: SparkSession, root: str) -> DataFrame:
 # How many earlier weeks show what is usual for a day, and how far from it counts.
 PATTERN_WEEKS = 8
 ANOMALY_FACTOR = 5
+# Days of all accounts that one task judges.
+DAYS_PER_TASK = 1_000_000
 
 
 def usage_anomalies(events: DataFrame) -> DataFrame:
@@ -527,12 +535,20 @@ def usage_anomalies(events: DataFrame) -> DataFrame:
     last day of the log. Events without a valid time are left out.
     """
     timed = events.select("event_id", "account_id", isotime.utc_date(isotime.iso_epoch("occurred_at")).alias("event_date"))
-    daily = materialize(
-        timed.where("event_date IS NOT NULL").distinct().groupBy("account_id", "event_date").agg(F.count("*").alias("events"))
-    )
-    last = daily.agg(F.max("event_date")).first()[0]
-    calendar = daily.groupBy("account_id").agg(F.min("event_date").alias("first")).select(
-        "account_id", "first", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("event_date")
+    timed = distinct_events(timed).where("event_date IS NOT NULL")
+    daily = store(timed.groupBy("account_id", "event_date").agg(F.count("*").alias("events")))
+    last, days, accounts = daily.agg(
+        F.max("event_date"), F.datediff(F.max("event_date"), F.min("event_date")), F.count_distinct("account_id")
+    ).first()
+    # Silent days follow the active day before them. They are made where they are judged, in
+    # as many tasks as there are days for: the small table of active days would fit into one.
+    account = Window.partitionBy("account_id").orderBy("event_date")
+    until = F.coalesce(F.date_sub(F.lead("event_date").over(account), 1), F.lit(last).cast("date"))
+    calendar = (
+        daily.repartition(accounts * (days or 0) // DAYS_PER_TASK + 1, "account_id")
+        .select("*", F.first("event_date").over(account).alias("first"), until.alias("until"))
+        .select("account_id", "first", "events", F.posexplode(F.sequence("event_date", "until")).alias("silent", "event_date"))
+        .withColumn("events", F.when(F.col("silent") == 0, F.col("events")).otherwise(0))
     )
     same_weekday = Window.partitionBy("account_id", F.dayofweek("event_date")).orderBy("event_date")
     # The mean of the two values in the middle.
@@ -541,9 +557,7 @@ def usage_anomalies(events: DataFrame) -> DataFrame:
     # A generated column is computed once a row; the filter below would repeat a plain one's expression.
     once = lambda name, value: F.inline(F.array(F.struct(value.alias(name))))
     days = (
-        calendar.join(daily, ["account_id", "event_date"], "left")
-        .withColumn("events", F.coalesce("events", F.lit(0).cast("long")))
-        .withColumn("earlier", F.array(*[F.lag("events", week).over(same_weekday) for week in range(1, PATTERN_WEEKS + 1)]))
+        calendar.withColumn("earlier", F.array(*[F.lag("events", week).over(same_weekday) for week in range(1, PATTERN_WEEKS + 1)]))
         .where(F.datediff("event_date", "first") >= 7 * PATTERN_WEEKS)
         .select("*", once("baseline", median("earlier")))
         .select("*", once("spread", median(F.transform("earlier", lambda n: F.abs(n - F.col("baseline"))))))

@@ -47,6 +47,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tenantlab/{purpose}/{uuid.uuid4().hex}"
 
 
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into tasks of about ROWS_PER_TASK rows.
+
+    Spark sizes tasks by compressed bytes. Narrow rows compress so well that
+    grouping or sorting millions of them in one task takes gigabytes of memory.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    return df.repartition(tasks, *keys)
+
+
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as compressed Parquet (to a new work folder by default) and return it as stored.
+
+    For intermediate tables as large as the log: they take a fraction of the space
+    of ``materialize``, and later joins are planned by their real size.
+    """
+    path = path or new_work_dir(df.sparkSession, "stored")
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to reliable checkpoint storage and cut its lineage.
 

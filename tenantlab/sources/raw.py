@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tenantlab.session import spread
+
 ACCOUNTS = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -138,5 +140,9 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (re-delivered copies are exact copies)."""
-    return events.distinct()
+    """One row per event_id (re-delivered copies are exact copies).
+
+    Few events have copies, so combining them before the shuffle would only fill
+    the memory of the tasks that read the log.
+    """
+    return spread(events, "event_id").distinct()
