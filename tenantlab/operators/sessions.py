@@ -4,7 +4,7 @@ A session starts at a key's first event and whenever the gap to the key's
 previous event (in (time, tie) order) exceeds ``gap_seconds``. Events are
 cut into (key, time bucket) groups, so even a key with a third of all events
 is spread over many tasks; the only per-key step runs over that key's small
-table of non-empty buckets.
+table of non-empty buckets. Where every key is small, the buckets can be left out.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 
 def assign_sessions(events: DataFrame, key: str, epoch_col: str, tie_col: str, gap_seconds: int = 1800,
-                    bucket_seconds: int = 86400, out: str = "session_seq") -> DataFrame:
+                    bucket_seconds: int | None = 86400, out: str = "session_seq") -> DataFrame:
     """Add ``out``: the 1-based session number of each event within its key.
 
     ``epoch_col`` holds event times as epoch seconds (non-null), ``tie_col``
-    orders events with equal times.
+    orders events with equal times. Without ``bucket_seconds`` all events of a key
+    go to one task, which is cheaper if no key has very many.
     """
+    if bucket_seconds is None:
+        in_order = Window.partitionBy(key).orderBy(epoch_col, tie_col)
+        before = F.lag(epoch_col).over(in_order)
+        starts = (before.isNull() | (F.col(epoch_col) - before > gap_seconds)).cast("int")
+        return events.withColumn("_start", starts).withColumn(
+            out, F.sum("_start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+        ).drop("_start")
     b = "_sbucket"
     ev = events.withColumn(b, F.floor(F.col(epoch_col) / bucket_seconds).cast("bigint"))
     in_bucket = Window.partitionBy(key, b).orderBy(epoch_col, tie_col)

@@ -190,11 +190,29 @@ BUSY_EVENTS = 1_000_000
 def user_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per user, split where the gap between consecutive events (by
     occurrence time, ties by event_id) exceeds ``gap_seconds``."""
-    ev = _timed(events, "user_id", "event_type")
-    ev = assign_sessions(ev, "user_id", "_e", "event_id", gap_seconds)
+    timed = events.select("event_id", "user_id", "event_type", isotime.iso_epoch("occurred_at").alias("epoch"))
+    return find_sessions(timed.where("epoch IS NOT NULL"), gap_seconds)
+
+
+def find_sessions(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """``user_sessions`` of events (event_id, user_id, event_type, epoch), copies included.
+
+    One shuffle by user serves every step. Users with more than BUSY_EVENTS events
+    would fill a task; they are few, and their events are shared out by day.
+    """
+    busy = timed.groupBy("user_id").count().where(F.col("count") > BUSY_EVENTS).select("user_id").collect()
+    is_busy = reduce(or_, [F.col("user_id").eqNullSafe(F.lit(r.user_id)) for r in busy], F.lit(False))
+    sessions = _sessions(spread(timed.where(~is_busy), "user_id").distinct(), gap_seconds, None)
+    if busy:
+        sessions = sessions.unionByName(_sessions(distinct_events(timed.where(is_busy)), gap_seconds, isotime.SECONDS_PER_DAY))
+    return sessions
+
+
+def _sessions(ev: DataFrame, gap_seconds: int, bucket_seconds: int | None) -> DataFrame:
+    ev = assign_sessions(ev, "user_id", "epoch", "event_id", gap_seconds, bucket_seconds)
     agg = ev.groupBy("user_id", "session_seq").agg(
-        F.min("_e").alias("_s"),
-        F.max("_e").alias("_t"),
+        F.min("epoch").alias("_s"),
+        F.max("epoch").alias("_t"),
         F.count(F.lit(1)).alias("events"),
         F.array_sort(F.collect_set("event_type")).alias("event_types"),
     )

@@ -129,3 +129,10 @@ def test_pieces_of_sessions_are_joined(spark):
     )
     want = {(1, 0, 2000, 3, "abc"), (1, 3801, 3900, 1, "a"), (None, 0, 0, 1, "a"), (2, 9, 9, 1, "a")}
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_busy_and_quiet_users_have_the_same_sessions(spark, small_root, monkeypatch):
+    monkeypatch.setattr(usage, "BUSY_EVENTS", 200)
+    events = raw.read_table(spark, small_root, "usage_events")
+    assert events.groupBy("user_id").count().agg(F.count_if(F.col("count") > 200)).first()[0] > 0
+    assert_same_rows(usage.user_sessions(events), usage.USER_SESSIONS_SQL, small_root)

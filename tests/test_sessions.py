@@ -24,7 +24,7 @@ def _sequential(rows, gap):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [7, 60, 86400])
+@pytest.mark.parametrize("bucket_seconds", [7, 60, 86400, None])
 def test_sessions_match_sequential_scan(spark, bucket_seconds):
     rnd = random.Random(bucket_seconds)
     rows, tie = [], 0

@@ -33,3 +33,7 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, small_root, monkeypatch):
 def test_anomalies_are_judged_by_several_tasks(spark, small_root, monkeypatch):
     monkeypatch.setattr(usage, "DAYS_PER_TASK", 500)
     assert usage.usage_anomalies_job(spark, small_root).rdd.getNumPartitions() > 1
+
+
+def test_sessions_take_one_shuffle(spark, small_root):
+    assert _shuffles(usage.user_sessions_job(spark, small_root)) == 1
