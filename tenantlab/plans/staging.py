@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
 from tenantlab.operators.merge import insert_new_rows, upsert_dimension
-from tenantlab.session import new_work_dir
-from tenantlab.sources.raw import KEYS, TABLE_NAMES, USAGE_EVENTS, RawTables, distinct_events, distinct_payments
+from tenantlab.session import new_work_dir, store
+from tenantlab.sources.raw import KEYS, TABLE_NAMES, USAGE_EVENTS, RawTables, distinct_payments
 
 log = logging.getLogger(__name__)
 
@@ -134,21 +134,24 @@ def _event_checks(events: DataFrame) -> DataFrame:
 
 
 def stage_events(events: DataFrame, app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct events into (staged valid events, quarantine rows).
+    """Split events into (staged valid events, quarantine rows).
 
     An event is valid when its time parses and its type is a known one.
     Quarantine rows are (table_name, row_key, reason) with reason
-    'missing_time' or 'unknown_event_type'.
+    'missing_time' or 'unknown_event_type'; each is there once. Staged copies of an
+    event are left for the writer, whose shuffle brings them together anyway.
     """
-    ev = _event_checks(distinct_events(events))
-    users = app_users.select(F.col("user_id").alias("_uid")).where(F.col("_uid").isNotNull()).distinct()
-    valid = ev.where(F.col("_time_ok") & F.col("_type_ok")).join(users, F.col("user_id") == F.col("_uid"), "left")
+    ev = _event_checks(events)
+    # Nearly all users are known. The few others are found first, so that the log needn't be shuffled by user.
+    users = app_users.select("user_id")
+    unknown = store(events.select("user_id").distinct().join(users, "user_id", "left_anti")).withColumnRenamed("user_id", "_uid")
+    valid = ev.where(F.col("_time_ok") & F.col("_type_ok")).join(unknown, F.col("user_id") == F.col("_uid"), "left")
     staged = valid.select(
         "event_id", "account_id", "user_id", "event_type",
         isotime.epoch_to_ts(F.col("_e")).alias("occurred_at"),
         isotime.utc_date("_e").alias("event_date"),
         "device", "os",
-        F.col("_uid").isNotNull().alias("user_known"),
+        (F.col("user_id").isNotNull() & F.col("_uid").isNull()).alias("user_known"),
     )
     bad = ev.where(~(F.col("_time_ok") & F.col("_type_ok")))
     quarantine = bad.select(
@@ -158,7 +161,7 @@ def stage_events(events: DataFrame, app_users: DataFrame) -> tuple[DataFrame, Da
             F.when(~F.col("_time_ok"), F.lit("missing_time")),
             F.when(~F.col("_type_ok"), F.lit("unknown_event_type")),
         ))).alias("reason"),
-    )
+    ).distinct()
     return staged, quarantine
 
 
@@ -216,6 +219,9 @@ def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = N
         # contiguous partition values instead of one small file per value, and
         # a large partition value is still split over several tasks.
         df = df.repartitionByRange(*partition_by, *([key] if key else []))
+        if key:
+            # Copies of a row lie in one range, so this needs no other shuffle.
+            df = df.dropDuplicates([*partition_by, key])
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -260,8 +266,6 @@ def write_staged_events(events: DataFrame, app_users: DataFrame, out: str) -> tu
     Both are written in overwrite mode, so a rerun replaces them and leaves no
     duplicates.
     """
-    # De-duplicated once; both outputs read the stored rows.
-    events = _write_and_read(distinct_events(events), f"{out}/distinct")
     staged, quarantine = stage_events(events, app_users)
     quarantine = _write_and_read(quarantine, f"{out}/quarantine")
     return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id"), quarantine

@@ -44,3 +44,11 @@ def test_late_events_are_ranked_by_several_tasks(spark, small_root, tmp_path, mo
     stream = streaming.read_event_stream(spark, f"{small_root}/{streaming.STORED_LOG}")
     streaming.late_events_monitor(spark, stream, f"{tmp_path}/late", f"{tmp_path}/checkpoint")
     assert len([f for f in os.listdir(tmp_path / "late/late/batch=0") if f.startswith("part-")]) > 2
+
+
+@pytest.mark.parametrize("result", [0, 1], ids=["events", "quarantine"])
+def test_staging_stores_no_copy_of_the_log(spark, small_root, tmp_path, result):
+    raw = RawTables(spark, small_root)
+    stored = staging.write_staged_events(raw.usage_events, raw.app_users, str(tmp_path))[result]
+    assert stored.count() == stored.distinct().count() > 0
+    assert sorted(os.listdir(tmp_path)) == ["events", "quarantine"]
