@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
 from tenantlab.operators.merge import insert_new_rows, upsert_dimension
-from tenantlab.session import new_work_dir, store
+from tenantlab.session import new_work_dir, spread, store
 from tenantlab.sources.raw import KEYS, TABLE_NAMES, USAGE_EVENTS, RawTables, distinct_payments
 
 log = logging.getLogger(__name__)
@@ -311,7 +311,7 @@ def load_warehouse(raw: RawTables, out: str) -> DataFrame:
     for name in TABLE_NAMES:
         stored, repeated, rejected = raw[name].count(), 0, 0
         if name in ("payments", "usage_events"):
-            repeated = stored - raw[name].select(KEYS[name]).distinct().count()
+            repeated = stored - spread(raw[name].select(KEYS[name]), KEYS[name]).distinct().count()
         if name == "usage_events":
             rejected = quarantine.select("row_key").distinct().count()
         loaded = staged[name].count()

@@ -52,3 +52,10 @@ def test_staging_stores_no_copy_of_the_log(spark, small_root, tmp_path, result):
     stored = staging.write_staged_events(raw.usage_events, raw.app_users, str(tmp_path))[result]
     assert stored.count() == stored.distinct().count() > 0
     assert sorted(os.listdir(tmp_path)) == ["events", "quarantine"]
+
+
+def test_warehouse_counts_keys_in_bounded_tasks(spark, small_root, tmp_path, monkeypatch):
+    spread = []
+    monkeypatch.setattr(staging, "spread", lambda df, *keys: spread.append(keys) or session.spread(df, *keys))
+    staging.load_warehouse(RawTables(spark, small_root), str(tmp_path))
+    assert spread == [("payment_id",), ("event_id",)]
