@@ -6,12 +6,14 @@ Both are idempotent: re-applying a batch or a snapshot changes nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantlab.session import materialize
+from tenantlab.session import spread, store
 
 
 # Error conditions that mean "no table stored here yet": a missing folder, or
@@ -33,23 +35,27 @@ def insert_new_rows(spark: SparkSession, target: str, batch: DataFrame, key: str
                     partition_cols: Sequence[str] = ()) -> None:
     """Append the rows of ``batch`` whose ``key`` is not in the target yet.
 
-    Repeated keys inside the batch are written once. Of the target only the
-    range of keys and partitions between the batch's smallest and largest is
-    read: partitions are pruned by folder, keys by Parquet statistics.
+    Repeated keys inside the batch are written once; all rows of a key belong to
+    one partition. Of the target only the range of keys and partitions between the
+    batch's smallest and largest is read: partitions are pruned by folder, keys by
+    Parquet statistics.
     """
-    fresh = batch.dropDuplicates([key])
+    on = [*partition_cols, key]
     existing = try_read(spark, target)
     if existing is not None:
-        on = [*partition_cols, key]
-        fresh = materialize(fresh)
-        bounds = fresh.agg(*[f(c) for c in on for f in (F.min, F.max)]).first()
+        keys = batch.select(*on)
+        bounds = keys.agg(*[f(c) for c in on for f in (F.min, F.max)]).first()
         for i, column in enumerate(on):
             low, high = bounds[2 * i : 2 * i + 2]
             if low is not None:
-                existing = existing.where(F.col(column).between(F.lit(low), F.lit(high)))
-        fresh = fresh.join(existing.select(*on), on, "left_anti")
-    if partition_cols:
-        fresh = fresh.repartitionByRange(*partition_cols, key)
+                existing = existing.where(F.col(column).between(F.lit(low), F.lit(high)) | F.col(column).isNull())
+        both = keys.withColumn("_old", F.lit(False)).union(existing.select(*on, F.lit(True)))
+        # Whole rows move only for new keys, which a repeated batch has none of.
+        new = store(spread(both, *on).groupBy(*on).agg(F.max("_old").alias("_old")).where("NOT _old").drop("_old"))
+        same = reduce(and_, [batch[c].eqNullSafe(new[c]) for c in on])
+        batch = batch.join(new, same, "left_semi")
+    # Copies of a key share its range, so the shuffle that orders the files also brings them together.
+    fresh = batch.repartitionByRange(*on).dropDuplicates(on)
     writer = fresh.write.mode("append").option("compression", "zstd")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

@@ -46,6 +46,22 @@ def test_late_events_are_ranked_by_several_tasks(spark, small_root, tmp_path, mo
     assert len([f for f in os.listdir(tmp_path / "late/late/batch=0") if f.startswith("part-")]) > 2
 
 
+def test_repeated_batch_stores_nothing(spark, small_root, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(merge, "store", lambda df: stored.append(session.store(df)) or stored[-1])
+    events = RawTables(spark, small_root).usage_events
+    for _ in range(2):
+        merge.insert_new_rows(spark, f"{tmp_path}/events", events, "event_id")
+    assert [df.count() for df in stored] == [0]
+
+
+def test_null_key_is_inserted_once(spark, tmp_path):
+    rows = spark.createDataFrame([(None, "a"), (1, "b")], "k long, v string")
+    for _ in range(2):
+        merge.insert_new_rows(spark, f"{tmp_path}/rows", rows, "k")
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 2
+
+
 @pytest.mark.parametrize("result", [0, 1], ids=["events", "quarantine"])
 def test_staging_stores_no_copy_of_the_log(spark, small_root, tmp_path, result):
     raw = RawTables(spark, small_root)
