@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
 from tenantlab.operators.near_text import near_pairs
-from tenantlab.session import materialize
+from tenantlab.session import materialize, spread
 from tenantlab.sources import generators
 from tenantlab.sources.raw import RawTables, distinct_events, distinct_payments
 
@@ -387,15 +387,14 @@ def duplicate_events_report(events: DataFrame) -> DataFrame:
     """Event ids stored in several rows, with the copy count and whether all
     copies agree in every column (nulls equal).
 
-    Grouping by every column first collapses exact copies map-side; a second
-    grouping by event_id counts copies and distinct variants.
+    Copies agree if the smallest and the largest row are the same. Few events have
+    copies, so counting them before the shuffle would only fill the tasks' memory.
     """
-    cols = [c for c in events.columns if c != "event_id"]
-    variants = events.groupBy("event_id", *cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = variants.groupBy("event_id").agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
-    return per_id.where(F.col("copies") > 1).select(
-        "event_id", F.col("copies").cast("bigint"), (F.col("_variants") == 1).alias("identical")
+    row = F.struct(*[c for c in events.columns if c != "event_id"])
+    per_id = spread(events, "event_id").groupBy("event_id").agg(
+        F.count("*").alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical")
     )
+    return per_id.where("copies > 1")
 
 
 DUPLICATE_EVENTS_REPORT_SQL = """

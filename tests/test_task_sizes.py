@@ -39,6 +39,10 @@ def test_sessions_take_one_shuffle(spark, small_root):
     assert _shuffles(usage.user_sessions_job(spark, small_root)) == 1
 
 
+def test_duplicate_report_takes_one_shuffle(spark, small_root):
+    assert _shuffles(quality.duplicate_events_report_job(spark, small_root)) == 1
+
+
 def test_late_events_are_ranked_by_several_tasks(spark, small_root, tmp_path, monkeypatch):
     monkeypatch.setattr(streaming, "IDS_PER_RANGE", 700)
     stream = streaming.read_event_stream(spark, f"{small_root}/{streaming.STORED_LOG}")
