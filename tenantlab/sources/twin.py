@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantlab.functions import draws, isotime, text
 from tenantlab.operators import relations
 from tenantlab.operators.ordered import ordered_prefix
-from tenantlab.session import materialize
+from tenantlab.session import materialize, spread, store
 from tenantlab.sources.generators import DEFAULT_HASH, DEFAULT_SEED, id_range
 from tenantlab.sources.raw import KEYS, SCHEMAS, table_path
 
@@ -41,13 +41,13 @@ MAX_VALUES = 1000
 def value_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, column_name, value and rows for CATEGORIES and GAPS of ``tables``.
 
-    Repeats of a key count once. Of GAPS only the missing values have a row.
+    The tables have one row per key. Of GAPS only the missing values have a row.
     """
     counts = []
     for name, columns in CATEGORIES.items():
         gaps = GAPS.get(name, [])
         values = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns + gaps]
-        cells = tables[name].select(KEYS[name], *columns, *gaps).distinct().select(F.inline(F.array(*values)))
+        cells = tables[name].select(F.inline(F.array(*values)))
         kept = ~F.col("column_name").isin(gaps) | F.col("value").isNull()
         rows = cells.where(kept).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
         counts.append(rows.select(F.lit(name).alias("table_name"), "column_name", "value", "rows"))
@@ -68,10 +68,10 @@ class _Profile:
         self.sizes, self.windows = {}, {}
         for name, column in TIMES.items():
             at = isotime.iso_epoch(column)
-            keys, low, high = raw[name].agg(F.count_distinct(KEYS[name]), F.min(at), F.max(at)).first()
+            keys, low, high = raw[name].agg(F.count(KEYS[name]), F.min(at), F.max(at)).first()
             self.sizes[name], self.windows[name] = keys, (low or 0, (high or 0) + 1)
         log = F.ln(F.when(F.col("amount") > 0, F.col("amount")))
-        mu, sigma = raw["payments"].distinct().agg(F.avg(log), F.stddev_pop(log)).first()
+        mu, sigma = raw["payments"].agg(F.avg(log), F.stddev_pop(log)).first()
         self.amounts = mu or 0.0, sigma or 0.0
         days = (isotime.iso_epoch("end_at") - isotime.iso_epoch("start_at")) / isotime.SECONDS_PER_DAY
         shortest, longest = raw["subscriptions"].agg(F.floor(F.min(days)), F.floor(F.max(days))).first()
@@ -115,6 +115,8 @@ def write_twin(spark: SparkSession, raw: dict[str, DataFrame], location: str, se
     Returns table_name, column_name, value, stored_rows and twin_rows for each
     category and each column's missing values.
     """
+    # Repeated rows are dropped once, not for each thing that is measured.
+    raw = {name: store(spread(df, KEYS[name]).dropDuplicates([KEYS[name]])) for name, df in raw.items()}
     counts = materialize(value_counts(raw))
     profile = _Profile(raw, counts)
 
@@ -173,7 +175,7 @@ def write_twin(spark: SparkSession, raw: dict[str, DataFrame], location: str, se
     )
     payments = stored("payments", payments)
 
-    busy = _uneven_parents(raw["app_users"], raw["usage_events"].select("event_id", "user_id").distinct(), "user_id", seed)
+    busy = _uneven_parents(raw["app_users"], raw["usage_events"], "user_id", seed)
     events = _draw_uneven(
         ids("usage_events"), "event_id", busy, "user_id", tag="twin.events.user", **draw
     ).join(users.select("user_id", "account_id"), "user_id").withColumns(categories("usage_events")).withColumn(

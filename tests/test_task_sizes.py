@@ -79,3 +79,12 @@ def test_warehouse_counts_keys_in_bounded_tasks(spark, small_root, tmp_path, mon
     monkeypatch.setattr(staging, "spread", lambda df, *keys: spread.append(keys) or session.spread(df, *keys))
     staging.load_warehouse(RawTables(spark, small_root), str(tmp_path))
     assert spread == [("payment_id",), ("event_id",)]
+
+
+def test_twin_drops_repeated_rows_once(spark, small_root, tmp_path, monkeypatch):
+    spread = []
+    monkeypatch.setattr(twin, "spread", lambda df, *keys: spread.append(keys) or session.spread(df, *keys))
+    raw = RawTables(spark, small_root)
+    report = twin.write_twin(spark, {name: raw[name] for name in TABLE_NAMES}, str(tmp_path))
+    of_type = report.where("column_name = 'event_type'").agg(F.sum("stored_rows")).first()[0]
+    assert of_type == raw.usage_events.select("event_id").distinct().count() and len(spread) == len(TABLE_NAMES)
