@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tenantlab.functions import isotime, text
 from tenantlab.operators.merge import insert_new_rows, upsert_dimension
-from tenantlab.session import new_work_dir, spread, store
+from tenantlab.session import new_work_dir, spread, store, tasks_for
 from tenantlab.sources.raw import KEYS, TABLE_NAMES, USAGE_EVENTS, RawTables, distinct_payments
 
 log = logging.getLogger(__name__)
@@ -212,16 +212,7 @@ UNION SELECT 'usage_events', event_id, 'unknown_user' FROM e
 """
 
 
-def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                    key: str | None = None) -> DataFrame:
-    if partition_by:
-        # Range-partition on (partition columns, key): each task writes a few
-        # contiguous partition values instead of one small file per value, and
-        # a large partition value is still split over several tasks.
-        df = df.repartitionByRange(*partition_by, *([key] if key else []))
-        if key:
-            # Copies of a row lie in one range, so this needs no other shuffle.
-            df = df.dropDuplicates([*partition_by, key])
+def _write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -268,7 +259,12 @@ def write_staged_events(events: DataFrame, app_users: DataFrame, out: str) -> tu
     """
     staged, quarantine = stage_events(events, app_users)
     quarantine = _write_and_read(quarantine, f"{out}/quarantine")
-    return _write_and_read(staged, f"{out}/events", ["event_date"], "event_id"), quarantine
+    # By ranges of date and id each task writes a few contiguous dates instead of one
+    # small file per date, and a large date is still split over several tasks. Copies of
+    # an event lie in one range, so dropping them needs no other shuffle.
+    order = ["event_date", "event_id"]
+    staged = staged.repartitionByRange(tasks_for(events), *order).dropDuplicates(order)
+    return _write_and_read(staged, f"{out}/events", ["event_date"]), quarantine
 
 
 def stage_events_job(spark: SparkSession, root: str) -> DataFrame:

@@ -48,16 +48,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 ROWS_PER_TASK = 500_000
+# Spark writes a shuffle for up to this many tasks straight to files (the default of
+# spark.shuffle.sort.bypassMergeThreshold). For more it first holds the rows of each
+# input split in memory, which are gigabytes when a log compresses well.
+UNSORTED_TASKS = 200
+# Tasks grow to this many times ROWS_PER_TASK before there are more than UNSORTED_TASKS.
+MOST_GROWTH = 16
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle ``df`` by ``keys`` into tasks of about ROWS_PER_TASK rows.
+def tasks_for(df: DataFrame) -> int:
+    """The number of tasks to shuffle ``df`` into, of about ROWS_PER_TASK rows each.
 
-    Spark sizes tasks by compressed bytes. Narrow rows compress so well that
-    grouping or sorting millions of them in one task takes gigabytes of memory.
+    Spark sizes tasks by compressed bytes, or deals all rows to a fixed number of them.
+    Narrow rows compress so well that grouping or sorting millions of them in one task
+    takes gigabytes of memory.
     """
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
-    return df.repartition(tasks, *keys)
+    tasks = df.count() // ROWS_PER_TASK + 1
+    if tasks > UNSORTED_TASKS:
+        tasks = max(UNSORTED_TASKS, tasks // MOST_GROWTH)
+    return max(df.sparkSession.sparkContext.defaultParallelism, tasks)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``df`` by ``keys`` into as many tasks as its rows need."""
+    return df.repartition(tasks_for(df), *keys)
 
 
 def store(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -30,6 +30,11 @@ def test_tasks_hold_a_bounded_number_of_rows(spark, small_root, monkeypatch):
     assert distinct_events(events).rdd.getNumPartitions() == events.count() // 500 + 1
 
 
+def test_shuffles_are_written_unsorted_until_tasks_grow_large(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert [session.tasks_for(spark.range(n)) for n in (1_995, 2_005, 30_000, 48_000)] == [200, 200, 200, 300]
+
+
 def test_anomalies_are_judged_by_several_tasks(spark, small_root, monkeypatch):
     monkeypatch.setattr(usage, "DAYS_PER_TASK", 500)
     assert usage.usage_anomalies_job(spark, small_root).rdd.getNumPartitions() > 1
@@ -74,6 +79,14 @@ def test_staging_stores_no_copy_of_the_log(spark, small_root, tmp_path, result):
     assert sorted(os.listdir(tmp_path)) == ["events", "quarantine"]
 
 
+def test_staging_sorts_a_bounded_number_of_rows_in_a_task(spark, small_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    raw = RawTables(spark, small_root)
+    staging.write_staged_events(raw.usage_events, raw.app_users, str(tmp_path))
+    rows = spark.read.parquet(f"{tmp_path}/events").groupBy(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).count()
+    assert rows.agg(F.max("count")).first()[0] < 1000
+
+
 def test_warehouse_counts_keys_in_bounded_tasks(spark, small_root, tmp_path, monkeypatch):
     spread = []
     monkeypatch.setattr(staging, "spread", lambda df, *keys: spread.append(keys) or session.spread(df, *keys))
